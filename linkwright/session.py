@@ -46,3 +46,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     base = checkpoint_location(spark).rstrip("/")
     token = spark.range(1).selectExpr("uuid() AS u").first()["u"]
     return f"{base}/{name}-{token}"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (for UDFs) by adding it as a zip.
+
+    On a cluster the package is normally installed or passed with
+    ``--py-files``; this helper covers sessions started without it.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_linkwright_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="linkwright-pkg-")
+    archive = os.path.join(folder, "linkwright.zip")
+    with zipfile.ZipFile(archive, "w") as zf:
+        for base, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(base, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(archive)
+    sc._linkwright_shipped = True

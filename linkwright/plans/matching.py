@@ -233,3 +233,40 @@ def best_checkpoints(spark: SparkSession, data_dir: str, skip: int = 5) -> DataF
         F.when(positive, F.col("_b.step")).cast("int").alias("best_step"),
         F.when(positive, top).otherwise(F.lit(0.0)).alias("best_valid_f1"),
         F.when(positive, F.col("_b.test_f1")).otherwise(F.lit(0.0)).alias("test_f1"))
+
+
+def ablation_grid(spark: SparkSession, data_dir: str, sizes: tuple[float, ...] = (0.5, 1.0),
+                  augments: tuple[str | None, ...] = (None, "del"), tags: tuple[bool, ...] = (False, True),
+                  seeds: tuple[int, ...] = (42,)) -> DataFrame:
+    """Test F1 of text matchers trained over a grid of training size, augmentation, tagging and seed.
+
+    Each cell samples the training lines by a seeded hash (``size`` is the
+    share kept), optionally adds one augmented copy per line and tags
+    entities, fits a matcher and scores the test split at threshold 0.5.
+    """
+    from linkwright.functions.draws import uniform
+    from linkwright.operators.augment import augment_pairs
+    from linkwright.operators.textpairs import tag_entities
+
+    train_all = labelled_lines(spark, data_dir, "train").cache()
+    test = labelled_lines(spark, data_dir, "test").cache()
+    gaz = read_table(spark, data_dir, "gazetteer").select("phrase", "entity_type")
+    results = []
+    for seed in seeds:
+        for size in sizes:
+            part = train_all.filter(uniform(seed, "ablation", F.col("line_id")) < size)
+            for aug in augments:
+                train = part if aug is None else part.unionByName(
+                    augment_pairs(part, aug, 1, seed).drop("copy"))
+                for tag in tags:
+                    tr = tag_entities(train, gaz) if tag else train
+                    te = tag_entities(test, gaz) if tag else test
+                    model = LR.text_matcher_pipeline(0.01).fit(LR.text_pair_features(
+                        tr.select("left_text", "right_text", F.col("label").cast("double"))))
+                    scored = LR.match_probability(model, te).select("label", F.col("p").alias("prob"))
+                    results.append((float(size), aug or "none", bool(tag), int(seed),
+                                    float(LR.f1_at(scored, 0.5))))
+    train_all.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(results, "train_size double, augment string, tagged boolean, "
+                                          "seed int, test_f1 double")

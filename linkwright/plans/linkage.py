@@ -210,7 +210,8 @@ def _labelled_pairs(left: DataFrame, right: DataFrame, seed: int) -> DataFrame:
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Truth plus negatives split 70/15/15 per label."""
     left, right = aligned(spark, data_dir)
-    return S.stratified_split(_labelled_pairs(left, right, seed), seed)
+    return S.stratified_split(_labelled_pairs(left, right, seed), seed) \
+        .select("id_left", "id_right", "label", "split")
 
 
 def splits_from(left: DataFrame, right: DataFrame, seed: int = SEED) -> DataFrame:
@@ -530,7 +531,7 @@ def _profile(df: DataFrame, table_name: str, approx: bool) -> DataFrame:
     total = long.groupBy("column_name").agg(
         F.count(F.lit(1)).alias("total_rows"), F.count_if(F.col("value").isNull()).alias("null_count"))
     if approx:
-        est = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), 0.01).alias(c) for c in cols]).first()
+        est = df.agg(*[F.approx_count_distinct(F.col(c).cast("string"), 0.02).alias(c) for c in cols]).first()
         small = [c for c in cols if est[c] < 2000]
         est_df = spark.createDataFrame([(c, int(est[c])) for c in cols],
                                        "column_name string, distinct_count long")

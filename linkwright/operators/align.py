@@ -63,7 +63,9 @@ def map_schema(raw: DataFrame, spec: SourceSpec) -> DataFrame:
         cols.append(F.col(src).alias(dst))
     out = raw.select(*cols)
     if spec.repeats_possible:
-        out = out.dropDuplicates(["listing_id"])
+        # Repeated deliveries of a listing are exact copies, so a hash
+        # aggregate over the mapped columns keeps one row per listing id.
+        out = out.distinct()
     return out
 
 

@@ -12,6 +12,8 @@ once and no task builds more than about ``pairs_per_task`` pairs.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,9 @@ PRESETS = {
     "notebook": ("make", "model", "year"),
 }
 
-DEFAULT_PAIRS_PER_TASK = 5_000_000
+DEFAULT_PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_PARTITION = 400_000
+MAX_PARTITIONS = 100_000
 MAX_SALTS = 4096
 BROADCAST_HOT_BLOCKS = 200_000
 
@@ -51,38 +55,51 @@ def block_label(keys) -> "F.Column":
 
 
 def block_on_keys(left: DataFrame, right: DataFrame, keys,
-                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK) -> DataFrame:
+                  pairs_per_task: int = DEFAULT_PAIRS_PER_TASK,
+                  pairs_per_partition: int = PAIRS_PER_PARTITION) -> DataFrame:
     """All pairs that agree on every key; null keys never pair.
 
     ``left`` carries ``id_left``, ``right`` carries ``id_right``; both carry
     the key columns under the same names.  Other columns are kept.
+
+    Both sides are hash-partitioned on ``(keys, salt)`` into enough
+    partitions for the estimated number of pairs, so the join runs without
+    a further exchange and the pairs spread over tasks even when the inputs
+    are small in bytes.
     """
     keys = list(keys)
     lk = _nonnull(left, keys)
     rk = _nonnull(right, keys)
     sizes = block_sizes(lk, rk, keys)
-    hot = sizes.filter(F.col("pairs") > pairs_per_task).select(
-        *keys,
-        F.least(F.ceil(F.col("pairs") / F.lit(pairs_per_task)), F.lit(MAX_SALTS))
-        .cast("int").alias("_salts"),
-        (F.col("n_left") >= F.col("n_right")).alias("_split_left"))
-    n_hot = hot.count()
-    if n_hot == 0:
-        return lk.join(rk, keys)
-    hot_side = F.broadcast(hot) if n_hot <= BROADCAST_HOT_BLOCKS else hot
-    salts = F.col("_salts")
-    every = F.sequence(F.lit(0), salts - 1)
-
-    def salted(df, id_col, split_this_side):
-        one = F.array(F.pmod(hash64(0, "salt", F.col(id_col)), salts.cast("long")).cast("int"))
-        choice = F.when(salts.isNull(), F.array(F.lit(0))) \
-            .when(split_this_side, one).otherwise(every)
-        return df.join(hot_side, keys, "left") \
-            .withColumn("_salt", F.explode(choice)).drop("_salts", "_split_left")
-
-    ls = salted(lk, "id_left", F.col("_split_left"))
-    rs = salted(rk, "id_right", ~F.col("_split_left"))
-    return ls.join(rs, keys + ["_salt"]).drop("_salt")
+    stats = sizes.agg(F.coalesce(F.sum("pairs"), F.lit(0)).alias("total"),
+                      F.count_if(F.col("pairs") > pairs_per_task).alias("hot")).first()
+    parallelism = left.sparkSession.sparkContext.defaultParallelism
+    n_out = int(max(parallelism, min(MAX_PARTITIONS, math.ceil(stats["total"] / pairs_per_partition))))
+    if stats["hot"] == 0:
+        ls, rs = lk.withColumn("_salt", F.lit(0)), rk.withColumn("_salt", F.lit(0))
+    else:
+        hot = sizes.filter(F.col("pairs") > pairs_per_task).select(
+            *keys,
+            F.least(F.ceil(F.col("pairs") / F.lit(pairs_per_task)), F.lit(MAX_SALTS))
+            .cast("int").alias("_salts"),
+            (F.col("n_left") >= F.col("n_right")).alias("_split_left"))
+        hot_side = F.broadcast(hot) if stats["hot"] <= BROADCAST_HOT_BLOCKS else hot
+        salts = F.col("_salts")
+        every = F.sequence(F.lit(0), salts - 1)
+
+        def salted(df, id_col, split_this_side):
+            one = F.array(F.pmod(hash64(0, "salt", F.col(id_col)), salts.cast("long")).cast("int"))
+            choice = F.when(salts.isNull(), F.array(F.lit(0))) \
+                .when(split_this_side, one).otherwise(every)
+            return df.join(hot_side, keys, "left") \
+                .withColumn("_salt", F.explode(choice)).drop("_salts", "_split_left")
+
+        ls = salted(lk, "id_left", F.col("_split_left"))
+        rs = salted(rk, "id_right", ~F.col("_split_left"))
+    on = keys + ["_salt"]
+    ls = ls.repartition(n_out, *on)
+    rs = rs.repartition(n_out, *on)
+    return ls.join(rs, on).drop("_salt")
 
 
 def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.functions.similarity import jaro_winkler, jaro_winkler_may_reach
+from linkwright.session import materialize
 
 # Above this many distinct value pairs, similarities are joined back with a
 # shuffle instead of a broadcast.
@@ -25,6 +26,21 @@ def compare_exact(pairs: DataFrame, fields: Mapping[str, tuple[str, str]]) -> Da
                               for name, (a, b) in fields.items()})
 
 
+def _distinct_similarities(pairs: DataFrame, a: str, b: str) -> DataFrame:
+    """Jaro-Winkler of each distinct unequal non-null value pair of ``pairs``."""
+    needs = F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
+    distinct = pairs.filter(needs).select(F.col(a).alias("_va"), F.col(b).alias("_vb")).distinct()
+    return distinct.withColumn("_sim", jaro_winkler(F.col("_va"), F.col("_vb")))
+
+
+def _join_similarities(pairs: DataFrame, scored: DataFrame, a: str, b: str) -> DataFrame:
+    """Attach ``_sim`` by value pair; broadcast only when the distinct table is small enough."""
+    scored = materialize(scored)
+    n = scored.count()
+    side = F.broadcast(scored) if n <= BROADCAST_VALUE_PAIRS else scored
+    return pairs.join(side, (F.col(a) == F.col("_va")) & (F.col(b) == F.col("_vb")), "left")
+
+
 def with_similarity(pairs: DataFrame, a: str, b: str, out: str = "sim") -> DataFrame:
     """Add the Jaro-Winkler similarity of columns ``a`` and ``b``.
 
@@ -33,12 +49,7 @@ def with_similarity(pairs: DataFrame, a: str, b: str, out: str = "sim") -> DataF
     the join is a broadcast only when the distinct table is small enough.
     Equal values score 1 and nulls stay null without leaving the JVM.
     """
-    needs = F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
-    distinct = pairs.filter(needs).select(F.col(a).alias("_va"), F.col(b).alias("_vb")).distinct()
-    scored = distinct.withColumn("_sim", jaro_winkler(F.col("_va"), F.col("_vb")))
-    n = scored.count()
-    side = F.broadcast(scored) if n <= BROADCAST_VALUE_PAIRS else scored
-    joined = pairs.join(side, (F.col(a) == F.col("_va")) & (F.col(b) == F.col("_vb")), "left")
+    joined = _join_similarities(pairs, _distinct_similarities(pairs, a, b), a, b)
     sim = F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(None).cast("double")) \
         .when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.col("_sim"))
     return joined.withColumn(out, sim).drop("_va", "_vb", "_sim")
@@ -53,18 +64,18 @@ def compare_fuzzy(pairs: DataFrame, a: str, b: str, threshold: float,
 
 def fuzzy_flag_pruned(pairs: DataFrame, a: str, b: str, threshold: float,
                       flag: str = "model_sim") -> DataFrame:
-    """Add only the 0/1 flag; pairs that cannot reach the threshold skip Python.
+    """Add only the 0/1 flag; value pairs that cannot reach the threshold skip Python.
 
-    Pairs failing the JVM-side length bound get 0 directly; the others are
-    scored with the batched UDF.  Both halves come from one scan of
-    ``pairs`` because the split is a filter on the same plan.
+    Pairs failing the JVM-side length bound are never scored; the rest are
+    scored once per distinct value pair and joined back.
     """
-    maybe = jaro_winkler_may_reach(F.col(a), F.col(b), threshold)
-    sure_no = pairs.filter(~F.coalesce(maybe, F.lit(False))).withColumn(flag, F.lit(0))
-    check = pairs.filter(F.coalesce(maybe, F.lit(False)))
-    check = check.withColumn(
-        flag, F.coalesce(jaro_winkler(F.col(a), F.col(b)) >= threshold, F.lit(False)).cast("int"))
-    return sure_no.unionByName(check)
+    maybe = F.coalesce(jaro_winkler_may_reach(F.col(a), F.col(b), threshold), F.lit(False))
+    scored = _distinct_similarities(pairs.filter(maybe), a, b)
+    joined = _join_similarities(pairs, scored, a, b)
+    hit = F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(False)) \
+        .when(F.col(a) == F.col(b), F.lit(True)) \
+        .otherwise(F.coalesce(F.col("_sim") >= threshold, F.lit(False)))
+    return joined.withColumn(flag, hit.cast("int")).drop("_va", "_vb", "_sim")
 
 
 def weighted_score(weights: Mapping[str, float]) -> Column:

@@ -7,11 +7,20 @@ number of candidates never sends them all to one task.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from linkwright.operators.sampling import assign_record_ids
 from linkwright.session import materialize
 
+# Tie clusters up to this size are ranked with a window; larger ones with
+# the range-partitioned dense numbering.
+WINDOW_CLUSTER_ROWS = 1_000_000
+# Remainders up to this many edges are finished sequentially in one task.
+TAIL_EDGES = 20_000
+
 
 def best_per(links: DataFrame, key: str, other: str, score: str) -> DataFrame:
     """Per ``key``: the link with the highest score, ties by the lowest ``other``."""
@@ -28,33 +37,109 @@ def one_to_one(links: DataFrame, score: str = "total_score",
     return second.select(left, right, score)
 
 
+def _round_accepts(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
+    """Edges that sequential greedy accepts next, found in one parallel round.
+
+    Two exact rules, both about edges no earlier edge can pre-empt:
+
+    * an edge that is the best remaining edge at both of its ends (best =
+      highest score, then lowest id on the other side);
+    * a *tie cluster*: lefts L and rights R whose best-score edges are
+      exactly the complete set L x R at one score.  Greedy walks such a
+      cluster in id order, so it pairs the i-th lowest left with the i-th
+      lowest right, and the whole cluster is accepted in one round.
+
+    Ranks inside a cluster come from the dense numbering of
+    :func:`assign_record_ids`, so a large cluster is not one task.
+    """
+    bl = edges.groupBy(left).agg(F.max(score).alias("_bl"))
+    br = edges.groupBy(right).agg(F.max(score).alias("_br"))
+    e = edges.join(bl, left).join(br, right)
+    at_l = e.filter(F.col(score) == F.col("_bl")).groupBy(left).agg(
+        F.count(F.lit(1)).alias("_dl"), F.bit_xor(F.xxhash64(right)).alias("_sl"),
+        F.min(right).alias("_fr"), F.first("_bl").alias("_bl"))
+    at_r = e.filter(F.col(score) == F.col("_br")).groupBy(right).agg(
+        F.count(F.lit(1)).alias("_dr"), F.bit_xor(F.xxhash64(left)).alias("_sr"),
+        F.min(left).alias("_fl"), F.first("_br").alias("_br"))
+    top = e.filter((F.col(score) == F.col("_bl")) & (F.col(score) == F.col("_br"))) \
+        .select(left, right, score).join(at_l.drop("_bl"), left).join(at_r.drop("_br"), right)
+    dominant = top.filter((F.col(right) == F.col("_fr")) & (F.col(left) == F.col("_fl"))) \
+        .select(left, right, score)
+    lkey, rkey = ["_bl", "_dl", "_sl"], ["_br", "_dr", "_sr"]
+    n_l = at_l.groupBy(*lkey).agg(F.count(F.lit(1)).alias("_nl"))
+    n_r = at_r.groupBy(*rkey).agg(F.count(F.lit(1)).alias("_nr"))
+    clusters = top.withColumns({"_bl": F.col(score), "_br": F.col(score)}) \
+        .groupBy(*lkey, *rkey).agg(F.count(F.lit(1)).alias("_ne")) \
+        .join(n_l, lkey).join(n_r, rkey) \
+        .filter((F.col("_ne") == F.col("_nl") * F.col("_nr")) & (F.col("_dl") == F.col("_nr"))
+                & (F.col("_dr") == F.col("_nl")) & (F.col("_ne") > 1)) \
+        .withColumn("_cid", F.xxhash64(*lkey, *rkey)).select(*lkey, *rkey, "_cid", "_nl", "_nr")
+    clusters = materialize(clusters)
+    largest = clusters.agg(F.max(F.greatest("_nl", "_nr"))).first()[0]
+    if largest is None:
+        return dominant
+    lefts = at_l.join(clusters.select(*lkey, "_cid"), lkey).select(left, "_cid")
+    rights = at_r.join(clusters.select(*rkey, "_cid"), rkey).select(right, "_cid")
+
+    def ranked(df, col):
+        if largest <= WINDOW_CLUSTER_ROWS:
+            w = W.partitionBy("_cid").orderBy(col)
+            return df.withColumn("_rank", F.row_number().over(w) - 1)
+        numbered = assign_record_ids(df, ["_cid", col], "_g")
+        start = numbered.groupBy("_cid").agg(F.min("_g").alias("_s"))
+        return numbered.join(start, "_cid").select(col, "_cid", (F.col("_g") - F.col("_s")).alias("_rank"))
+    score_of = clusters.select("_cid", F.col("_bl").alias(score))
+    zipped = ranked(lefts, left).join(ranked(rights, right), ["_cid", "_rank"]) \
+        .join(score_of, "_cid").select(left, right, score)
+    return dominant.unionByName(zipped).distinct()
+
+
+def _sequential_tail(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
+    """Sequential greedy over a remainder whose size has been checked to be small."""
+    schema = edges.select(left, right, score).schema
+
+    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values([score, left, right], ascending=[False, True, True], kind="mergesort")
+        used_l, used_r, keep = set(), set(), []
+        for l, r, s in zip(pdf[left], pdf[right], pdf[score]):
+            if l not in used_l and r not in used_r:
+                used_l.add(l)
+                used_r.add(r)
+                keep.append((l, r, s))
+        return pd.DataFrame(keep, columns=[left, right, score])
+    return edges.select(left, right, score).groupBy(F.lit(0).alias("_one")).applyInPandas(
+        lambda key, pdf: walk(pdf), schema)
+
+
 def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_left",
-                      right: str = "id_right", max_rounds: int = 10_000) -> DataFrame:
+                      right: str = "id_right", max_rounds: int = 100_000,
+                      tail_edges: int = TAIL_EDGES) -> DataFrame:
     """Exactly the sequential greedy matching, computed in parallel rounds.
 
     Edges are totally ordered by score descending, then left id, then right
-    id.  In each round every edge that is the best remaining edge at *both*
-    of its ends is accepted (these are exactly the edges sequential greedy
-    would take next), and every edge touching an accepted end is removed.
-    Each round is checkpointed so long chains keep a short lineage.
+    id.  Each round accepts the edges that sequential greedy would take
+    next without any other edge able to pre-empt them (see
+    :func:`_round_accepts`) and removes every edge touching an accepted
+    end.  Each round is checkpointed so long chains keep a short lineage.
+    Once at most ``tail_edges`` edges remain (a counted bound), they are
+    finished by one sequential pass in a single task.
     """
-    order = F.struct((-F.col(score)).alias("_neg"), F.col(left).alias("_l"),
-                     F.col(right).alias("_r"))
-    edges = materialize(links.select(left, right, score).withColumn("_ord", order))
-    accepted = None
+    edges = materialize(links.select(left, right, score))
+    accepted = []
     for _ in range(max_rounds):
-        if edges.isEmpty():
+        remaining = edges.count()
+        if remaining == 0:
+            break
+        if remaining <= tail_edges:
+            accepted.append(materialize(_sequential_tail(edges, score, left, right)))
             break
-        best_l = edges.groupBy(left).agg(F.min("_ord").alias("_bl"))
-        best_r = edges.groupBy(right).agg(F.min("_ord").alias("_br"))
-        dominant = edges.join(best_l, left).join(best_r, right) \
-            .filter((F.col("_ord") == F.col("_bl")) & (F.col("_ord") == F.col("_br"))) \
-            .select(left, right, score)
-        dominant = materialize(dominant)
-        accepted = dominant if accepted is None else materialize(accepted.unionByName(dominant))
-        edges = edges.join(dominant.select(left), left, "left_anti") \
-            .join(dominant.select(right), right, "left_anti")
-        edges = materialize(edges)
-    if accepted is None:
+        taken = materialize(_round_accepts(edges, score, left, right))
+        accepted.append(taken)
+        edges = materialize(edges.join(taken.select(left), left, "left_anti")
+                            .join(taken.select(right), right, "left_anti"))
+    if not accepted:
         return links.select(left, right, score).limit(0)
-    return accepted
+    out = accepted[0]
+    for part in accepted[1:]:
+        out = out.unionByName(part)
+    return out

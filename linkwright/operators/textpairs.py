@@ -125,7 +125,7 @@ def idf_index(docs: DataFrame, text_cols: list[str], key: str = "line_id") -> Da
 
 def ngram_max_repeat(text: Column, n: int = 3) -> Column:
     """Highest occurrence count of any ``n`` consecutive ``[A-Za-z0-9]+`` tokens (lower-cased)."""
-    toks = F.transform(F.regexp_extract_all(text, F.lit("([A-Za-z0-9]+)"), 1), lambda t: F.lower(t))
+    toks = F.regexp_extract_all(F.lower(text), F.lit("([A-Za-z0-9]+)"), 1)
     cnt = F.size(toks) - (n - 1)
     grams = F.transform(F.sequence(F.lit(0), F.greatest(cnt - 1, F.lit(0))),
                         lambda i: F.array_join(F.slice(toks, i + 1, n), " "))
@@ -195,7 +195,8 @@ def mean_tfidf(parsed: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def letter_words(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit("([A-Za-z]+)"), 1), lambda t: F.lower(t))
+    """Runs of ASCII letters of the lower-cased text."""
+    return F.regexp_extract_all(F.lower(text), F.lit("([A-Za-z]+)"), 1)
 
 
 def build_lexicon(parsed_train: DataFrame) -> DataFrame:

@@ -305,8 +305,8 @@ def attach_records(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
     """Both records' fields beside every labelled pair with known ids."""
     left, right = aligned(spark, data_dir)
     kept, skipped = attach(splits_from(left, right, seed), left, right)
-    return kept.select("id_left", "id_right", "label", "split",
-                       *[f"{f}_l" for f in RECORD_FIELDS], *[f"{f}_r" for f in RECORD_FIELDS])
+    return kept.select("id_left", "id_right", "label", "split", "make_l", "model_l", "year_l",
+                       "make_r", "model_r", "year_r")
 
 
 def attach_records_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> dict:
@@ -330,8 +330,13 @@ def sides_for_linkage(left: DataFrame, right: DataFrame, keys) -> tuple[DataFram
 
 
 def candidates(left: DataFrame, right: DataFrame, keys) -> DataFrame:
+    """Blocked candidate pairs with the compared fields of both sides.
+
+    The two narrow projections are checkpointed once, because blocking
+    sizes the blocks, scores distinct values and joins in separate jobs.
+    """
     ls, rs = sides_for_linkage(left, right, keys)
-    return B.block_on_keys(ls, rs, keys)
+    return B.block_on_keys(materialize(ls), materialize(rs), keys)
 
 
 def block_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:

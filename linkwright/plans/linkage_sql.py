@@ -155,3 +155,74 @@ SELECT id_left, id_right, CAST(total_score AS DOUBLE) AS total_score FROM pass2
 RULE_LINKS_B1_SQL = rule_links_sql(("make", "year"), 0.92, 4.0, 4.5, True)
 RULE_LINKS_B2_SQL = rule_links_sql(("make", "year", "body_type"), 0.92, 4.0, 4.5, True)
 RULE_LINKS_RELAXED_SQL = rule_links_sql(("make", "model", "year"), 0.85, 3.0, 3.0, False)
+
+
+CLEAN_VIN_SQL = "WITH " + ALIGNED_CTES + r"""
+SELECT source, listing_id,
+  CASE WHEN length(regexp_replace(upper(vin), '[^A-HJ-NPR-Z0-9]', '', 'g')) = 17
+        AND regexp_replace(upper(vin), '[^A-HJ-NPR-Z0-9]', '', 'g')
+            <> repeat(substr(regexp_replace(upper(vin), '[^A-HJ-NPR-Z0-9]', '', 'g'), 1, 1), 17)
+       THEN regexp_replace(upper(vin), '[^A-HJ-NPR-Z0-9]', '', 'g') END AS vin_strict,
+  CASE WHEN length(regexp_replace(upper(vin), '[^A-Z0-9]', '', 'g')) = 17
+        AND regexp_replace(upper(vin), '[^A-Z0-9]', '', 'g')
+            <> repeat(substr(regexp_replace(upper(vin), '[^A-Z0-9]', '', 'g'), 1, 1), 17)
+       THEN regexp_replace(upper(vin), '[^A-Z0-9]', '', 'g') END AS vin_plain
+FROM aligned
+"""
+
+FIRST_PER_VIN_SQL = "WITH " + TRUTH_CTES + """
+SELECT source, vin_plain, listing_id, reposts FROM firsts
+"""
+
+VIN_KEY_JOIN_SQL = "WITH " + TRUTH_CTES + """
+SELECT vin_plain, id_left, id_right, make_left, make_right, year_left, year_right FROM key_join
+"""
+
+BLIND_RECORDS_SQL = "WITH " + ALIGNED_CTES + """
+SELECT source, listing_id, make, model, year, price, mileage, fuel_type, transmission, body_type
+FROM aligned
+"""
+
+BRAND_MODEL_SQL = "WITH " + ALIGNED_CTES + """
+SELECT source, listing_id,
+  nullif(trim(concat_ws(' ', coalesce(make, ''), coalesce(model, ''))), '') AS brand_model
+FROM aligned
+"""
+
+
+def _block_sizes(preset: str, keys: tuple[str, ...]) -> str:
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    cols = ", ".join(keys)
+    label = " || '|' || ".join(f"CAST({k} AS VARCHAR)" for k in keys)
+    return f"""
+SELECT '{preset}' AS preset, {label} AS block, n_left, n_right, n_left * n_right AS pairs
+FROM (SELECT {cols}, count(*) AS n_left FROM aligned WHERE source = 'left' AND {nonnull} GROUP BY {cols}) l
+JOIN (SELECT {cols}, count(*) AS n_right FROM aligned WHERE source = 'right' AND {nonnull} GROUP BY {cols}) r
+USING ({cols})"""
+
+
+BLOCK_SIZES_SQL = "WITH " + ALIGNED_CTES + " " + " UNION ALL ".join([
+    _block_sizes("B1", ("make", "year")),
+    _block_sizes("B2", ("make", "year", "body_type")),
+    _block_sizes("notebook", ("make", "model", "year"))])
+
+COMPARE_EXACT_SQL = "WITH " + ALIGNED_CTES + """
+SELECT l.listing_id AS id_left, r.listing_id AS id_right,
+  CASE WHEN l.fuel_type = r.fuel_type THEN 1 ELSE 0 END AS fuel_eq,
+  CASE WHEN l.transmission = r.transmission THEN 1 ELSE 0 END AS trans_eq
+FROM aligned l JOIN aligned r
+  ON l.source = 'left' AND r.source = 'right' AND l.make = r.make AND l.year = r.year
+"""
+
+COMPARE_FUZZY_SQL = "WITH " + ALIGNED_CTES + """
+SELECT l.listing_id AS id_left, r.listing_id AS id_right,
+  CASE WHEN l.model IS NULL OR r.model IS NULL THEN NULL
+       ELSE jaro_winkler_similarity(l.model, r.model) END AS sim,
+  CASE WHEN l.model IS NOT NULL AND r.model IS NOT NULL
+        AND jaro_winkler_similarity(l.model, r.model) >= 0.92 THEN 1 ELSE 0 END AS model_sim
+FROM aligned l JOIN aligned r
+  ON l.source = 'left' AND r.source = 'right' AND l.make = r.make AND l.year = r.year
+"""
+
+WEIGHTED_MATCH_SQL = rule_links_sql(("make", "year"), 0.92, 4.0, 4.5, False)
+ONE_TO_ONE_SQL = RULE_LINKS_B1_SQL

@@ -140,9 +140,8 @@ def filter_pairs(candidates: DataFrame, originals: DataFrame, index: DataFrame,
     fields = F.split(F.col("line"), "\t", -1)
     label_txt = F.regexp_replace(F.element_at(fields, -1), r"^\s+|\s+$", "")
     shaped = candidates.dropDuplicates(["line_id"]).select(
-        "line_id", "line",
-        ((F.size(fields) == 3) & label_txt.rlike(r"^[+-]?[0-9]+$")).alias("_shape"),
-        label_txt.try_cast("int").alias("_label"),
+        "line_id", "line", (F.size(fields) >= 3).alias("_shape"),
+        (label_txt == "1").alias("_positive"),
         TP.canonical_line(F.col("line")).alias("_canon"))
     sig = signals(parsed, index, lex)
     one = limits.first()
@@ -162,7 +161,7 @@ def filter_pairs(candidates: DataFrame, originals: DataFrame, index: DataFrame,
     empty = F.array().cast("array<string>")
     out = joined.withColumn("reasons", F.when(F.col("_orig"), empty)
                             .when(~F.col("_shape"), F.array(F.lit("bad_format")))
-                            .when(F.col("_label") != 1, empty)
+                            .when(~F.col("_positive"), empty)
                             .when(F.col("value_len").isNull(), F.array(F.lit("bad_format")))
                             .otherwise(reasons))
     return out.select("line_id", (F.size("reasons") == 0).alias("kept"), "reasons", "line")

@@ -1,8 +1,8 @@
 """Reading the input tables of a data folder.
 
 Every table is one Parquet dataset named ``<table>.parquet`` under a folder.
-Only the needed columns are selected by callers, so Parquet column pruning
-and filter pushdown reach the scan.
+Callers select only the columns they need, so Parquet column pruning and
+filter pushdown reach the scan.
 """
 
 from __future__ import annotations
@@ -14,5 +14,18 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a table read from few files at least one partition per core.
+
+    A small input file is one scan split, and every narrow operator after it
+    (a broadcast join's probe side, an explode) would run in that one task.
+    Large inputs already have many splits and pass unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    return spread(spark.read.parquet(table_path(data_dir, name)))

@@ -56,8 +56,10 @@ def test_greedy_equals_sequential(spark, seed):
     edges = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(120)}
     edges = [(l, r, rng.randint(0, 6) / 6) for l, r in edges]
     df = spark.createDataFrame(edges, "id_left long, id_right long, score double")
-    got = sorted(tuple(r) for r in R.greedy_one_to_one(df).collect())
-    assert got == sequential_greedy(edges)
+    rounds_only = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=0).collect())
+    with_tail = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=40).collect())
+    assert rounds_only == sequential_greedy(edges)
+    assert with_tail == rounds_only
 
 
 def test_evaluate_example(spark):
@@ -81,3 +83,24 @@ def test_tune_threshold_without_positives(spark):
     scored = spark.createDataFrame([("r", 0, 0.7), ("r", 0, 0.2)], "run string, label int, prob double")
     r = E.tune_threshold(scored).first()
     assert (r["threshold"], r["f1"]) == (0.5, 0.0)
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_greedy_equals_sequential_with_tie_clusters(spark, seed):
+    rng = random.Random(seed)
+    edges = {}
+    # Complete blocks of equal scores, as identical values produce.
+    for block in range(6):
+        lefts = rng.sample(range(block * 20, block * 20 + 20), rng.randint(1, 6))
+        rights = rng.sample(range(block * 20, block * 20 + 20), rng.randint(1, 6))
+        s = rng.choice([1.0, 0.9])
+        for l in lefts:
+            for r in rights:
+                edges[(l, r)] = s
+    # Cross edges, some equal to a block's score, that can break a block's isolation.
+    for _ in range(25):
+        edges[(rng.randint(0, 119), rng.randint(0, 119))] = rng.choice([1.0, 0.95, 0.9, 0.5])
+    rows = [(l, r, s) for (l, r), s in edges.items()]
+    df = spark.createDataFrame(rows, "id_left long, id_right long, score double")
+    got = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=0).collect())
+    assert got == sequential_greedy(rows)

@@ -69,7 +69,7 @@ def map_schema(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     return out
 
 
-def _is_numeric(df: DataFrame, name: str) -> bool:
+def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NumericType)
 
 
@@ -99,11 +99,11 @@ def clean_fields(mapped: DataFrame) -> DataFrame:
             rules["transmission"], C.TRANSMISSION_ALIASES, C.TRANSMISSION_VALUES)
     for f in ("price", "mileage"):
         if f in present:
-            numeric = _is_numeric(mapped, f)
+            numeric = is_numeric(mapped, f)
             src = F.col(f) if numeric else C.standardize(F.col(f))
             rules[f] = C.positive_number(src, numeric=numeric)
     if "year" in present:
-        numeric = _is_numeric(mapped, "year")
+        numeric = is_numeric(mapped, "year")
         src = F.col("year") if numeric else C.standardize(F.col("year"))
         rules["year"] = C.bounded_integer(src, numeric=numeric)
     out = mapped.withColumns(rules)

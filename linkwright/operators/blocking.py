@@ -107,18 +107,15 @@ def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFr
 
     ``predicates`` maps a name to a ``Column`` expression over a record's
     fields that yields an array of keys (null or empty for none).  Each side
-    is exploded to ``(predicate, key)`` and the two are equi-joined; the
-    result counts how many predicates each pair shares a key under.
+    is exploded to ``(predicate, key)`` in one pass and the two are
+    equi-joined; the result counts how many predicates each pair shares a
+    key under.
     """
     def keyed(df, id_col):
-        parts = []
-        for name, expr in predicates.items():
-            parts.append(df.select(id_col, F.lit(name).alias("_pred"),
-                                   F.explode_outer(expr).alias("_key")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.filter(F.col("_key").isNotNull()).distinct()
+        per = F.array(*[F.struct(F.lit(n).alias("_pred"), e.alias("_keys")) for n, e in predicates.items()])
+        return df.select(id_col, F.explode(per).alias("_p")) \
+            .select(id_col, F.col("_p._pred").alias("_pred"), F.explode("_p._keys").alias("_key")) \
+            .filter(F.col("_key").isNotNull()).distinct()
 
     kl = keyed(left, "id_left")
     kr = keyed(right, "id_right")

@@ -230,17 +230,21 @@ def learn_blocking(matches: DataFrame, left: DataFrame, right: DataFrame, predic
     return chosen
 
 
-def predicate_costs(left: DataFrame, right: DataFrame, predicates: dict) -> DataFrame:
-    """Candidate pairs each predicate would generate: sum over keys of left x right counts."""
+def keyed_records(df: DataFrame, id_col: str, predicates: dict) -> DataFrame:
+    """``(id, predicate, key)`` for every key any predicate gives a record, in one pass."""
     keys = keys_on(predicates)
+    per = F.array(*[F.struct(F.lit(n).alias("predicate"), e.alias("keys")) for n, e in keys.items()])
+    return df.select(id_col, F.explode(per).alias("_p")) \
+        .select(id_col, F.col("_p.predicate").alias("predicate"), F.explode("_p.keys").alias("key")) \
+        .filter(F.col("key").isNotNull())
+
 
-    def keyed(df):
-        parts = [df.select(F.lit(n).alias("predicate"), F.explode(e).alias("key")) for n, e in keys.items()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.groupBy("predicate", "key").agg(F.count(F.lit(1)).alias("n"))
-    kl = keyed(left).withColumnRenamed("n", "nl")
-    kr = keyed(right).withColumnRenamed("n", "nr")
+def predicate_costs(left: DataFrame, right: DataFrame, predicates: dict) -> DataFrame:
+    """Candidate pairs each predicate would generate: sum over keys of left x right counts."""
+    def counts(df):
+        return keyed_records(df.withColumn("_id", F.lit(0)), "_id", predicates) \
+            .groupBy("predicate", "key").agg(F.count(F.lit(1)).alias("n"))
+    kl = counts(left).withColumnRenamed("n", "nl")
+    kr = counts(right).withColumnRenamed("n", "nr")
     return kl.join(kr, ["predicate", "key"]).groupBy("predicate").agg(
         F.sum(F.col("nl") * F.col("nr")).alias("cost"))

@@ -7,7 +7,10 @@ number of candidates never sends them all to one task.
 
 from __future__ import annotations
 
+import logging
+
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -15,11 +18,15 @@ from pyspark.sql import functions as F
 from linkwright.operators.sampling import assign_record_ids
 from linkwright.session import materialize
 
+log = logging.getLogger(__name__)
+
 # Tie clusters up to this size are ranked with a window; larger ones with
 # the range-partitioned dense numbering.
 WINDOW_CLUSTER_ROWS = 1_000_000
 # Remainders up to this many edges are finished sequentially in one task.
 TAIL_EDGES = 20_000
+# Rounds between lineage cuts.
+CHECKPOINT_EVERY = 4
 
 
 def best_per(links: DataFrame, key: str, other: str, score: str) -> DataFrame:
@@ -124,10 +131,11 @@ def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_le
     Once at most ``tail_edges`` edges remain (a counted bound), they are
     finished by one sequential pass in a single task.
     """
-    edges = materialize(links.select(left, right, score))
+    edges = links.select(left, right, score).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = []
-    for _ in range(max_rounds):
+    for step in range(max_rounds):
         remaining = edges.count()
+        log.info("greedy matching round %d: %d edges remain", step, remaining)
         if remaining == 0:
             break
         if remaining <= tail_edges:
@@ -135,8 +143,15 @@ def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_le
             break
         taken = materialize(_round_accepts(edges, score, left, right))
         accepted.append(taken)
-        edges = materialize(edges.join(taken.select(left), left, "left_anti")
-                            .join(taken.select(right), right, "left_anti"))
+        rest = edges.join(taken.select(left), left, "left_anti") \
+            .join(taken.select(right), right, "left_anti")
+        # Rounds keep edges in memory; every few rounds the lineage is cut.
+        rest = materialize(rest) if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 \
+            else rest.persist(StorageLevel.MEMORY_AND_DISK)
+        rest.count()
+        edges.unpersist()
+        edges = rest
+    edges.unpersist()
     if not accepted:
         return links.select(left, right, score).limit(0)
     out = accepted[0]

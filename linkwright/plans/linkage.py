@@ -122,11 +122,15 @@ def restrict_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_positive_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price and mileage parsed to positive numbers."""
-    m = mapped_sources(spark, data_dir)
-    return m.select("source", "listing_id",
-                    C.positive_number(F.col("price")).alias("price"),
-                    C.positive_number(F.col("mileage")).alias("mileage"))
+    """Price and mileage parsed to positive numbers (numeric columns keep their type)."""
+    raw_l, raw_r = raw_sources(spark, data_dir)
+    out = None
+    for raw, spec in ((raw_l, A.DEALER_SPEC), (raw_r, A.MARKET_SPEC)):
+        m = A.map_schema(raw, spec)
+        part = m.select(F.lit(spec.name).alias("source"), "listing_id", *[
+            C.positive_number(F.col(c), numeric=A.is_numeric(m, c)).alias(c) for c in ("price", "mileage")])
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
 def bounded_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -107,9 +107,9 @@ def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFr
 
     ``predicates`` maps a name to a ``Column`` expression over a record's
     fields that yields an array of keys (null or empty for none).  Each side
-    is exploded to ``(predicate, key)`` in one pass and the two are
-    equi-joined; the result counts how many predicates each pair shares a
-    key under.
+    is exploded to ``(predicate, key)`` in one pass and the two are joined
+    as blocks (with hot keys salted); the result counts how many predicates
+    each pair shares a key under.
     """
     def keyed(df, id_col):
         per = F.array(*[F.struct(F.lit(n).alias("_pred"), e.alias("_keys")) for n, e in predicates.items()])
@@ -119,6 +119,7 @@ def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFr
 
     kl = keyed(left, "id_left")
     kr = keyed(right, "id_right")
-    pairs = kl.join(kr, ["_pred", "_key"]).select("id_left", "id_right", "_pred").distinct()
+    # Keys are blocks: sized and salted like key blocking, so a hot key is split.
+    pairs = block_on_keys(kl, kr, ["_pred", "_key"]).select("id_left", "id_right", "_pred").distinct()
     return pairs.groupBy("id_left", "id_right").agg(
         F.count(F.lit(1)).cast("int").alias("n_predicates"))

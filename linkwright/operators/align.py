@@ -10,7 +10,7 @@ cleaning runs inside whole-stage code generation.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +32,6 @@ class SourceSpec:
     id_column: str
     mapping: Mapping[str, str]
     repeats_possible: bool = True
-    extra: Mapping[str, str] = field(default_factory=dict)
 
 
 # Classified-ads feed: raw text as scraped.
@@ -73,11 +72,6 @@ def is_numeric(df: DataFrame, name: str) -> bool:
     return isinstance(df.schema[name].dataType, NumericType)
 
 
-def standardize_fields(mapped: DataFrame, fields=TEXT_FIELDS) -> DataFrame:
-    """Lower-case and strip the text fields; null tokens become null."""
-    return mapped.withColumns({f: C.standardize(F.col(f)) for f in fields if f in mapped.columns})
-
-
 def clean_fields(mapped: DataFrame) -> DataFrame:
     """Apply every field rule of the mediated schema to mapped records.
 
@@ -117,9 +111,3 @@ def align_source(raw: DataFrame, spec: SourceSpec) -> DataFrame:
     cleaned = clean_fields(map_schema(raw, spec))
     return cleaned.select(F.lit(spec.name).alias("source"), *[
         c for c in ALIGNED_COLUMNS[1:] if c in cleaned.columns])
-
-
-def as_side(aligned: DataFrame, side: str, columns=None) -> DataFrame:
-    """Rename aligned records of one source for pairing: ``id_<side>`` plus fields."""
-    cols = columns or [c for c in aligned.columns if c not in ("source", "listing_id")]
-    return aligned.select(F.col("listing_id").alias(f"id_{side}"), *cols)

@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 # the range-partitioned dense numbering.
 WINDOW_CLUSTER_ROWS = 1_000_000
 # Remainders up to this many edges are finished sequentially in one task.
-TAIL_EDGES = 20_000
+TAIL_EDGES = 100_000
 # Rounds between lineage cuts.
 CHECKPOINT_EVERY = 4
 

@@ -61,7 +61,8 @@ def _round_accepts(edges: DataFrame, score: str, left: str, right: str) -> DataF
     """
     bl = edges.groupBy(left).agg(F.max(score).alias("_bl"))
     br = edges.groupBy(right).agg(F.max(score).alias("_br"))
-    e = edges.join(bl, left).join(br, right)
+    # Read by three consumers below, so it is kept for the round.
+    e = edges.join(bl, left).join(br, right).persist(StorageLevel.MEMORY_AND_DISK)
     at_l = e.filter(F.col(score) == F.col("_bl")).groupBy(left).agg(
         F.count(F.lit(1)).alias("_dl"), F.bit_xor(F.xxhash64(right)).alias("_sl"),
         F.min(right).alias("_fr"), F.first("_bl").alias("_bl"))
@@ -84,7 +85,7 @@ def _round_accepts(edges: DataFrame, score: str, left: str, right: str) -> DataF
     clusters = materialize(clusters)
     largest = clusters.agg(F.max(F.greatest("_nl", "_nr"))).first()[0]
     if largest is None:
-        return dominant
+        return _done(materialize(dominant), e)
     lefts = at_l.join(clusters.select(*lkey, "_cid"), lkey).select(left, "_cid")
     rights = at_r.join(clusters.select(*rkey, "_cid"), rkey).select(right, "_cid")
 
@@ -98,7 +99,14 @@ def _round_accepts(edges: DataFrame, score: str, left: str, right: str) -> DataF
     score_of = clusters.select("_cid", F.col("_bl").alias(score))
     zipped = ranked(lefts, left).join(ranked(rights, right), ["_cid", "_rank"]) \
         .join(score_of, "_cid").select(left, right, score)
-    return dominant.unionByName(zipped).distinct()
+    return _done(materialize(dominant.unionByName(zipped).distinct()), e)
+
+
+def _done(result: DataFrame, *scratch: DataFrame) -> DataFrame:
+    """Release per-round caches once the round's result is materialized."""
+    for df in scratch:
+        df.unpersist()
+    return result
 
 
 def _sequential_tail(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
@@ -141,7 +149,7 @@ def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_le
         if remaining <= tail_edges:
             accepted.append(materialize(_sequential_tail(edges, score, left, right)))
             break
-        taken = materialize(_round_accepts(edges, score, left, right))
+        taken = _round_accepts(edges, score, left, right)
         accepted.append(taken)
         rest = edges.join(taken.select(left), left, "left_anti") \
             .join(taken.select(right), right, "left_anti")

@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- text-pair matcher
 
-TEXT_FEATURES = 1 << 14
+TEXT_FEATURES = 1 << 12
 
 
 def _tokens(side: Column) -> Column:
@@ -59,42 +59,52 @@ def text_matcher_pipeline(reg: float) -> Pipeline:
     tf = HashingTF(inputCol="_terms", outputCol="_bag", numFeatures=TEXT_FEATURES)
     va = VectorAssembler(inputCols=["_bag", "_jaccard", "_ndiff"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=60)
+                            elasticNetParam=0.0, maxIter=30)
     return Pipeline(stages=[tf, va, lr])
 
 
-def match_probability(model: PipelineModel, df: DataFrame, out: str = "p") -> DataFrame:
-    scored = model.transform(text_pair_features(df))
+def _probability(model: PipelineModel, feats: DataFrame, out: str = "p") -> DataFrame:
+    scored = model.transform(feats)
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1]) \
         .drop("_terms", "_jaccard", "_ndiff", "_bag", "features", "rawPrediction", "probability",
               "prediction")
 
 
+def match_probability(model: PipelineModel, df: DataFrame, out: str = "p") -> DataFrame:
+    """Match probability of each text pair under a fitted text matcher."""
+    return _probability(model, text_pair_features(df), out)
+
+
 def fit_text_matcher(train: DataFrame, valid: DataFrame, test: DataFrame | None = None,
                      candidates: tuple[float, ...] = (0.001, 0.01)):
     """Fit one candidate per regularization strength and keep the best on validation F1.
 
     Returns ``(model, threshold, log)`` where ``log`` holds one row per
-    candidate (training step) with its validation and test F1.
+    candidate (training step) with its validation and test F1.  Features of
+    the three splits are computed once and cached for all candidates.
     """
-    feats = text_pair_features(train.select("left_text", "right_text", F.col("label").cast("double")))
-    feats = feats.cache()
+    feats = text_pair_features(train.select("left_text", "right_text", F.col("label").cast("double"))).cache()
+    vfeats = text_pair_features(valid.select("left_text", "right_text", "label")).cache()
+    tfeats = text_pair_features(test.select("left_text", "right_text", "label")).cache() \
+        if test is not None else None
     best = None
     rows = []
     for step, reg in enumerate(candidates, start=1):
         model = text_matcher_pipeline(reg).fit(feats)
-        v = match_probability(model, valid).select(F.lit("valid").alias("run"), "label", F.col("p").alias("prob"))
+        v = _probability(model, vfeats).select(F.lit("valid").alias("run"), "label", F.col("p").alias("prob"))
         tuned = tune_threshold(v, ("run",)).first()
         t_f1 = None
-        if test is not None:
-            ts = match_probability(model, test).select(F.lit("test").alias("run"), "label", F.col("p").alias("prob"))
+        if tfeats is not None:
+            ts = _probability(model, tfeats).select("label", F.col("p").alias("prob"))
             t_f1 = f1_at(ts, tuned["threshold"])
         rows.append({"step": step, "reg": reg, "valid_f1": float(tuned["f1"]),
                      "test_f1": t_f1, "threshold": float(tuned["threshold"])})
         log.info("text matcher step %d: reg=%s valid_f1=%.4f test_f1=%s", step, reg, tuned["f1"], t_f1)
         if best is None or tuned["f1"] > best[1]["f1"]:
             best = (model, tuned, rows[-1])
-    feats.unpersist()
+    for df in (feats, vfeats, tfeats):
+        if df is not None:
+            df.unpersist()
     return best[0], float(best[1]["threshold"]), rows
 
 

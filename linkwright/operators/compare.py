@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.functions.similarity import jaro_winkler, jaro_winkler_may_reach
-from linkwright.session import materialize
+from linkwright.session import materialize, ship_package
 
 # Above this many distinct value pairs, similarities are joined back with a
 # shuffle instead of a broadcast.
@@ -28,6 +28,7 @@ def compare_exact(pairs: DataFrame, fields: Mapping[str, tuple[str, str]]) -> Da
 
 def _distinct_similarities(pairs: DataFrame, a: str, b: str) -> DataFrame:
     """Jaro-Winkler of each distinct unequal non-null value pair of ``pairs``."""
+    ship_package(pairs.sparkSession)
     needs = F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))
     distinct = pairs.filter(needs).select(F.col(a).alias("_va"), F.col(b).alias("_vb")).distinct()
     return distinct.withColumn("_sim", jaro_winkler(F.col("_va"), F.col("_vb")))

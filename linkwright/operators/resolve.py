@@ -16,7 +16,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkwright.operators.sampling import assign_record_ids
-from linkwright.session import materialize
+from linkwright.session import materialize, ship_package
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +111,7 @@ def _done(result: DataFrame, *scratch: DataFrame) -> DataFrame:
 
 def _sequential_tail(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
     """Sequential greedy over a remainder whose size has been checked to be small."""
+    ship_package(edges.sparkSession)
     schema = edges.select(left, right, score).schema
 
     def walk(pdf: pd.DataFrame) -> pd.DataFrame:

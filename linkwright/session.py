@@ -49,10 +49,12 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable on Python workers (for UDFs) by adding it as a zip.
+    """Make this package importable on Python workers by adding it as a zip.
 
-    On a cluster the package is normally installed or passed with
-    ``--py-files``; this helper covers sessions started without it.
+    Operators that run Python on executors (pandas UDFs, grouped maps) call
+    this first.  Whether workers could already import the package (installed,
+    or passed with ``--py-files``) cannot be seen from the driver, so the zip
+    is added once per Spark context.
     """
     import os
     import zipfile

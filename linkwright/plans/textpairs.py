@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from linkwright.operators import textpairs as TP
 from linkwright.sources import formats
+from linkwright.session import materialize
 from linkwright.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -127,7 +128,7 @@ REASONS = ("too_long", "control_char", "unbalanced_brackets", "dup_ngrams", "low
 
 
 def filter_pairs(candidates: DataFrame, originals: DataFrame, index: DataFrame, lex: DataFrame,
-                 limits: DataFrame) -> DataFrame:
+                 limits: DataFrame, sig: DataFrame | None = None) -> DataFrame:
     """Per candidate line: kept flag and the ordered rejection reasons.
 
     Originals pass; malformed lines fail with ``bad_format``; labels other
@@ -143,7 +144,7 @@ def filter_pairs(candidates: DataFrame, originals: DataFrame, index: DataFrame,
         "line_id", "line", (F.size(fields) >= 3).alias("_shape"),
         (label_txt == "1").alias("_positive"),
         TP.canonical_line(F.col("line")).alias("_canon"))
-    sig = signals(parsed, index, lex)
+    sig = sig if sig is not None else signals(parsed, index, lex)
     one = limits.first()
     checks = [
         F.col("value_len") > F.lit(one["max_len"]),
@@ -172,20 +173,23 @@ def filter_synthetic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     cand = lines(spark, data_dir)
     originals = cand.filter(F.col("split") == "train")
     parsed = TP.parse_pair_lines(cand)
-    index = training_index(spark, data_dir)
+    index = materialize(training_index(spark, data_dir))
     lex = lexicon(spark, data_dir)
-    limits = thresholds_from(signals(parsed, index, lex))
-    return filter_pairs(cand, originals, index, lex, limits).select("line_id", "kept", "reasons")
+    # Signals feed both the derived limits and the checks: computed once.
+    sig = materialize(signals(parsed, index, lex))
+    limits = thresholds_from(sig)
+    return filter_pairs(cand, originals, index, lex, limits, sig).select("line_id", "kept", "reasons")
 
 
 def filter_synthetic_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write kept lines and rejected lines (with ``# REJECTED: reasons``); log kept label counts."""
     cand = lines(spark, data_dir)
     parsed = TP.parse_pair_lines(cand)
-    index = training_index(spark, data_dir)
+    index = materialize(training_index(spark, data_dir))
     lex = lexicon(spark, data_dir)
-    limits = thresholds_from(signals(parsed, index, lex))
-    res = filter_pairs(cand, cand.filter(F.col("split") == "train"), index, lex, limits)
+    sig = materialize(signals(parsed, index, lex))
+    limits = thresholds_from(sig)
+    res = materialize(filter_pairs(cand, cand.filter(F.col("split") == "train"), index, lex, limits, sig))
     out = out_dir.rstrip("/")
     res.filter("kept").select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out}/kept")
     res.filter(~F.col("kept")).select(F.concat(F.col("line"), F.lit("\t# REJECTED: "),
@@ -240,7 +244,6 @@ def preprocess_pair_files_job(spark: SparkSession, data_dir: str, out_dir: str,
     """Write one summarized and one tagged pair file per split."""
     rows = good_lines(spark, data_dir).select("line_id", "split", "left_text", "right_text", "label")
     index = TP.idf_index(good_lines(spark, data_dir), ["left_text", "right_text"])
-    from linkwright.session import materialize
     summ = materialize(TP.summarize_pairs(rows, index, stopwords(), max_len))
     formats.write_pair_text(summ, f"{out_dir.rstrip('/')}/summarized")
     tagged = TP.tag_entities(summ, gazetteer(spark, data_dir), "product")

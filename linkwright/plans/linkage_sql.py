@@ -226,3 +226,20 @@ FROM aligned l JOIN aligned r
 
 WEIGHTED_MATCH_SQL = rule_links_sql(("make", "year"), 0.92, 4.0, 4.5, False)
 ONE_TO_ONE_SQL = RULE_LINKS_B1_SQL
+
+TOP_VALUES_SQL = "WITH " + ALIGNED_CTES + """,
+long AS (
+  SELECT source, 'make' AS column_name, make AS value FROM aligned
+  UNION ALL SELECT source, 'model', model FROM aligned
+  UNION ALL SELECT source, 'year', CAST(year AS VARCHAR) FROM aligned
+  UNION ALL SELECT source, 'fuel_type', fuel_type FROM aligned
+  UNION ALL SELECT source, 'transmission', transmission FROM aligned
+  UNION ALL SELECT source, 'body_type', body_type FROM aligned),
+counted AS (SELECT source, column_name, value, count(*) AS count FROM long GROUP BY source, column_name, value),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY source, column_name
+                               ORDER BY count DESC, value ASC NULLS FIRST) AS rank FROM counted),
+totals AS (SELECT source, count(*) AS n FROM aligned GROUP BY source)
+SELECT source, column_name, value, count, round(count / n, 4) AS share, CAST(rank AS INTEGER) AS rank
+FROM ranked JOIN totals USING (source) WHERE rank <= 10
+"""

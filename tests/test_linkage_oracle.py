@@ -36,6 +36,10 @@ CASES = [
     ("rule_links_b1", linkage.rule_links_b1, linkage_sql.RULE_LINKS_B1_SQL),
     ("rule_links_b2", linkage.rule_links_b2, linkage_sql.RULE_LINKS_B2_SQL),
     ("rule_links_relaxed", linkage.rule_links_relaxed, linkage_sql.RULE_LINKS_RELAXED_SQL),
+    ("top_values", linkage.top_values, linkage_sql.TOP_VALUES_SQL),
+    ("block_sizes", linkage.block_sizes, linkage_sql.BLOCK_SIZES_SQL),
+    ("compare_fuzzy", linkage.compare_fuzzy, linkage_sql.COMPARE_FUZZY_SQL),
+    ("vin_key_join", linkage.vin_key_join, linkage_sql.VIN_KEY_JOIN_SQL),
 ]
 
 

@@ -123,11 +123,10 @@ truth AS (
 GROUND_TRUTH_SQL = "WITH " + TRUTH_CTES + "SELECT id_left, id_right, label FROM truth"
 
 
-def rule_links_sql(keys: tuple[str, ...], threshold: float, w_model: float, cutoff: float,
-                   resolve: bool) -> str:
-    """Block, score and (optionally) resolve rule links, in DuckDB SQL."""
+def _rule_ctes(keys: tuple[str, ...], threshold: float, w_model: float, cutoff: float) -> str:
+    """CTEs ``cands``, ``scored``, ``pass1`` and ``pass2`` of a rule preset (after ``aligned``)."""
     on = " AND ".join(f"l.{k} = r.{k}" for k in keys)
-    cands = f"""
+    return f"""
 cands AS (
   SELECT l.listing_id AS id_left, r.listing_id AS id_right,
     CASE WHEN l.model IS NULL OR r.model IS NULL THEN 0
@@ -137,18 +136,21 @@ cands AS (
   FROM aligned l JOIN aligned r ON l.source = 'left' AND r.source = 'right' AND {on}),
 scored AS (
   SELECT id_left, id_right, {w_model} * model_sim + 0.5 * fuel_eq + 0.5 * trans_eq AS total_score
-  FROM cands WHERE {w_model} * model_sim + 0.5 * fuel_eq + 0.5 * trans_eq >= {cutoff})"""
-    if not resolve:
-        return "WITH " + ALIGNED_CTES + "," + cands + \
-            "\nSELECT id_left, id_right, CAST(total_score AS DOUBLE) AS total_score FROM scored"
-    return "WITH " + ALIGNED_CTES + "," + cands + """,
+  FROM cands WHERE {w_model} * model_sim + 0.5 * fuel_eq + 0.5 * trans_eq >= {cutoff}),
 pass1 AS (
   SELECT * FROM scored
   QUALIFY row_number() OVER (PARTITION BY id_left ORDER BY total_score DESC, id_right) = 1),
 pass2 AS (
   SELECT * FROM pass1
-  QUALIFY row_number() OVER (PARTITION BY id_right ORDER BY total_score DESC, id_left) = 1)
-SELECT id_left, id_right, CAST(total_score AS DOUBLE) AS total_score FROM pass2
+  QUALIFY row_number() OVER (PARTITION BY id_right ORDER BY total_score DESC, id_left) = 1)"""
+
+
+def rule_links_sql(keys: tuple[str, ...], threshold: float, w_model: float, cutoff: float,
+                   resolve: bool) -> str:
+    """Block, score and (optionally) resolve rule links, in DuckDB SQL."""
+    final = "pass2" if resolve else "scored"
+    return "WITH " + ALIGNED_CTES + "," + _rule_ctes(keys, threshold, w_model, cutoff) + f"""
+SELECT id_left, id_right, CAST(total_score AS DOUBLE) AS total_score FROM {final}
 """
 
 
@@ -243,3 +245,25 @@ totals AS (SELECT source, count(*) AS n FROM aligned GROUP BY source)
 SELECT source, column_name, value, count, round(count / n, 4) AS share, CAST(rank AS INTEGER) AS rank
 FROM ranked JOIN totals USING (source) WHERE rank <= 10
 """
+
+
+def _block_pairs(keys: tuple[str, ...]) -> str:
+    nonnull = " AND ".join(f"{k} IS NOT NULL" for k in keys)
+    cols = ", ".join(keys)
+    return f"""(SELECT n_left * n_right AS pairs
+  FROM (SELECT {cols}, count(*) AS n_left FROM aligned WHERE source = 'left' AND {nonnull} GROUP BY {cols}) l
+  JOIN (SELECT {cols}, count(*) AS n_right FROM aligned WHERE source = 'right' AND {nonnull} GROUP BY {cols}) r
+  USING ({cols}))"""
+
+
+LINKAGE_FUNNEL_SQL = "WITH " + TRUTH_CTES + "," + _rule_ctes(("make", "year"), 0.92, 4.0, 4.5) + f"""
+SELECT 'left_records' AS stage, (SELECT count(*) FROM aligned WHERE source = 'left') AS value
+UNION ALL SELECT 'right_records', (SELECT count(*) FROM aligned WHERE source = 'right')
+UNION ALL SELECT 'key_matches', (SELECT count(*) FROM key_join)
+UNION ALL SELECT 'truth', (SELECT count(*) FROM truth)
+UNION ALL SELECT 'candidates_b1', (SELECT coalesce(sum(pairs), 0) FROM {_block_pairs(("make", "year"))})
+UNION ALL SELECT 'candidates_b2', (SELECT coalesce(sum(pairs), 0) FROM {_block_pairs(("make", "year", "body_type"))})
+UNION ALL SELECT 'scored_b1', (SELECT count(*) FROM scored)
+UNION ALL SELECT 'links_b1', (SELECT count(*) FROM pass2)
+UNION ALL SELECT 'largest_block_b1', (SELECT coalesce(max(pairs), 0) FROM {_block_pairs(("make", "year"))})
+"""

@@ -40,6 +40,7 @@ CASES = [
     ("block_sizes", linkage.block_sizes, linkage_sql.BLOCK_SIZES_SQL),
     ("compare_fuzzy", linkage.compare_fuzzy, linkage_sql.COMPARE_FUZZY_SQL),
     ("vin_key_join", linkage.vin_key_join, linkage_sql.VIN_KEY_JOIN_SQL),
+    ("linkage_funnel", linkage.linkage_funnel, linkage_sql.LINKAGE_FUNNEL_SQL),
 ]
 
 

@@ -64,3 +64,12 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert a.equals(b)
+
+
+@pytest.mark.parametrize("job", [linkage.rule_links_b1, linkage.compare_fuzzy, linkage.ground_truth])
+def test_key_blocked_plans_have_no_pair_explosion_or_row_udfs(spark, data_root, job):
+    df = job(spark, os.path.join(data_root, "sf0.001"))
+    df.count()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
+        assert bad not in plan

@@ -270,3 +270,24 @@ def ablation_grid(spark: SparkSession, data_dir: str, sizes: tuple[float, ...] =
     test.unpersist()
     return spark.createDataFrame(results, "train_size double, augment string, tagged boolean, "
                                           "seed int, test_f1 double")
+
+
+def evaluation_report_all(spark: SparkSession, data_dir: str, seed: int = linkage.SEED) -> DataFrame:
+    """Leaderboard of every linkage method: rule presets, learned linkers and the text-matcher cascade.
+
+    All methods are scored on the same test split, so their precision,
+    recall and F1 compare directly.
+    """
+    from linkwright.plans import learned
+
+    left, right = linkage.aligned(spark, data_dir)
+    test = linkage.splits_from(left, right, seed).filter(F.col("split") == "test")
+    methods = {
+        "rule_links_b1": linkage.link_by_rules(left, right, "B1"),
+        "rule_links_b2": linkage.link_by_rules(left, right, "B2"),
+        "rule_links_relaxed": linkage.link_by_rules(left, right, "relaxed"),
+        "learned_links": learned.learned_links(spark, data_dir),
+        "learned_links_body": learned.learned_links_body(spark, data_dir),
+        "text_match_cascade": text_match_cascade(spark, data_dir),
+    }
+    return E.leaderboard(methods, test)

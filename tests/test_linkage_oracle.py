@@ -73,3 +73,21 @@ def test_key_blocked_plans_have_no_pair_explosion_or_row_udfs(spark, data_root,
     plan = df._jdf.queryExecution().executedPlan().toString()
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert bad not in plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_profile_counts_match_duckdb(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = {(r["table_name"], r["column_name"]): (r["null_count"], r["distinct_count"], r["total_rows"])
+           for r in linkage.profile_columns(spark, data_dir).collect()}
+    con = duckdb.connect()
+    want = {}
+    for table in ("dealer_listings", "market_listings"):
+        path = os.path.join(data_dir, f"{table}.parquet")
+        cols = [r[0] for r in con.execute(f"DESCRIBE SELECT * FROM read_parquet('{path}')").fetchall()]
+        for c in cols:
+            n_null, n_distinct, n = con.execute(
+                f'SELECT count(*) - count("{c}"), count(DISTINCT "{c}"), count(*) FROM read_parquet(\'{path}\')'
+            ).fetchall()[0]
+            want[(table, c)] = (n_null, n_distinct, n)
+    assert got == want

@@ -61,3 +61,45 @@ def test_idf_document_frequencies(spark, lines):
     for term, count in df.items():
         assert got[term][0] == count
         assert got[term][1] == pytest.approx(math.log((1 + n) / (1 + count)) + 1)
+
+
+def normalize(tok):
+    if re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", tok):
+        from decimal import ROUND_HALF_UP, Decimal
+        v = Decimal(tok)
+        if v == v.to_integral_value():
+            return str(v.to_integral_value())
+        return str(v.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+    if len(tok) >= 7 and re.search(r"[0-9]", tok):
+        return "ID " + tok
+    return tok
+
+
+def test_normalize_and_canonical(spark, lines):
+    d, rows = lines
+    got = {r["line_id"]: r for r in TXT.normalize_tokens(spark, d).collect()}
+    for lid, r in rows.items():
+        assert got[lid]["left_text"] == " ".join(normalize(t) for t in r["left_text"].split(" "))
+        assert got[lid]["right_text"] == " ".join(normalize(t) for t in r["right_text"].split(" "))
+    raw = {r["line_id"]: r["line"] for r in TXT.lines(spark, d).collect()}
+    canon = {r["line_id"]: r["canonical"] for r in TXT.canonicalize_pairs(spark, d).collect()}
+    assert canon == {k: "\t".join(f.strip() for f in v.split("\t")) for k, v in raw.items()}
+
+
+def test_parse_lines(spark, lines):
+    d, _ = lines
+    raw = {r["line_id"]: r["line"] for r in TXT.lines(spark, d).collect()}
+    got = {r["line_id"]: r for r in TXT.parse_pair_lines(spark, d).collect()}
+    for lid, line in raw.items():
+        if not line.strip():
+            assert lid not in got
+            continue
+        parts = line.rsplit("\t", 2)
+        if len(parts) < 3:
+            assert got[lid]["error"] == "missing_field" and got[lid]["left_text"] == line
+            continue
+        label = parts[2].strip()
+        ok = re.fullmatch(r"[+-]?[0-9]+", label) is not None and int(label) in (0, 1)
+        assert (got[lid]["left_text"], got[lid]["right_text"]) == (parts[0], parts[1])
+        assert got[lid]["error"] == (None if ok else "bad_label")
+        assert got[lid]["label"] == (int(label) if ok else None)

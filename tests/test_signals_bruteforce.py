@@ -103,3 +103,43 @@ def test_parse_lines(spark, lines):
         assert (got[lid]["left_text"], got[lid]["right_text"]) == (parts[0], parts[1])
         assert got[lid]["error"] == (None if ok else "bad_label")
         assert got[lid]["label"] == (int(label) if ok else None)
+
+
+PRODUCT = {"GPE": "PRODUCT", "LOC": "PRODUCT", "NORP": "PRODUCT", "PERSON": "PRODUCT", "PRODUCT": "PRODUCT",
+           "DATE": "NUM", "QUANTITY": "NUM", "TIME": "NUM", "PERCENT": "NUM", "MONEY": "NUM"}
+
+
+def tag_side(side, phrases, longest):
+    toks, out, i = side.split(" "), [], 0
+    while i < len(toks):
+        hit = None
+        for n in range(min(longest, len(toks) - i), 0, -1):
+            tag = phrases.get(" ".join(toks[i:i + n]).lower())
+            if tag:
+                hit = (n, tag)
+                break
+        if hit:
+            out.append(hit[1])
+            out.extend(toks[i:i + hit[0]])
+            i += hit[0]
+        else:
+            out.append(toks[i])
+            i += 1
+    return " ".join(out)
+
+
+def test_tag_entities(spark, lines):
+    d, rows = lines
+    types = {}
+    for r in TXT.gazetteer(spark, d).collect():
+        types.setdefault(r["phrase"].lower(), []).append(r["entity_type"])
+    phrases = {}
+    for p, ts in types.items():
+        tagging = sorted(t for t in ts if t in PRODUCT)
+        if tagging:
+            phrases[p] = PRODUCT[tagging[0]]
+    longest = max(len(p.split(" ")) for p in phrases)
+    got = {r["line_id"]: r for r in TXT.tag_entities(spark, d).collect()}
+    for lid, r in rows.items():
+        assert got[lid]["left_text"] == tag_side(r["left_text"], phrases, longest)
+        assert got[lid]["right_text"] == tag_side(r["right_text"], phrases, longest)

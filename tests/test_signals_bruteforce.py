@@ -143,3 +143,40 @@ def test_tag_entities(spark, lines):
     for lid, r in rows.items():
         assert got[lid]["left_text"] == tag_side(r["left_text"], phrases, longest)
         assert got[lid]["right_text"] == tag_side(r["right_text"], phrases, longest)
+
+
+def summarize_side(side, counts, idf, stop, max_len):
+    toks = side.split(" ")
+    markers = sum(t in ("COL", "VAL") for t in toks)
+    first = {}
+    for i, t in enumerate(toks):
+        if t not in ("COL", "VAL") and t not in first:
+            first[t] = i
+
+    def score(t):
+        low = t.lower()
+        if low in stop or low not in idf:
+            return 0.0
+        return idf[low] * counts[low]
+    order = sorted(first, key=lambda t: (-score(t), first[t]))
+    keep = set(order[:max(0, max_len - markers)])
+    out, seen = [], set()
+    for t in toks:
+        if t in ("COL", "VAL"):
+            out.append(t)
+        elif t in keep and t not in seen:
+            out.append(t)
+            seen.add(t)
+    return " ".join(out)
+
+
+def test_summarize_pairs(spark, lines):
+    d, rows = lines
+    idf = {r["term"]: r["idf"] for r in TXT.idf_index(spark, d).collect()}
+    stop = {w.lower() for w in TXT.stopwords()}
+    budget = 12
+    got = {r["line_id"]: r for r in TXT.summarize_pairs(spark, d, max_len=budget).collect()}
+    for lid, r in rows.items():
+        counts = Counter(t.lower() for t in (r["left_text"].split(" ") + r["right_text"].split(" ")))
+        assert got[lid]["left_text"] == summarize_side(r["left_text"], counts, idf, stop, budget)
+        assert got[lid]["right_text"] == summarize_side(r["right_text"], counts, idf, stop, budget)

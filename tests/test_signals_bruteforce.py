@@ -180,3 +180,54 @@ def test_summarize_pairs(spark, lines):
         counts = Counter(t.lower() for t in (r["left_text"].split(" ") + r["right_text"].split(" ")))
         assert got[lid]["left_text"] == summarize_side(r["left_text"], counts, idf, stop, budget)
         assert got[lid]["right_text"] == summarize_side(r["right_text"], counts, idf, stop, budget)
+
+
+def test_mean_tfidf(spark, lines):
+    d, rows = lines
+    words = lambda t: [w for w in re.findall(r"[^\W]+", t.lower()) if len(w) >= 2]
+    train = [r for r in rows.values() if r["split"] == "train"]
+    df, total = Counter(), Counter()
+    for r in train:
+        ws = words(r["left_text"] + " " + r["right_text"])
+        df.update(set(ws))
+        total.update(ws)
+    kept = sorted((t for t in df if df[t] >= 2), key=lambda t: (-total[t], t))[:10000]
+    n = len(train)
+    idf = {t: math.log((1 + n) / (1 + df[t])) + 1 for t in kept}
+    got = {r["line_id"]: r["score"] for r in TXT.mean_tfidf(spark, d).collect()}
+    for lid, r in rows.items():
+        tf = Counter(w for w in words(r["left_text"] + " " + r["right_text"]) if w in idf)
+        w = [c * idf[t] for t, c in tf.items()]
+        want = 0.0 if not w else sum(w) / math.sqrt(sum(x * x for x in w)) / len(idf)
+        assert got[lid] == pytest.approx(want)
+
+
+def items(side):
+    out = []
+    for piece in (" " + side).split(" COL ")[1:]:
+        m = re.match(r"(?s)^(.*?)(?:^| )VAL(?: (.*))?$", piece)
+        if m:
+            out.append((m.group(1).strip(), (m.group(2) or "").strip()))
+        else:
+            out.append((piece.strip(), ""))
+    return out
+
+
+def test_pair_attributes(spark, lines):
+    d, rows = lines
+    order, seen = [], set()
+    for lid in sorted(rows):
+        for side in (rows[lid]["left_text"], rows[lid]["right_text"]):
+            for a, _ in items(side):
+                if a not in seen:
+                    seen.add(a)
+                    order.append(a)
+    pos = {a: i for i, a in enumerate(order)}
+    want = {}
+    for lid, r in rows.items():
+        left, right = dict(items(r["left_text"])), dict(items(r["right_text"]))
+        for a in set(left) | set(right):
+            want[(lid, a)] = (pos[a], left.get(a, ""), right.get(a, ""))
+    got = {(r["line_id"], r["attr"]): (r["pos"], r["v1"], r["v2"])
+           for r in TXT.pair_attributes(spark, d).collect()}
+    assert got == want

@@ -231,3 +231,29 @@ def test_pair_attributes(spark, lines):
     got = {(r["line_id"], r["attr"]): (r["pos"], r["v1"], r["v2"])
            for r in TXT.pair_attributes(spark, d).collect()}
     assert got == want
+
+
+def test_auto_thresholds(spark, lines):
+    import statistics
+    d, rows = lines
+    sig = {r["line_id"]: r for r in TXT.structure_signals(spark, d).collect()}
+    rep = {r["line_id"]: r["max_repeat"] for r in TXT.ngram_repetition(spark, d).collect()}
+    tfidf = {r["line_id"]: r["score"] for r in TXT.mean_tfidf(spark, d).collect()}
+    lex = {r["line_id"]: r for r in TXT.lexicon_signals(spark, d).collect()}
+    pos = [lid for lid, r in rows.items() if r["label"] == 1]
+
+    def ms(values):
+        if not values:
+            return 0.0, 0.0
+        return statistics.fmean(values), (statistics.stdev(values) if len(values) > 1 else 0.0)
+    vl = ms([max(sig[i]["value_len_left"], sig[i]["value_len_right"]) for i in pos])
+    rp = ms([rep[i] for i in pos])
+    tf = ms([tfidf[i] for i in pos])
+    dh = ms([lex[i]["dict_hit"] for i in pos])
+    zf = ms([lex[i]["mean_zipf"] for i in pos])
+    got = TXT.auto_thresholds(spark, d).first()
+    assert got["max_len"] == max(1, math.trunc(vl[0] + 2 * vl[1]))
+    assert got["max_repeat"] == math.trunc(rp[0] + 2 * rp[1])
+    assert got["min_tfidf"] == pytest.approx(tf[0] - 2 * tf[1])
+    assert got["min_dict_hit"] == pytest.approx(max(0.0, dh[0] - 2 * dh[1]))
+    assert got["min_zipf"] == pytest.approx(max(0.0, zf[0] - 2 * zf[1]))

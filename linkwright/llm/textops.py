@@ -45,6 +45,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             start = end
 
 
+def word_indices(column: pa.Array, fold: bool = False) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words of a slice of texts: distinct words, the number of each word, ends of texts.
+
+    ``fold`` turns A-Z into lower case.  Null texts have no words.
+    """
+    texts = pc.fill_null(column, "")
+    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts) if fold else texts)
+    words = lists.flatten()
+    ends = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
+    real = pc.greater(pc.binary_length(words), 0)
+    if not pc.all(real, min_count=0).as_py():
+        ends = np.concatenate(([0], np.cumsum(real.to_numpy(zero_copy_only=False))))[ends]
+        words = words.filter(real)
+    coded = words.dictionary_encode()
+    return coded.dictionary, coded.indices.to_numpy(), ends
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}
@@ -102,4 +119,4 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
 
 
 __all__ = ["WORD", "free_name", "held_out", "join_small", "map_arrow", "materialize",
-           "read_table", "running_totals", "slices", "text_bytes"]
+           "read_table", "running_totals", "slices", "text_bytes", "word_indices"]

@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwright.llm.textops import WORD, free_name, materialize, running_totals
+from linkwright.llm.textops import WORD, free_name, materialize, row_keys, running_totals
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -114,11 +114,13 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
     """Mix ``docs``: (pieces, sizes of documents, targets of sources).
 
     A piece is (slot, row, pass, from_word, words): the mix in order of ``slot`` and
-    ``place``.  ``row`` refers to the table of documents (row, doc_id, source, size).
+    ``place``.  ``row`` refers to the table of documents (row, doc_id, source,
+    size, key, check), the keys being ``row_keys`` of id, source and text.
     """
-    key = F.xxhash64(F.lit(seed), F.col(doc_id), F.col(source), F.col(text))
+    key, check = row_keys(F.col(doc_id), F.col(source), F.col(text), seed=seed)
     narrow = materialize(docs.select(F.col(doc_id).alias("doc_id"), F.col(source).alias("source"),
-                                     word_count(F.col(text)).alias("size"), key.alias("key"))
+                                     word_count(F.col(text)).alias("size"), key.alias("key"),
+                                     check.alias("check"))
                          .withColumn("row", F.monotonically_increasing_id()))
     sizes = narrow.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = materialize(fill_targets(sizes))
@@ -133,7 +135,7 @@ def mix(docs: DataFrame, text: str = "text", source: str = "source", doc_id: str
               .where(hi > lo)
               .select("slot", (lo - F.col("part") * block).alias("place"), "row", "pass",
                       (lo - F.col("start")).alias("from_word"), (hi - lo).alias("words")))
-    return pieces, narrow.drop("key"), targets
+    return pieces, narrow, targets
 
 
 def taken_words(docs: DataFrame, text: str = "text", source: str = "source",
@@ -146,3 +148,17 @@ def taken_words(docs: DataFrame, text: str = "text", source: str = "source",
             .join(targets, F.col("source").eqNullSafe(F.col("s")))
             .select("row", "doc_id", "size", "source_size", "target",
                     F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+
+
+def repeat_documents(docs: DataFrame, text: str = "text", source: str = "source",
+                     doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The mix as whole documents: each row as often as the mix begins to take it."""
+    pieces, sizes, _ = mix(docs, text, source, doc_id, seed)
+    names = [free_name(docs, n) for n in ("_key", "_check", "_copy")]
+    taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
+    copies = (sizes.join(taken, "row").groupBy(F.col("key").alias(names[0]), F.col("check").alias(names[1]))
+              .agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("copies")))
+    keyed = docs.withColumns(dict(zip(names, row_keys(F.col(doc_id), F.col(source), F.col(text), seed=seed))))
+    return (keyed.join(copies, names[:2])
+            .withColumn(names[2], F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*[f"`{c}`" for c in docs.columns]))

@@ -89,7 +89,7 @@ def _units(docs: DataFrame) -> DataFrame:
 
 
 def _mark(text: str) -> Column:
-    return F.xxhash64(text).cast("int")
+    return F.hash(text)
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",

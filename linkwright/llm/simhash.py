@@ -27,7 +27,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.llm.components import connected_components
-from linkwright.llm.textops import map_arrow, materialize, slices, text_bytes
+from linkwright.llm.textops import (free_name, map_arrow, materialize, row_keys, slices,
+                                    text_bytes)
 
 SHINGLE = 4
 MAX_BITS = 4
@@ -218,17 +219,38 @@ def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS, limit: int = B
     return found.where("block < 0").select("u", "v").unionByName(met)
 
 
+def _groups(marked: DataFrame, max_bits: int) -> DataFrame:
+    """(fingerprint, root): the group of linked fingerprints that each one belongs to."""
+    marks = materialize(marked.select("fingerprint").distinct())
+    roots = connected_components(link_fingerprints(marks, max_bits))
+    return (marks.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                     shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """doc_id, fingerprint (hex) and component_id, the least id that links reach, of every row."""
     marked = materialize(add_fingerprint(docs.select(F.col(doc_id).alias("doc_id"),
                                                      F.col(text).alias("text")), "text", shingle))
-    ids = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    roots = connected_components(link_fingerprints(ids.select("fingerprint"), max_bits))
-    rooted = (ids.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-              .withColumn("root", F.coalesce("root", "fingerprint")))
+    ids = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    rooted = materialize(ids.join(_groups(marked, max_bits), "fingerprint"))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     groups = rooted.join(least, "root").select("fingerprint", "component_id")
     return (marked.join(groups, "fingerprint")
             .select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
                     "component_id"))
+
+
+def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
+                     shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
+    """One row of every group of near copies: that with the least id, its columns unchanged."""
+    names = [free_name(docs, n) for n in ("_key", "_check")]
+    keyed = docs.withColumns(dict(zip(names, row_keys(F.col(doc_id), F.col(text)))))
+    marked = materialize(add_fingerprint(keyed.select(
+        F.col(doc_id).alias("doc_id"), F.col(names[0]).alias("key"), F.col(names[1]).alias("check"),
+        F.col(text).alias("text")), "text", shingle))
+    rank = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key", "check")
+    first = marked.groupBy("fingerprint").agg(F.min(rank).alias("first"))
+    kept = (first.join(_groups(marked, max_bits), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
+            .select(F.col("first.key").alias(names[0]), F.col("first.check").alias(names[1])))
+    return keyed.join(kept, names, "left_semi").dropDuplicates(names).drop(*names)

@@ -70,6 +70,12 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def row_keys(*columns: Column, seed: int = 0) -> list[Column]:
+    """Two hashes that tell rows with different values apart, nulls included."""
+    values = [x for c in columns for x in (c, F.isnull(c))]
+    return [F.xxhash64(F.lit(seed), *values), F.hash(F.lit(seed), *values)]
+
+
 def held_out(doc_id: Column, parts: int, part: int = 2) -> Column:
     """True for the documents whose id falls into the evaluation part (null ids: false)."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % parts == part, F.lit(False))
@@ -119,4 +125,4 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
 
 
 __all__ = ["WORD", "free_name", "held_out", "join_small", "map_arrow", "materialize",
-           "read_table", "running_totals", "slices", "text_bytes", "word_indices"]
+           "read_table", "row_keys", "running_totals", "slices", "text_bytes", "word_indices"]

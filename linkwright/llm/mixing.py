@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkwright.llm.textops import WORD, free_name, materialize, row_keys, running_totals
+from linkwright.llm.textops import WORD, materialize, row_keys, running_totals, shielded
 
 WEIGHTS = (5, 2, 1)
 MOST_PASSES = 3
@@ -153,12 +153,12 @@ def taken_words(docs: DataFrame, text: str = "text", source: str = "source",
 def repeat_documents(docs: DataFrame, text: str = "text", source: str = "source",
                      doc_id: str = "doc_id", seed: int = 0) -> DataFrame:
     """The mix as whole documents: each row as often as the mix begins to take it."""
-    pieces, sizes, _ = mix(docs, text, source, doc_id, seed)
-    names = [free_name(docs, n) for n in ("_key", "_check", "_copy")]
+    plain = shielded(docs, text=text, source=source, doc_id=doc_id)
+    pieces, sizes, _ = mix(plain, seed=seed)
     taken = pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-    copies = (sizes.join(taken, "row").groupBy(F.col("key").alias(names[0]), F.col("check").alias(names[1]))
+    copies = (sizes.join(taken, "row").groupBy("key", "check")
               .agg(F.ceil(F.sum("taken") / F.sum("size")).cast("int").alias("copies")))
-    keyed = docs.withColumns(dict(zip(names, row_keys(F.col(doc_id), F.col(source), F.col(text), seed=seed))))
-    return (keyed.join(copies, names[:2])
-            .withColumn(names[2], F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(*[f"`{c}`" for c in docs.columns]))
+    keys = row_keys(F.col("doc_id"), F.col("source"), F.col("text"), seed=seed)
+    return (plain.withColumns(dict(zip(("key", "check"), keys))).join(copies, ["key", "check"])
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(*plain.columns).toDF(*docs.columns))

@@ -17,10 +17,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.llm.textops import free_name, map_arrow, materialize, slices
+from linkwright.llm.textops import map_arrow, materialize, shielded, slices
 
 MIN_WORDS = 25
 #: Shorter units aren't compared; they go with the run around them.
@@ -88,43 +88,38 @@ def _units(docs: DataFrame) -> DataFrame:
             .select("doc_id", "mark", F.col("u.places").alias("place"), F.col("u.digests").alias("digest")))
 
 
-def _mark(text: str) -> Column:
-    return F.hash(text)
-
-
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                    min_words: int = MIN_WORDS, removed: str = "removed",
                    changed_only: bool = False) -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed``: their offsets.
 
-    ``changed_only`` returns just the documents that lose a passage.
+    ``changed_only`` returns just the documents that lose a passage.  A column that is
+    already called ``removed`` is replaced.
     """
-    id_, mark, found = (free_name(docs, n) for n in ("_id", "_mark", "_repeats"))
-    units = _units(docs.select(F.col(doc_id).cast("long").alias("doc_id"), _mark(text).alias("mark"),
-                               F.col(text).alias("text")))
+    docs = docs.drop(removed)
+    plain = shielded(docs, text=text, doc_id=doc_id)
+    key = F.col("doc_id").cast("long")
+    units = _units(plain.select(key.alias("doc_id"), F.hash("text").alias("mark"), "text"))
     rank = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "mark", "place")
     shared = materialize(units.groupBy("digest").agg(F.min(rank).alias("first"), F.count("*").alias("n"))
                          .where("n > 1").select("digest", "first"))
     later = (units.join(shared, "digest").where(rank != F.col("first"))
-             .groupBy("doc_id", "mark")
-             .agg(F.map_from_entries(F.array_distinct(F.collect_list(
-                 F.struct("place", F.col("first.doc_id").alias("first_doc_id"))))).alias(found))
-             .withColumnsRenamed({"doc_id": id_, "mark": mark}))
-    joined = docs.join(later, F.col(doc_id).cast("long").eqNullSafe(F.col(id_))
-                       & (_mark(text) == F.col(mark)), "inner" if changed_only else "left").drop(id_, mark)
+             .groupBy(F.col("doc_id").alias("id"), "mark")
+             .agg(F.collect_set(F.struct("place", F.col("first.doc_id").alias("first_doc_id"))).alias("repeats")))
+    joined = (plain.join(later, key.eqNullSafe(F.col("id")) & (F.hash("text") == F.col("mark")),
+                         "inner" if changed_only else "left").select(*plain.columns, "repeats"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
-            at, names = part.schema.get_field_index(text), part.schema.names
-            cut = [(t, []) if not t or not r else cut_repeats(t, dict(r), min_words)
-                   for t, r in zip(part.column(text).to_pylist(), part.column(found).to_pylist())]
-            columns = [part.column(i) for i in range(len(names)) if names[i] != found]
-            columns[at] = pa.array([t for t, _ in cut], pa.string())
-            spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()),
-                                        ("first_doc_id", pa.int64())]))
-            yield pa.RecordBatch.from_arrays(columns + [pa.array([r for _, r in cut], spans)],
-                                             [n for n in names if n != found] + [removed])
-
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    out = map_arrow(joined, run, f"{schema}, `{removed}` {REMOVED}")
-    return out.where(F.size(removed) > 0) if changed_only else out
+        for part in slices(batches, "text"):
+            cut = [(t, []) if not t or not r else
+                   cut_repeats(t, {x["place"]: x["first_doc_id"] for x in r}, min_words)
+                   for t, r in zip(part.column("text").to_pylist(), part.column("repeats").to_pylist())]
+            columns = {n: part.column(n) for n in part.schema.names if n != "repeats"}
+            columns["text"] = pa.array([t for t, _ in cut], pa.string())
+            columns["removed"] = pa.array([r for _, r in cut], pa.list_(pa.struct(
+                [("start", pa.int32()), ("end", pa.int32()), ("first_doc_id", pa.int64())])))
+            yield pa.RecordBatch.from_pydict(columns)
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields)
+    out = map_arrow(joined, run, f"{schema}, removed {REMOVED}")
+    return (out.where(F.size("removed") > 0) if changed_only else out).toDF(*docs.columns, removed)

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.llm.textops import join_small, map_arrow, materialize, slices, text_bytes
+from linkwright.llm.textops import (join_small, map_arrow, materialize, shielded, slices,
+                                    text_bytes)
 
 WINDOW = 8
 MIN_WORDS = 20
@@ -37,7 +38,7 @@ COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
 RATES = {"symbol_rate": 0.2, "dup_line_rate": 0.025, "repeat_rate": 0.3, "upper_rate": 0.25,
          "word_length": 3.0}
 SPREADS = 4.0
-MIN_GROUP = 200
+MIN_GROUP = 50
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -193,7 +194,7 @@ def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang",
 
     Texts are measured twice rather than shuffled or stored between the two passes.
     """
-    measured = materialize(measure(docs.select(lang, source, text), text, keep_text=False))
-    limits = find_limits(measured, lang, source)
-    return (apply_limits(measure(docs, text), limits, lang, source)
-            .where("_kept").select(*[f"`{c}`" for c in docs.columns]))
+    plain = shielded(docs, text=text, lang=lang, source=source)
+    measured = materialize(measure(plain.select("lang", "source", "text"), keep_text=False))
+    return (apply_limits(measure(plain), find_limits(measured)).where("_kept")
+            .select(*plain.columns).toDF(*docs.columns))

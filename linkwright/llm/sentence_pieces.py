@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkwright.llm.textops import free_name, map_arrow, materialize, slices
+from linkwright.llm.textops import map_arrow, materialize, shielded, slices
 
 CHUNK = 50_000
 REMEMBERED = 400_000
@@ -166,10 +166,10 @@ def is_open(text: str, cut: int) -> bool:
 
 def split_units(text: str) -> list[str]:
     """Cut a text before every run of spaces."""
-    if "  " in text or not text.startswith(" ") or text.endswith(" "):
-        head = text[:len(text) - len(text.lstrip(" "))] and [] or [text.split(" ", 1)[0]]
-        return [u for u in head if u] + _UNIT.findall(text)
-    return [" " + w for w in text[1:].split(" ")]
+    if text.startswith(" ") and "  " not in text and not text.endswith(" "):
+        return [" " + w for w in text[1:].split(" ")]
+    head = text[:text.find(" ")] if " " in text else text
+    return [head] * bool(head) + _UNIT.findall(text)
 
 
 def multiply(left: Matrix, right: Matrix) -> Matrix:
@@ -214,7 +214,7 @@ def _encode_short(docs: DataFrame, model, text: str, tokens: str) -> DataFrame:
 
 def _encode_giant(docs: DataFrame, model, text: str, tokens: str, chunk: int) -> DataFrame:
     """Encode texts of more than ``chunk`` characters by the scan over chunks."""
-    row, reach = free_name(docs, "_row"), 64
+    row, reach = "row", 64
     docs = materialize(docs).withColumn(row, F.monotonically_increasing_id())
     # The library puts a space before every text.
     whole = F.concat(F.lit(" "), F.translate(F.col(text), "▁", " "))
@@ -271,12 +271,17 @@ def _encode_giant(docs: DataFrame, model, text: str, tokens: str, chunk: int) ->
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text", tokens: str = "token_ids",
                  chunk: int = CHUNK) -> DataFrame:
-    """Add the ids of every text, as the library gives them, in the column ``tokens``."""
+    """Add the ids of every text, as the library gives them, in the column ``tokens``.
+
+    A column that already has that name is replaced.
+    """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    giant = F.coalesce(F.length(text) > chunk, F.lit(False))
-    return _encode_short(docs.where(~giant), model, text, tokens).unionByName(
-        _encode_giant(docs.where(giant), model, text, tokens, chunk))
+    docs = docs.drop(tokens)
+    plain = shielded(docs, text=text)
+    giant = F.coalesce(F.length("text") > chunk, F.lit(False))
+    return _encode_short(plain.where(~giant), model, "text", "tokens").unionByName(
+        _encode_giant(plain.where(giant), model, "text", "tokens", chunk)).toDF(*docs.columns, tokens)
 
 
 def decode_tokens(docs: DataFrame, model_path: str, tokens: str = "token_ids",
@@ -293,6 +298,7 @@ def decode_tokens(docs: DataFrame, model_path: str, tokens: str = "token_ids",
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, decoded])
 
+    docs = docs.drop(decoded)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
     return map_arrow(docs, run, f"{fields}, `{decoded}` string")
 

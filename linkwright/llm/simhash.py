@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkwright.llm.components import connected_components
-from linkwright.llm.textops import (free_name, map_arrow, materialize, row_keys, slices,
+from linkwright.llm.textops import (map_arrow, materialize, row_keys, shielded, slices,
                                     text_bytes)
 
 SHINGLE = 4
@@ -244,13 +244,12 @@ def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
 def drop_near_copies(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
                      shingle: int = SHINGLE, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of every group of near copies: that with the least id, its columns unchanged."""
-    names = [free_name(docs, n) for n in ("_key", "_check")]
-    keyed = docs.withColumns(dict(zip(names, row_keys(F.col(doc_id), F.col(text)))))
-    marked = materialize(add_fingerprint(keyed.select(
-        F.col(doc_id).alias("doc_id"), F.col(names[0]).alias("key"), F.col(names[1]).alias("check"),
-        F.col(text).alias("text")), "text", shingle))
+    plain = shielded(docs, text=text, doc_id=doc_id)
+    keyed = plain.withColumns(dict(zip(("key", "check"), row_keys(F.col("doc_id"), F.col("text")))))
+    marked = materialize(add_fingerprint(keyed.select("doc_id", "key", "check", "text"), "text", shingle))
     rank = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "key", "check")
     first = marked.groupBy("fingerprint").agg(F.min(rank).alias("first"))
-    kept = (first.join(_groups(marked, max_bits), "fingerprint").groupBy("root").agg(F.min("first").alias("first"))
-            .select(F.col("first.key").alias(names[0]), F.col("first.check").alias(names[1])))
-    return keyed.join(kept, names, "left_semi").dropDuplicates(names).drop(*names)
+    kept = (first.join(_groups(marked, max_bits), "fingerprint").groupBy("root")
+            .agg(F.min("first").alias("first")).select("first.key", "first.check"))
+    return (keyed.join(kept, ["key", "check"], "left_semi").dropDuplicates(["key", "check"])
+            .select(*plain.columns).toDF(*docs.columns))

@@ -62,12 +62,15 @@ def word_indices(column: pa.Array, fold: bool = False) -> tuple[pa.Array, np.nda
     return coded.dictionary, coded.indices.to_numpy(), ends
 
 
-def free_name(df: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``df`` has it."""
-    taken = {c.lower() for c in df.columns}
-    while name.lower() in taken:
-        name += "_"
-    return name
+def shielded(docs: DataFrame, **roles: str) -> DataFrame:
+    """``docs`` with columns named by role, and all others out of the way of new columns.
+
+    ``toDF(*docs.columns)`` gives the names back.
+    """
+    role_of = {column: role for role, column in roles.items()}
+    if missing := role_of.keys() - set(docs.columns):
+        raise ValueError(f"no such column: {', '.join(sorted(missing))}")
+    return docs.toDF(*[role_of.get(c, f"other{i}") for i, c in enumerate(docs.columns)])
 
 
 def row_keys(*columns: Column, seed: int = 0) -> list[Column]:
@@ -124,5 +127,5 @@ def map_arrow(df: DataFrame, function: Callable, schema: str) -> DataFrame:
     return df.mapInArrow(function, schema)
 
 
-__all__ = ["WORD", "free_name", "held_out", "join_small", "map_arrow", "materialize",
-           "read_table", "row_keys", "running_totals", "slices", "text_bytes", "word_indices"]
+__all__ = ["WORD", "held_out", "join_small", "map_arrow", "materialize",
+           "read_table", "row_keys", "running_totals", "shielded", "slices", "text_bytes", "word_indices"]

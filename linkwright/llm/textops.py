@@ -95,7 +95,7 @@ def join_small(left: DataFrame, right: DataFrame, on: list[str], how: str = "lef
 
 
 def running_totals(df: DataFrame, group: str, order: list[str], value: str, out: str,
-                   rows_per_bucket: int = 20_000) -> DataFrame:
+                   rows_per_bucket: int = 5_000) -> DataFrame:
     """Add ``out``: the sum of ``value`` over the earlier rows of the same group.
 
     ``order`` starts with a 64-bit hash.  Rows are dealt into hash ranges, each range is

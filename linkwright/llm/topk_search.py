@@ -1,11 +1,12 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
-Vectors are cut into blocks.  Within a block every dimension keeps posting
-segments: the rows whose component falls into the same quantised level.  A query
-takes the segments of all dimensions in descending order of what they can add to
-a score, and sums what they add.  It stops only when the bound on everything not
-yet seen proves that few rows can still be among the best k; those are scored
-again exactly.  The result is that of a full scan, ties going to the smaller id.
+Vectors are cut into blocks.  A block keeps its postings (row, dimension, component) in
+segments of equal quantised impact, the size of the component.  Queries take the
+segments in descending order and sum what they add to every score.  What is left of a
+row adds at most the product of the query's length and that of the row's smaller
+components; the search stops only when this bound proves that few rows can still be
+among the best k, and scores those again exactly.  The result is that of a full scan,
+ties going to the smaller id.
 
 Odd rows: vectors that are null or hold a null, NaN or infinite component take no
 part; shorter vectors count as padded with zeros; repeated rows are candidates each.
@@ -26,13 +27,12 @@ from linkwright.session import ship_package
 
 INDEX_ROWS = 16_384
 QUERY_ROWS = 8_192
-LEVELS = 16
-#: Segments between two looks at the bound, and how many rows are worth scoring again.
-STRIDE = 96
-RESCORE = 256
+LEVELS = 8
+#: Queries that share a pass over the segments, and how many rows each may score again.
+TOGETHER = 64
+RESCORE = 200
 #: Larger components are held at this, so that sums of products stay within 64 bits.
 LARGEST = 2 ** 28
-_SEEN = np.int64(1) << np.int64(40)
 
 
 def quantise(vector: Column, scale: int = 256) -> Column:
@@ -45,56 +45,41 @@ def quantise(vector: Column, scale: int = 256) -> Column:
 
 
 class ImpactIndex:
-    """Posting segments of one block of integer vectors."""
+    """Posting segments of one block of integer vectors, by descending impact."""
 
     def __init__(self, ids: np.ndarray, rows: np.ndarray):
-        order = np.argsort(ids, kind="stable")
-        self.ids, self.rows = ids[order], rows[order]
-        self.low, self.high = self.rows.min(axis=0), self.rows.max(axis=0)
-        self.segments: list[tuple[int, np.ndarray, np.ndarray, int, int]] = []
-        step = max(1, -(-int((self.high - self.low).max() + 1) // LEVELS)) if rows.size else 1
-        for d in range(self.rows.shape[1]):
-            level = (self.rows[:, d] - self.low[d]) // step
-            by_level = np.argsort(level, kind="stable")
-            cuts = np.flatnonzero(np.diff(level[by_level])) + 1
-            for members in np.split(by_level, cuts):
-                values = self.rows[members, d]
-                self.segments.append((d, members, values, int(values.min()), int(values.max())))
-        self.dims = np.array([s[0] for s in self.segments], np.int64)
-        self.least = np.array([s[3] for s in self.segments], np.int64)
-        self.most = np.array([s[4] for s in self.segments], np.int64)
-
-    def search(self, query: np.ndarray, query_id: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and scores of the best k rows other than the query itself."""
-        weight = query[self.dims]
-        floor = np.minimum(query * self.low, query * self.high)  # what any row gets at least
-        # A segment adds its members' products above that floor.
-        gain = np.maximum(weight * self.least, weight * self.most) - floor[self.dims]
-        order = np.argsort(-gain, kind="stable")
-        narrow = int(gain.sum()) < int(_SEEN) // 2 if len(gain) else True
-        chosen = None
-        if narrow and len(self.ids) > 2 * RESCORE:
-            own = self.ids == query_id
-            total = np.zeros(len(self.ids), np.int64)  # the sum, and above it how many dimensions
-            for at, s in enumerate(order, 1):
-                d, members, values = self.segments[s][:3]
-                total[members] += values * query[d] - floor[d] + _SEEN
-                if at % STRIDE == 0 and at < len(order):
-                    seen = total & (_SEEN - 1)
-                    seen[own] = 0
-                    kth = np.partition(seen, -k)[-k]
-                    rest = gain[order[at]] * (len(query) - (total >> np.int64(40)))
-                    possible = seen + rest >= kth
-                    if np.count_nonzero(possible) <= RESCORE:
-                        chosen = np.flatnonzero(possible)
-                        break
-        rows = self.rows if chosen is None else self.rows[chosen]
-        ids = self.ids if chosen is None else self.ids[chosen]
-        scores = rows @ query
-        other = ids != query_id
-        ids, scores = ids[other], scores[other]
-        best = np.lexsort((ids, -scores))[:k]
-        return ids[best], scores[best]
+        self.ids, self.rows = ids, rows
+        impact = np.abs(rows)
+        steps = np.quantile(impact, np.arange(1, LEVELS) / LEVELS) if rows.size else np.zeros(0)
+        level = np.searchsorted(np.unique(steps), impact, side="right")
+        self.segments = []
+        for now in range(level.max(initial=0), -1, -1):
+            rest = np.linalg.norm(np.where(level < now, rows, 0).astype(np.float64), axis=1)
+            self.segments.append((np.where(level == now, rows, 0).astype(np.float64), rest))
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Ids and scores of the best k rows for each query, the query's own id left out."""
+        own = query_ids[:, None] == self.ids[None, :]
+        possible = ~own
+        if len(self.ids) - own.sum(axis=1).max(initial=0) > k:
+            weights = queries.astype(np.float64)
+            length = np.linalg.norm(weights, axis=1)[:, None] * (1 + 1e-9)
+            total = np.where(own, -np.inf, 0.0)
+            for segment, rest in self.segments:
+                total += weights @ segment.T
+                # The exact scores of the leaders so far are a bar that k rows reach.
+                leaders = np.argpartition(total, -k, axis=1)[:, -k:]
+                bar = np.einsum("qkd,qd->qk", self.rows[leaders], queries).min(axis=1)
+                possible = total + length * rest >= bar[:, None] * (1 - 1e-9 * np.sign(bar[:, None])) - 1
+                if np.count_nonzero(possible) <= RESCORE * len(queries):
+                    break
+        found = []
+        for query, members in zip(queries, possible):
+            chosen = np.flatnonzero(members)
+            scores = self.rows[chosen] @ query
+            best = np.lexsort((self.ids[chosen], -scores))[:k]
+            found.append((self.ids[chosen[best]], scores[best]))
+        return found
 
 
 def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -117,10 +102,12 @@ def _search_block(k: int):
             width = max(pc.max(pc.list_value_length(t["v"])).as_py()
                         for t in (rows, queries))
             index = ImpactIndex(rows["id"].to_numpy(), _matrix(rows["v"], width))
-            for query_id, query in zip(queries["id"].to_numpy(), _matrix(queries["v"], width)):
-                ids, scores = index.search(query, query_id, k)
-                for out, x in zip(found, (np.full(len(ids), query_id), ids, scores)):
-                    out.append(x)
+            asked, weights = queries["id"].to_numpy(), _matrix(queries["v"], width)
+            for at in range(0, len(asked), TOGETHER):
+                part = slice(at, at + TOGETHER)
+                for one, (ids, scores) in zip(asked[part], index.search(weights[part], asked[part], k)):
+                    for out, x in zip(found, (np.full(len(ids), one), ids, scores)):
+                        out.append(x)
         return pa.table([pa.array(np.concatenate(x) if x else [], pa.int64()) for x in found], names)
 
     return run

@@ -37,10 +37,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The token ids of every text, and whether they decode to the same text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    model = tokenizer_file(PIECE_MODEL)
-    decoded = sentence_pieces.decode_tokens(sentence_pieces.encode_texts(docs, model), model)
-    return decoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids",
-                          F.col("text").eqNullSafe(F.col("decoded")).alias("round_trip"))
+    encoded = sentence_pieces.encode_texts(docs, tokenizer_file(PIECE_MODEL), verify="round_trip")
+    return encoded.select("doc_id", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"), "token_ids",
+                          "round_trip")
 
 
 def _labelled(spark: SparkSession, data_dir: str, column: str) -> DataFrame:

@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from linkwright.llm.textops import map_arrow, materialize, shielded, slices
 
 CHUNK = 50_000
-REMEMBERED = 400_000
+#: Units that a worker remembers, and the bytes of text that it encodes at a time.
+REMEMBERED = 250_000
+ENCODED_BYTES = 4_000_000
 _UNIT = re.compile(r" +[^ ]*")
 State = tuple[str, int]
 #: A cut that no piece can lie across: before a space that follows another character.
@@ -197,19 +199,21 @@ def best_states(matrices: list[Matrix]) -> list[State]:
     return states[::-1]
 
 
-def _encode_short(docs: DataFrame, model, text: str, tokens: str) -> DataFrame:
+def _encode_short(docs: DataFrame, model, text: str, tokens: str, verify: bool) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = Pieces(model.value)
-        for part in slices(batches, text):
+        for part in slices(batches, text, ENCODED_BYTES):
             texts = part.column(text).to_pylist()
             ids = pieces.encode([t or "" for t in texts])
             ends = np.cumsum([0] + [len(i) for i in ids]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)),
                                              mask=pa.array([t is None for t in texts]))
-            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, tokens])
+            same = [pa.array([t is None or pieces.decode(i) == t for t, i in zip(texts, ids)])] * verify
+            yield pa.RecordBatch.from_arrays([*part.columns, lists, *same],
+                                             [*part.schema.names, tokens, *["same"] * verify])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    return map_arrow(docs, run, f"{fields}, `{tokens}` array<int>")
+    return map_arrow(docs, run, f"{fields}, `{tokens}` array<int>" + ", same boolean" * verify)
 
 
 def _encode_giant(docs: DataFrame, model, text: str, tokens: str, chunk: int) -> DataFrame:
@@ -270,18 +274,24 @@ def _encode_giant(docs: DataFrame, model, text: str, tokens: str, chunk: int) ->
 
 
 def encode_texts(docs: DataFrame, model_path: str, text: str = "text", tokens: str = "token_ids",
-                 chunk: int = CHUNK) -> DataFrame:
+                 chunk: int = CHUNK, verify: str | None = None) -> DataFrame:
     """Add the ids of every text, as the library gives them, in the column ``tokens``.
 
-    A column that already has that name is replaced.
+    ``verify`` names a further column that tells whether the ids decode to the same text.
+    Columns that already have these names are replaced.
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
-    docs = docs.drop(tokens)
+    added = [tokens, verify] if verify else [tokens]
+    docs = docs.drop(*added)
     plain = shielded(docs, text=text)
     giant = F.coalesce(F.length("text") > chunk, F.lit(False))
-    return _encode_short(plain.where(~giant), model, "text", "tokens").unionByName(
-        _encode_giant(plain.where(giant), model, "text", "tokens", chunk)).toDF(*docs.columns, tokens)
+    long = _encode_giant(plain.where(giant), model, "text", "tokens", chunk)
+    if verify:
+        long = (decode_tokens(long, model_path, "tokens", "decoded")
+                .withColumn("same", F.col("text") == F.col("decoded")).drop("decoded"))
+    short = _encode_short(plain.where(~giant), model, "text", "tokens", verify is not None)
+    return short.unionByName(long).toDF(*docs.columns, *added)
 
 
 def decode_tokens(docs: DataFrame, model_path: str, tokens: str = "token_ids",

@@ -63,8 +63,8 @@ def test_index_stops_early_and_is_right():
     rows = np.floor(60 * r.normal(size=(6000, 16))).astype(np.int64)
     rows[:40] += 200
     index = topk_search.ImpactIndex(np.arange(6000), rows)
-    for q in (0, 7, 4000):
-        ids, scores = index.search(rows[q], q, 5)
+    asked = np.array([0, 7, 4000])
+    for q, (ids, scores) in zip(asked, index.search(rows[asked], asked, 5)):
         full = [(-s, i) for i, s in enumerate(rows @ rows[q]) if i != q]
         assert list(zip((-scores).tolist(), ids.tolist())) == sorted(full)[:5]
 
@@ -98,11 +98,11 @@ def test_matrix_product_is_associative(pieces):
 
 def test_encoding_round_trip(spark, odd_docs, pieces):
     path = tokenizer_file(PIECE_MODEL)
-    encoded = sentence_pieces.encode_texts(odd_docs, path, chunk=5000)
+    encoded = sentence_pieces.encode_texts(odd_docs, path, chunk=5000, verify="same")
     rows = sentence_pieces.decode_tokens(encoded, path).collect()
-    assert len(rows) == 9 and encoded.columns == [*odd_docs.columns, "token_ids"]
+    assert len(rows) == 9 and encoded.columns == [*odd_docs.columns, "token_ids", "same"]
     for r in rows:
-        assert r.decoded == r.text
+        assert r.decoded == r.text and r.same
         assert r.token_ids == (None if r.text is None else pieces.library.encode(r.text))
 
 

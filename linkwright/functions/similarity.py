@@ -100,7 +100,7 @@ def jaro_winkler_may_reach(a: Column, b: Column, threshold: float) -> Column:
     """
     la, lb = F.length(a), F.length(b)
     ratio = F.least(la, lb) / F.greatest(la, lb)
-    bound = 5.0 * threshold - 4.0
+    bound = 5.0 * threshold - 4.0 - 1e-9  # the threshold itself is within reach
     return a.isNotNull() & b.isNotNull() & (ratio >= F.lit(bound))
 
 

@@ -5,9 +5,9 @@ hot blocks (one popular make and year) can dominate the whole join while
 being small in bytes; adaptive execution splits partitions by input bytes
 and would not notice.  ``block_on_keys`` therefore sizes every block first
 (a cheap partial aggregation), and splits each hot block into salted
-sub-blocks: the larger side of the block is spread over ``s`` salts and the
-smaller side is replicated ``s`` times, so every pair is produced exactly
-once and no task builds more than about ``pairs_per_task`` pairs.
+sub-blocks: either side is spread over ``s`` salts and replicated to those of
+the other side, so every pair is produced exactly once, in one of ``s * s``
+sub-blocks of about ``pairs_per_task`` pairs at most.
 """
 
 from __future__ import annotations
@@ -29,7 +29,6 @@ PRESETS = {
 DEFAULT_PAIRS_PER_TASK = 2_000_000
 PAIRS_PER_PARTITION = 400_000
 MAX_PARTITIONS = 100_000
-MAX_SALTS = 4096
 BROADCAST_HOT_BLOCKS = 200_000
 
 
@@ -76,30 +75,25 @@ def block_on_keys(left: DataFrame, right: DataFrame, keys,
     parallelism = left.sparkSession.sparkContext.defaultParallelism
     n_out = int(max(parallelism, min(MAX_PARTITIONS, math.ceil(stats["total"] / pairs_per_partition))))
     if stats["hot"] == 0:
-        ls, rs = lk.withColumn("_salt", F.lit(0)), rk.withColumn("_salt", F.lit(0))
+        ls, rs = (df.withColumns({"_salt_l": F.lit(0), "_salt_r": F.lit(0)}) for df in (lk, rk))
     else:
         hot = sizes.filter(F.col("pairs") > pairs_per_task).select(
             *keys,
-            F.least(F.ceil(F.col("pairs") / F.lit(pairs_per_task)), F.lit(MAX_SALTS))
-            .cast("int").alias("_salts"),
-            (F.col("n_left") >= F.col("n_right")).alias("_split_left"))
+            F.ceil(F.sqrt(F.col("pairs") / F.lit(pairs_per_task))).cast("int").alias("_salts"))
         hot_side = F.broadcast(hot) if stats["hot"] <= BROADCAST_HOT_BLOCKS else hot
-        salts = F.col("_salts")
-        every = F.sequence(F.lit(0), salts - 1)
+        salts = F.coalesce("_salts", F.lit(1))
 
-        def salted(df, id_col, split_this_side):
-            one = F.array(F.pmod(hash64(0, "salt", F.col(id_col)), salts.cast("long")).cast("int"))
-            choice = F.when(salts.isNull(), F.array(F.lit(0))) \
-                .when(split_this_side, one).otherwise(every)
+        def salted(df, id_col, own, other):
             return df.join(hot_side, keys, "left") \
-                .withColumn("_salt", F.explode(choice)).drop("_salts", "_split_left")
+                .withColumn(own, F.pmod(hash64(0, "salt", F.col(id_col)), salts.cast("long")).cast("int")) \
+                .withColumn(other, F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
 
-        ls = salted(lk, "id_left", F.col("_split_left"))
-        rs = salted(rk, "id_right", ~F.col("_split_left"))
-    on = keys + ["_salt"]
+        ls = salted(lk, "id_left", "_salt_l", "_salt_r")
+        rs = salted(rk, "id_right", "_salt_r", "_salt_l")
+    on = keys + ["_salt_l", "_salt_r"]
     ls = ls.repartition(n_out, *on)
     rs = rs.repartition(n_out, *on)
-    return ls.join(rs, on).drop("_salt")
+    return ls.join(rs, on).drop("_salt_l", "_salt_r")
 
 
 def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFrame:

@@ -26,7 +26,9 @@ log = logging.getLogger(__name__)
 
 # ---------------------------------------------------------------- text-pair matcher
 
-TEXT_FEATURES = 1 << 12
+# Width of the hashed bag of words, and the most steps of the fit.
+TEXT_FEATURES = 1 << 14
+TEXT_FIT_STEPS = 60
 
 
 def _tokens(side: Column) -> Column:
@@ -55,11 +57,12 @@ def text_pair_features(df: DataFrame, left: str = "left_text", right: str = "rig
     })
 
 
-def text_matcher_pipeline(reg: float) -> Pipeline:
-    tf = HashingTF(inputCol="_terms", outputCol="_bag", numFeatures=TEXT_FEATURES)
+def text_matcher_pipeline(reg: float, width: int = TEXT_FEATURES,
+                          steps: int = TEXT_FIT_STEPS) -> Pipeline:
+    tf = HashingTF(inputCol="_terms", outputCol="_bag", numFeatures=width)
     va = VectorAssembler(inputCols=["_bag", "_jaccard", "_ndiff"], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg,
-                            elasticNetParam=0.0, maxIter=30)
+                            elasticNetParam=0.0, maxIter=steps)
     return Pipeline(stages=[tf, va, lr])
 
 
@@ -203,7 +206,7 @@ def keys_on(preds: dict, suffix: str = "") -> dict:
 
 
 def learn_blocking(matches: DataFrame, left: DataFrame, right: DataFrame, predicates: dict,
-                   recall: float = 0.95, max_rules: int = 12) -> list[dict]:
+                   recall: float = 0.95) -> list[dict]:
     """Greedy cheap disjunction of predicates covering ``recall`` of the known matches.
 
     ``matches`` carries both records' fields suffixed ``_l``/``_r``;
@@ -225,7 +228,7 @@ def learn_blocking(matches: DataFrame, left: DataFrame, right: DataFrame, predic
                 for r in covered.groupBy("predicate").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen: list[dict] = []
     n_done = 0
-    while n_done < recall * total and len(chosen) < max_rules:
+    while n_done < recall * total:
         names = [c["predicate"] for c in chosen]
         done = covered.filter(F.col("predicate").isin(names)).select("_mid").distinct()
         gains = covered.join(done, "_mid", "left_anti").filter(~F.col("predicate").isin(names)) \
@@ -257,4 +260,4 @@ def predicate_costs(left: DataFrame, right: DataFrame, predicates: dict) -> Data
     kl = counts(left).withColumnRenamed("n", "nl")
     kr = counts(right).withColumnRenamed("n", "nr")
     return kl.join(kr, ["predicate", "key"]).groupBy("predicate").agg(
-        F.sum(F.col("nl") * F.col("nr")).alias("cost"))
+        F.sum(F.col("nl").cast("double") * F.col("nr")).alias("cost"))

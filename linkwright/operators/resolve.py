@@ -8,6 +8,7 @@ number of candidates never sends them all to one task.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 import pandas as pd
 from pyspark import StorageLevel
@@ -128,8 +129,7 @@ def _sequential_tail(edges: DataFrame, score: str, left: str, right: str) -> Dat
 
 
 def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_left",
-                      right: str = "id_right", max_rounds: int = 100_000,
-                      tail_edges: int = TAIL_EDGES) -> DataFrame:
+                      right: str = "id_right", tail_edges: int = TAIL_EDGES) -> DataFrame:
     """Exactly the sequential greedy matching, computed in parallel rounds.
 
     Edges are totally ordered by score descending, then left id, then right
@@ -142,7 +142,7 @@ def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_le
     """
     edges = links.select(left, right, score).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = []
-    for step in range(max_rounds):
+    for step in count():  # every round accepts an edge at least
         remaining = edges.count()
         log.info("greedy matching round %d: %d edges remain", step, remaining)
         if remaining == 0:

@@ -104,14 +104,13 @@ def sample_with_required(records: DataFrame, required_ids: DataFrame, id_col: st
 
 def random_pairs(left_ids: DataFrame, right_ids: DataFrame, excluded: DataFrame, n: int,
                  seed: int, purpose: str = "negatives", allowed: Column | None = None,
-                 left_cols: list[str] = (), right_cols: list[str] = (),
-                 max_rounds: int = 8) -> DataFrame:
+                 left_cols: list[str] = (), right_cols: list[str] = ()) -> DataFrame:
     """``n`` distinct uniform (id_left, id_right) pairs that are not in ``excluded``.
 
     Draws are ``spark.range`` rows hashed to dense record numbers of each
     side and resolved by two equi-joins, so nothing is a cross join.  Each
-    round draws more; after ``max_rounds`` without enough pairs the job fails
-    instead of looping.  ``allowed`` filters candidate pairs (it may use
+    round draws as many more as the share of usable draws so far calls for; the
+    job fails only after so many draws that every pair has come up.  ``allowed`` filters candidate pairs (it may use
     ``left_cols`` and ``right_cols``, carried from each side).
     """
     spark = left_ids.sparkSession
@@ -132,7 +131,7 @@ def random_pairs(left_ids: DataFrame, right_ids: DataFrame, excluded: DataFrame,
     found = None
     draws = max(64, int(math.ceil(n * 1.25)) + 64)
     offset = 0
-    for r in range(max_rounds):
+    while offset <= 50 * n_left * n_right:
         d = spark.range(offset, offset + draws).select(
             F.col("id").alias("_draw"),
             index_below(n_left, seed, purpose + ":l", F.col("id")).alias("_lno"),
@@ -149,8 +148,8 @@ def random_pairs(left_ids: DataFrame, right_ids: DataFrame, excluded: DataFrame,
         if have >= n:
             return first_n_by(found, n, ["_draw"]).select("id_left", "id_right")
         offset += draws
-        draws *= 2
-    raise ValueError(f"could not draw {n} distinct pairs in {max_rounds} rounds")
+        draws = min(100 * draws, int(math.ceil((n - have) * 1.25 * offset / max(have, 1))) + 64)
+    raise ValueError(f"fewer than {n} pairs meet the condition")
 
 
 def random_negatives(left_ids: DataFrame, right_ids: DataFrame, positives: DataFrame,

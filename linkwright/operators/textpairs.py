@@ -229,15 +229,14 @@ def lexicon_signals(parsed: DataFrame, lexicon: DataFrame, broadcast_limit: int
 
 def normalize_token(t: Column) -> Column:
     """Numbers print as whole numbers or with two decimals; long digit-bearing tokens get ``ID``."""
-    d = F.lit(None).cast("decimal(38,10)")
     is_num = t.rlike(_NUMBER)
-    dec = F.when(is_num, t.try_cast("decimal(38,10)")).otherwise(d)
-    integral = dec == F.floor(dec)
-    whole = dec.cast("decimal(38,0)").cast("string")
-    two = F.round(dec, 2).cast("decimal(38,2)").cast("string")
-    as_num = F.when(integral, whole).otherwise(two)
+    whole = F.regexp_extract(t, r"^([+-]?[0-9]+)(\.0+)?$", 1).try_cast("decimal(38,0)").cast("string")
+    # The third decimal alone decides how the second is rounded.
+    two = F.round(F.regexp_extract(t, r"^[+-]?[0-9]+\.[0-9]{1,3}", 0).try_cast("decimal(38,3)"), 2) \
+        .cast("decimal(38,2)").cast("string")
+    as_num = F.coalesce(whole, two)
     ident = (F.length(t) >= 7) & t.rlike("[0-9]")
-    return F.when(is_num & dec.isNotNull(), as_num) \
+    return F.when(is_num & as_num.isNotNull(), as_num) \
         .when(~is_num & ident, F.concat(F.lit("ID "), t)).otherwise(t)
 
 

@@ -402,9 +402,21 @@ def scored_candidates(left: DataFrame, right: DataFrame, keys, threshold: float,
     return CMP.weighted_match(flagged, weights, cutoff)
 
 
+def lowest_of_equals(records: DataFrame, keys) -> DataFrame:
+    """The lowest id of all records that agree on every field the rules look at.
+
+    Such records score alike against any other, and one-to-one resolution gives ties to
+    the lowest id, so the others never get a link.
+    """
+    fields = list(dict.fromkeys([*keys, "model", "fuel_type", "transmission"]))
+    return records.groupBy(*fields).agg(F.min("listing_id").alias("listing_id"))
+
+
 def link_by_rules(left: DataFrame, right: DataFrame, preset: str) -> DataFrame:
     """Rule links of a preset: block, compare, weigh, and resolve one-to-one."""
     spec = RULES[preset]
+    if spec["resolve"]:
+        left, right = (lowest_of_equals(side, spec["keys"]) for side in (left, right))
     scored = scored_candidates(left, right, spec["keys"], spec["threshold"], spec["weights"],
                                spec["cutoff"])
     scored = scored.select("id_left", "id_right", "total_score")
@@ -553,13 +565,16 @@ def _profile(df: DataFrame, table_name: str, approx: bool) -> DataFrame:
     else:
         distinct = long.filter(F.col("value").isNotNull()).groupBy("column_name").agg(
             F.count_distinct("value").alias("distinct_count"))
-    out = total.join(distinct, "column_name", "left").join(F.broadcast(types), "column_name")
+    out = types.join(total, "column_name", "left").join(distinct, "column_name", "left") \
+        .fillna(0, ["total_rows", "null_count", "distinct_count"])
+
     def pct(c):
-        return F.round(F.lit(100.0) * F.col(c) / F.col("total_rows"), 2)
+        share = F.lit(100.0) * F.col(c) / F.nullif(F.col("total_rows"), F.lit(0))
+        return F.round(F.coalesce(share, F.lit(0.0)), 2)
     return out.select(
         F.lit(table_name).alias("table_name"), "column_name", "data_type", "null_count",
         pct("null_count").alias("null_pct"),
-        F.coalesce("distinct_count", F.lit(0)).cast("long").alias("distinct_count"),
+        F.col("distinct_count").cast("long").alias("distinct_count"),
         pct("distinct_count").alias("distinct_pct"), "total_rows")
 
 

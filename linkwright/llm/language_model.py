@@ -31,7 +31,7 @@ from linkwright.llm.textops import map_arrow, materialize, slices, word_indices
 from linkwright.session import scratch_path
 
 SHARD_BYTES = 16_000_000
-SLICE_BYTES = 16_000_000
+SLICE_BYTES = 10_000_000
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _CODE = np.uint64(24)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)

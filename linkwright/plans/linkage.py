@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from linkwright.functions.draws import hash64
 from linkwright.functions import cleaning as C
 from linkwright.operators import align as A
 from linkwright.operators import blocking as B
@@ -211,6 +212,14 @@ def _labelled_pairs(left: DataFrame, right: DataFrame, seed: int) -> DataFrame:
     return truth.unionByName(negatives)
 
 
+def balanced_pairs(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+    """True matches and as many random non-matches, each with its place in a seeded order."""
+    pairs = _labelled_pairs(*aligned(spark, data_dir), seed)
+    drawn = pairs.withColumn("_draw", hash64(seed, "order", F.col("id_left"), F.col("id_right")))
+    return S.assign_record_ids(drawn, ["_draw", "id_left", "id_right"], "position") \
+        .select("id_left", "id_right", F.col("label").cast("int").alias("label"), "position")
+
+
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Truth plus negatives split 70/15/15 per label."""
     left, right = aligned(spark, data_dir)
@@ -366,6 +375,22 @@ def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def block_sizes_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per preset, the share of all candidate pairs that each block and all larger ones yield.
+
+    Running sums go over the distinct block sizes, which are few, instead of the blocks.
+    """
+    sizes = materialize(block_sizes(spark, data_dir))
+    down = W.partitionBy("preset").orderBy(F.desc("pairs")).rowsBetween(W.unboundedPreceding, W.currentRow)
+    every = W.partitionBy("preset")
+    levels = sizes.groupBy("preset", "pairs").agg(F.count("*").alias("n"), F.sum("pairs").alias("sum")) \
+        .withColumns({"blocks_at_least": F.sum("n").over(down), "top": F.sum("sum").over(down),
+                      "total": F.sum("sum").over(every)})
+    return sizes.join(levels, ["preset", "pairs"]).select(
+        "preset", "block", "pairs", (F.col("pairs") / F.col("total")).alias("share"), "blocks_at_least",
+        (F.col("top") / F.col("total")).alias("top_share"))
+
+
 def _features(left: DataFrame, right: DataFrame, keys) -> DataFrame:
     cands = candidates(left, right, keys)
     return CMP.compare_exact(cands, {"fuel_eq": ("fuel_type_l", "fuel_type_r"),

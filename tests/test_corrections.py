@@ -73,3 +73,19 @@ def test_del_and_swap_change_every_row_that_has_a_span(spark):
                 assert sorted(after) == sorted(before)
             else:
                 assert 1 <= len(before) - len(after) <= 2
+
+
+def test_balanced_pairs_are_numbered_and_mixed(spark, small_dir):
+    rows = linkage.balanced_pairs(spark, small_dir).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(len(rows)))
+    assert 2 * sum(r.label for r in rows) == len(rows)
+    half = rows[:len(rows) // 2]
+    assert abs(sum(r.label for r in half) / len(half) - 0.5) < 0.1
+
+
+def test_block_shares_add_up(spark, small_dir):
+    rows = linkage.block_sizes_skew(spark, small_dir).where("preset = 'B1'").orderBy(F.desc("pairs")).collect()
+    total = sum(r.pairs for r in rows)
+    for r in rows[:20] + rows[-3:]:
+        larger = [x.pairs for x in rows if x.pairs >= r.pairs]
+        assert r.blocks_at_least == len(larger) and abs(r.top_share - sum(larger) / total) < 1e-9

@@ -9,8 +9,8 @@ cleaning runs inside whole-stage code generation.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -106,8 +106,13 @@ def clean_fields(mapped: DataFrame) -> DataFrame:
     return out
 
 
-def align_source(raw: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Map, de-duplicate and clean one raw source into aligned records."""
+def align_source(raw: DataFrame, spec: SourceSpec, fields: Collection[str] | None = None) -> DataFrame:
+    """Map, de-duplicate and clean one raw source into aligned records.
+
+    With ``fields``, only these mediated fields are read, cleaned and returned.
+    """
+    if fields is not None:
+        spec = replace(spec, mapping={dst: src for dst, src in spec.mapping.items() if dst in fields})
     cleaned = clean_fields(map_schema(raw, spec))
     return cleaned.select(F.lit(spec.name).alias("source"), *[
         c for c in ALIGNED_COLUMNS[1:] if c in cleaned.columns])

@@ -67,10 +67,20 @@ def mapped_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_text(ml, "left").unionByName(as_text(mr, "right"))
 
 
-def aligned(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Aligned records of the left and the right source."""
+TRUTH_FIELDS = ("vin", "make", "year")
+RULE_FIELDS = ("make", "model", "year", "fuel_type", "transmission", "body_type")
+
+
+def aligned(spark: SparkSession, data_dir: str, fields=None) -> tuple[DataFrame, DataFrame]:
+    """Aligned records of the left and the right source, with all or only the given fields."""
     raw_l, raw_r = raw_sources(spark, data_dir)
-    return A.align_source(raw_l, A.DEALER_SPEC), A.align_source(raw_r, A.MARKET_SPEC)
+    return A.align_source(raw_l, A.DEALER_SPEC, fields), A.align_source(raw_r, A.MARKET_SPEC, fields)
+
+
+def aligned_once(spark: SparkSession, data_dir: str, fields=None) -> tuple[DataFrame, DataFrame]:
+    """Aligned records kept in the checkpoint folder, for jobs that read them several times."""
+    left, right = aligned(spark, data_dir, fields)
+    return materialize(left), materialize(right)
 
 
 def align_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,19 +180,19 @@ def first_per_vin(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vin_key_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """De-duplicated sources joined on the identifier, unverified."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, TRUTH_FIELDS)
     return T.vin_key_join(left, right)
 
 
 def ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identifier-joined pairs whose make and year agree."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, TRUTH_FIELDS)
     return T.ground_truth(left, right)
 
 
 def ground_truth_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write the truth table; report identifier-joined and verified counts."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, TRUTH_FIELDS)
     joined = materialize(T.vin_key_join(left, right))
     truth = joined.filter(T.verified(F.col("make_left"), F.col("make_right"),
                                      F.col("year_left"), F.col("year_right"))) \
@@ -201,7 +211,7 @@ def _ids(df: DataFrame, side: str) -> DataFrame:
 
 def random_negatives(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """As many uniform non-matching pairs as there are true matches."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     truth = materialize(T.ground_truth(left, right))
     return S.random_negatives(_ids(left, "left"), _ids(right, "right"), truth, seed)
 
@@ -214,7 +224,7 @@ def _labelled_pairs(left: DataFrame, right: DataFrame, seed: int) -> DataFrame:
 
 def balanced_pairs(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """True matches and as many random non-matches, each with its place in a seeded order."""
-    pairs = _labelled_pairs(*aligned(spark, data_dir), seed)
+    pairs = _labelled_pairs(*aligned_once(spark, data_dir, TRUTH_FIELDS), seed)
     drawn = pairs.withColumn("_draw", hash64(seed, "order", F.col("id_left"), F.col("id_right")))
     return S.assign_record_ids(drawn, ["_draw", "id_left", "id_right"], "position") \
         .select("id_left", "id_right", F.col("label").cast("int").alias("label"), "position")
@@ -222,7 +232,7 @@ def balanced_pairs(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 
 def stratified_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Truth plus negatives split 70/15/15 per label."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     return S.stratified_split(_labelled_pairs(left, right, seed), seed) \
         .select("id_left", "id_right", "label", "split")
 
@@ -235,7 +245,7 @@ def splits_from(left: DataFrame, right: DataFrame, seed: int = SEED) -> DataFram
 
 def linkage_splits(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Labelled pairs (truth plus random negatives) with train/valid/test split."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     return splits_from(left, right, seed)
 
 
@@ -255,7 +265,7 @@ def linkage_splits_job(spark: SparkSession, data_dir: str, out_dir: str, seed: i
 def contrast_negatives(spark: SparkSession, data_dir: str, seed: int = SEED,
                        floor: int = 500, target: int = 1000) -> DataFrame:
     """Train pairs topped up with make-differing negatives when negatives are short."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     train = splits_from(left, right, seed).filter(F.col("split") == "train")
     return S.contrast_negatives(
         train, left.select(F.col("listing_id").alias("id_left"), "make"),
@@ -278,7 +288,7 @@ def sample_rows(spark: SparkSession, data_dir: str, n: int = 2000, seed: int | N
 
 def sample_per_label(spark: SparkSession, data_dir: str, n: int = 750, seed: int = SEED) -> DataFrame:
     """Train pairs capped at ``n`` per label."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     train = splits_from(left, right, seed).filter(F.col("split") == "train")
     return S.sample_per_label(train, n, seed).select("id_left", "id_right", "label")
 
@@ -294,16 +304,13 @@ def _scoped(left: DataFrame, right: DataFrame, splits: DataFrame, seed: int,
 def sample_with_required(spark: SparkSession, data_dir: str, seed: int = SEED,
                          extra: int | None = 30000, total: int | None = None) -> DataFrame:
     """Left records needed by the test split plus a seeded buffer of others."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, TRUTH_FIELDS)
     keep_l, _ = _scoped(left, right, splits_from(left, right, seed), seed, extra, total)
     return keep_l
 
 
-RECORD_FIELDS = ("make", "model", "year", "fuel_type", "transmission", "body_type")
-
-
 def attach(pairs: DataFrame, left: DataFrame, right: DataFrame,
-           fields=RECORD_FIELDS) -> tuple[DataFrame, DataFrame]:
+           fields=RULE_FIELDS) -> tuple[DataFrame, DataFrame]:
     """Records beside each pair (suffixes ``_l``/``_r``) and the pairs skipped for unknown ids."""
     lf = left.select(F.col("listing_id").alias("id_left"), *[F.col(f).alias(f"{f}_l") for f in fields])
     rf = right.select(F.col("listing_id").alias("id_right"), *[F.col(f).alias(f"{f}_r") for f in fields])
@@ -316,14 +323,14 @@ def attach(pairs: DataFrame, left: DataFrame, right: DataFrame,
 
 def attach_records(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Both records' fields beside every labelled pair with known ids."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     kept, skipped = attach(splits_from(left, right, seed), left, right)
     return kept.select("id_left", "id_right", "label", "split", "make_l", "model_l", "year_l",
                        "make_r", "model_r", "year_r")
 
 
 def attach_records_job(spark: SparkSession, data_dir: str, seed: int = SEED) -> dict:
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     kept, skipped = attach(splits_from(left, right, seed), left, right)
     counts = {"attached": kept.count(), "skipped_unknown_ids": skipped.count()}
     log.info("attach records: %s", counts)
@@ -354,7 +361,7 @@ def candidates(left: DataFrame, right: DataFrame, keys) -> DataFrame:
 
 def block_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate pairs of every blocking preset."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     out = None
     for preset, keys in B.PRESETS.items():
         part = candidates(left, right, keys).select(F.lit(preset).alias("preset"), "id_left", "id_right")
@@ -364,7 +371,7 @@ def block_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def block_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per preset and block: left and right sizes and the pairs the block yields."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     out = None
     for preset, keys in B.PRESETS.items():
         keys = list(keys)
@@ -399,7 +406,7 @@ def _features(left: DataFrame, right: DataFrame, keys) -> DataFrame:
 
 def compare_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.92) -> DataFrame:
     """Jaro-Winkler model similarity of B1 candidates and its 0/1 flag."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     cands = candidates(left, right, B.PRESETS["B1"])
     return CMP.compare_fuzzy(cands, "model_l", "model_r", threshold).select(
         "id_left", "id_right", "sim", "model_sim")
@@ -407,7 +414,7 @@ def compare_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.92) -
 
 def compare_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel and transmission equality flags of B1 candidates."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     return _features(left, right, B.PRESETS["B1"]).select("id_left", "id_right", "fuel_eq", "trans_eq")
 
 
@@ -450,7 +457,7 @@ def link_by_rules(left: DataFrame, right: DataFrame, preset: str) -> DataFrame:
 
 def weighted_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """B1 candidates scoring at least 4.5."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     spec = RULES["B1"]
     return scored_candidates(left, right, spec["keys"], spec["threshold"], spec["weights"],
                              spec["cutoff"]).select("id_left", "id_right", "total_score")
@@ -470,25 +477,25 @@ def greedy_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_links_b1(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagship: rule links blocked on make and year."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     return link_by_rules(left, right, "B1")
 
 
 def rule_links_b2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule links blocked on make, year and body type."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     return link_by_rules(left, right, "B2")
 
 
 def rule_links_relaxed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Laxer rules blocked on make, model and year, without one-to-one resolution."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     return link_by_rules(left, right, "relaxed")
 
 
 def rule_links_job(spark: SparkSession, data_dir: str, out_dir: str, preset: str = "B1") -> dict:
     """Write the link table of a preset; report candidate, scored and link counts."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned(spark, data_dir, RULE_FIELDS)
     spec = RULES[preset]
     keys = list(spec["keys"])
     n_cand = B.block_sizes(left.select(*keys), right.select(*keys), keys) \
@@ -507,7 +514,7 @@ def rule_links_job(spark: SparkSession, data_dir: str, out_dir: str, preset: str
 def rule_links_scoped(spark: SparkSession, data_dir: str, seed: int = SEED,
                       total: int = 70000) -> DataFrame:
     """B1 rule links on sources cut to the test ids plus a seeded buffer."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     keep_l, keep_r = _scoped(left, right, splits_from(left, right, seed), seed, None, total)
     return link_by_rules(left.join(keep_l, "listing_id", "left_semi"),
                          right.join(keep_r, "listing_id", "left_semi"), "B1")
@@ -517,7 +524,7 @@ def rule_links_scoped(spark: SparkSession, data_dir: str, seed: int = SEED,
 
 def evaluate_links(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Precision, recall and F1 of the B1 rule links on the test split."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     test = splits_from(left, right, seed).filter(F.col("split") == "test")
     return E.evaluate_links(link_by_rules(left, right, "B1"), test)
 
@@ -525,7 +532,7 @@ def evaluate_links(spark: SparkSession, data_dir: str, seed: int = SEED) -> Data
 def evaluation_report(spark: SparkSession, data_dir: str, seed: int = SEED,
                       extra_methods: dict | None = None) -> DataFrame:
     """Leaderboard of linkage methods on the test split, best F1 first."""
-    left, right = aligned(spark, data_dir)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     test = splits_from(left, right, seed).filter(F.col("split") == "test")
     methods = {"rule_links_b1": link_by_rules(left, right, "B1"),
                "rule_links_b2": link_by_rules(left, right, "B2"),
@@ -536,8 +543,7 @@ def evaluation_report(spark: SparkSession, data_dir: str, seed: int = SEED,
 
 def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts through the linkage stages, candidates sized from blocks."""
-    left, right = aligned(spark, data_dir)
-    left, right = materialize(left), materialize(right)
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
     key_join = T.vin_key_join(left, right)
     truth = T.ground_truth(left, right)
     sizes = {p: B.block_sizes(left.select(*k), right.select(*k), list(k))

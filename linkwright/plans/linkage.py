@@ -95,7 +95,7 @@ def align_sources_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     counts = {}
     for name, df in (("left", left), ("right", right)):
         path = f"{out_dir.rstrip('/')}/aligned_{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         counts[name] = spark.read.parquet(path).count()
     log.info("aligned records: %s", counts)
     return counts
@@ -197,7 +197,7 @@ def ground_truth_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     truth = joined.filter(T.verified(F.col("make_left"), F.col("make_right"),
                                      F.col("year_left"), F.col("year_right"))) \
         .select("id_left", "id_right", F.lit(1).alias("label"))
-    truth.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/ground_truth")
+    truth.write.parquet(f"{out_dir.rstrip('/')}/ground_truth")
     counts = {"key_matches": joined.count(), "verified": truth.count()}
     log.info("ground truth: %s", counts)
     return counts
@@ -253,10 +253,10 @@ def linkage_splits_job(spark: SparkSession, data_dir: str, out_dir: str, seed: i
     """Write blinded records per source and one pair table per split."""
     out = out_dir.rstrip("/")
     left, right = aligned(spark, data_dir)
-    left.drop(*BLIND_COLUMNS).write.mode("overwrite").parquet(f"{out}/blinded_left")
-    right.drop(*BLIND_COLUMNS).write.mode("overwrite").parquet(f"{out}/blinded_right")
+    left.drop(*BLIND_COLUMNS).write.parquet(f"{out}/blinded_left")
+    right.drop(*BLIND_COLUMNS).write.parquet(f"{out}/blinded_right")
     splits = splits_from(left, right, seed)
-    splits.write.mode("overwrite").partitionBy("split").parquet(f"{out}/pairs")
+    splits.write.partitionBy("split").parquet(f"{out}/pairs")
     counts = {r["split"]: r["n"] for r in splits.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     log.info("split sizes: %s", counts)
     return counts
@@ -504,20 +504,34 @@ def rule_links_job(spark: SparkSession, data_dir: str, out_dir: str, preset: str
                                            spec["cutoff"]).select("id_left", "id_right", "total_score"))
     links = R.one_to_one(scored) if spec["resolve"] else scored
     path = f"{out_dir.rstrip('/')}/links_{preset}"
-    links.write.mode("overwrite").parquet(path)
+    links.write.parquet(path)
     counts = {"candidates": int(n_cand), "scored": scored.count(),
               "links": links.sparkSession.read.parquet(path).count()}
     log.info("rule links %s: %s", preset, counts)
     return counts
 
 
+def _scoped_records(spark: SparkSession, data_dir: str, seed: int, total: int) -> list[DataFrame]:
+    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
+    kept = _scoped(left, right, splits_from(left, right, seed), seed, None, total)
+    return [side.join(ids, "listing_id", "left_semi") for side, ids in zip((left, right), kept)]
+
+
 def rule_links_scoped(spark: SparkSession, data_dir: str, seed: int = SEED,
                       total: int = 70000) -> DataFrame:
     """B1 rule links on sources cut to the test ids plus a seeded buffer."""
-    left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)
-    keep_l, keep_r = _scoped(left, right, splits_from(left, right, seed), seed, None, total)
-    return link_by_rules(left.join(keep_l, "listing_id", "left_semi"),
-                         right.join(keep_r, "listing_id", "left_semi"), "B1")
+    return link_by_rules(*_scoped_records(spark, data_dir, seed, total), "B1")
+
+
+def rule_links_scoped_job(spark: SparkSession, data_dir: str, out_dir: str, seed: int = SEED,
+                          total: int = 70000) -> dict:
+    """Write the scoped link table; report the records kept of each source."""
+    left, right = (materialize(side) for side in _scoped_records(spark, data_dir, seed, total))
+    path = f"{out_dir.rstrip('/')}/links_scoped"
+    link_by_rules(left, right, "B1").write.parquet(path)
+    counts = {"left": left.count(), "right": right.count(), "links": spark.read.parquet(path).count()}
+    log.info("scoped rule links: %s", counts)
+    return counts
 
 
 # ---------------------------------------------------------------- evaluation
@@ -541,6 +555,14 @@ def evaluation_report(spark: SparkSession, data_dir: str, seed: int = SEED,
     return E.leaderboard(methods, test)
 
 
+def evaluation_report_job(spark: SparkSession, data_dir: str, out_dir: str, seed: int = SEED,
+                          extra_methods: dict | None = None) -> int:
+    """Write the leaderboard as one CSV table; return its number of methods."""
+    path = f"{out_dir.rstrip('/')}/report"
+    evaluation_report(spark, data_dir, seed, extra_methods).coalesce(1).write.option("header", True).csv(path)
+    return spark.read.option("header", True).csv(path).count()
+
+
 def linkage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts through the linkage stages, candidates sized from blocks."""
     left, right = aligned_once(spark, data_dir, ("vin",) + RULE_FIELDS)

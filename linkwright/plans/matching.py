@@ -91,7 +91,7 @@ def serialize_link_candidates_job(spark: SparkSession, data_dir: str, out_dir: s
     kept = kept.withColumn("label", F.lit(0))
     path = f"{out_dir.rstrip('/')}/candidates"
     kept.select(F.concat_ws("\t", "left_text", "right_text", F.lit("0")).alias("value")) \
-        .write.mode("overwrite").text(path)
+        .write.text(path)
     counts = {"written": spark.read.text(path).count(),
               "skipped": skipped.count() + (raw.count() - typed.count())}
     log.info("link candidates: %s", counts)
@@ -125,8 +125,8 @@ def fit_text_matcher_job(spark: SparkSession, data_dir: str, out_dir: str) -> di
     """Save the selected model and a per-step log of validation and test F1."""
     model, threshold, rows = trained_matcher(spark, data_dir)
     out = out_dir.rstrip("/")
-    model.write().overwrite().save(f"{out}/text_matcher")
-    spark.createDataFrame(rows).write.mode("overwrite").json(f"{out}/training_log")
+    model.write().save(f"{out}/text_matcher")
+    spark.createDataFrame(rows).write.json(f"{out}/training_log")
     return {"threshold": threshold, "steps": len(rows)}
 
 
@@ -169,7 +169,7 @@ def accepted_links_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     orphans = acc.join(reqs, "request_id", "left_anti").count()
     if orphans:
         log.warning("%d accepted predictions refer to no known request", orphans)
-    acc.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/accepted_links")
+    acc.write.parquet(f"{out_dir.rstrip('/')}/accepted_links")
     return {"accepted": acc.count(), "without_request": orphans}
 
 
@@ -194,10 +194,10 @@ def text_match_cascade_job(spark: SparkSession, data_dir: str, out_dir: str) ->
     scored = scored.select("id_left", "id_right", F.col("left_text").alias("left"),
                            F.col("right_text").alias("right"), "match", "match_confidence")
     scored.select(F.concat_ws("\t", "left", "right", F.lit("0")).alias("value")) \
-        .write.mode("overwrite").text(f"{out}/candidates")
+        .write.text(f"{out}/candidates")
     formats.write_predictions(scored, f"{out}/predictions")
     accepted = scored.filter(F.col("match") == 1).select("id_left", "id_right", "match_confidence")
-    accepted.write.mode("overwrite").parquet(f"{out}/accepted")
+    accepted.write.parquet(f"{out}/accepted")
     return {"accepted": spark.read.parquet(f"{out}/accepted").count()}
 
 

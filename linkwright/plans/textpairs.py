@@ -191,10 +191,10 @@ def filter_synthetic_job(spark: SparkSession, data_dir: str, out_dir: str) -> di
     limits = thresholds_from(sig)
     res = materialize(filter_pairs(cand, cand.filter(F.col("split") == "train"), index, lex, limits, sig))
     out = out_dir.rstrip("/")
-    res.filter("kept").select(F.col("line").alias("value")).write.mode("overwrite").text(f"{out}/kept")
+    res.filter("kept").select(F.col("line").alias("value")).write.text(f"{out}/kept")
     res.filter(~F.col("kept")).select(F.concat(F.col("line"), F.lit("\t# REJECTED: "),
                                                F.array_join("reasons", ",")).alias("value")) \
-        .write.mode("overwrite").text(f"{out}/rejected")
+        .write.text(f"{out}/rejected")
     kept_labels = res.filter("kept").join(parsed.select("line_id", "label"), "line_id") \
         .groupBy("label").count().collect()
     counts = {str(r["label"]): r["count"] for r in kept_labels}

@@ -35,7 +35,7 @@ def read_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = Non
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as header CSV files (no index column)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.option("header", True).option("escape", '"').csv(path)
 
 
 def read_entry_text(spark: SparkSession, path: str) -> DataFrame:

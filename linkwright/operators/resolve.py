@@ -10,24 +10,17 @@ from __future__ import annotations
 import logging
 from itertools import count
 
-import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkwright.operators.sampling import assign_record_ids
-from linkwright.session import materialize, ship_package
+from linkwright.session import materialize
 
 log = logging.getLogger(__name__)
 
-# Tie clusters up to this size are ranked with a window; larger ones with
-# the range-partitioned dense numbering.
-WINDOW_CLUSTER_ROWS = 1_000_000
-# Remainders up to this many edges are finished sequentially in one task.
-TAIL_EDGES = 100_000
-# Rounds between lineage cuts.
-CHECKPOINT_EVERY = 4
+# Records that are ranked in one piece.
+RANK_SLICE = 100_000
 
 
 def best_per(links: DataFrame, key: str, other: str, score: str) -> DataFrame:
@@ -45,125 +38,132 @@ def one_to_one(links: DataFrame, score: str = "total_score",
     return second.select(left, right, score)
 
 
-def _round_accepts(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
-    """Edges that sequential greedy accepts next, found in one parallel round.
+def value_groups(records: DataFrame, fields, record_id: str = "listing_id") -> tuple[DataFrame, DataFrame]:
+    """Records that agree on all ``fields`` (nulls agree) as one group, named by its lowest id.
 
-    Two exact rules, both about edges no earlier edge can pre-empt:
-
-    * an edge that is the best remaining edge at both of its ends (best =
-      highest score, then lowest id on the other side);
-    * a *tie cluster*: lefts L and rights R whose best-score edges are
-      exactly the complete set L x R at one score.  Greedy walks such a
-      cluster in id order, so it pairs the i-th lowest left with the i-th
-      lowest right, and the whole cluster is accepted in one round.
-
-    Ranks inside a cluster come from the dense numbering of
-    :func:`assign_record_ids`, so a large cluster is not one task.
+    Returns the groups (``group`` and the fields) and their members (``group``, ``id``).
     """
-    bl = edges.groupBy(left).agg(F.max(score).alias("_bl"))
-    br = edges.groupBy(right).agg(F.max(score).alias("_br"))
-    # Read by three consumers below, so it is kept for the round.
-    e = edges.join(bl, left).join(br, right).persist(StorageLevel.MEMORY_AND_DISK)
-    at_l = e.filter(F.col(score) == F.col("_bl")).groupBy(left).agg(
-        F.count(F.lit(1)).alias("_dl"), F.bit_xor(F.xxhash64(right)).alias("_sl"),
-        F.min(right).alias("_fr"), F.first("_bl").alias("_bl"))
-    at_r = e.filter(F.col(score) == F.col("_br")).groupBy(right).agg(
-        F.count(F.lit(1)).alias("_dr"), F.bit_xor(F.xxhash64(left)).alias("_sr"),
-        F.min(left).alias("_fl"), F.first("_br").alias("_br"))
-    top = e.filter((F.col(score) == F.col("_bl")) & (F.col(score) == F.col("_br"))) \
-        .select(left, right, score).join(at_l.drop("_bl"), left).join(at_r.drop("_br"), right)
-    dominant = top.filter((F.col(right) == F.col("_fr")) & (F.col(left) == F.col("_fl"))) \
-        .select(left, right, score)
-    lkey, rkey = ["_bl", "_dl", "_sl"], ["_br", "_dr", "_sr"]
-    n_l = at_l.groupBy(*lkey).agg(F.count(F.lit(1)).alias("_nl"))
-    n_r = at_r.groupBy(*rkey).agg(F.count(F.lit(1)).alias("_nr"))
-    clusters = top.withColumns({"_bl": F.col(score), "_br": F.col(score)}) \
-        .groupBy(*lkey, *rkey).agg(F.count(F.lit(1)).alias("_ne")) \
-        .join(n_l, lkey).join(n_r, rkey) \
-        .filter((F.col("_ne") == F.col("_nl") * F.col("_nr")) & (F.col("_dl") == F.col("_nr"))
-                & (F.col("_dr") == F.col("_nl")) & (F.col("_ne") > 1)) \
-        .withColumn("_cid", F.xxhash64(*lkey, *rkey)).select(*lkey, *rkey, "_cid", "_nl", "_nr")
-    clusters = materialize(clusters)
-    largest = clusters.agg(F.max(F.greatest("_nl", "_nr"))).first()[0]
-    if largest is None:
-        return _done(materialize(dominant), e)
-    lefts = at_l.join(clusters.select(*lkey, "_cid"), lkey).select(left, "_cid")
-    rights = at_r.join(clusters.select(*rkey, "_cid"), rkey).select(right, "_cid")
-
-    def ranked(df, col):
-        if largest <= WINDOW_CLUSTER_ROWS:
-            w = W.partitionBy("_cid").orderBy(col)
-            return df.withColumn("_rank", F.row_number().over(w) - 1)
-        numbered = assign_record_ids(df, ["_cid", col], "_g")
-        start = numbered.groupBy("_cid").agg(F.min("_g").alias("_s"))
-        return numbered.join(start, "_cid").select(col, "_cid", (F.col("_g") - F.col("_s")).alias("_rank"))
-    score_of = clusters.select("_cid", F.col("_bl").alias(score))
-    zipped = ranked(lefts, left).join(ranked(rights, right), ["_cid", "_rank"]) \
-        .join(score_of, "_cid").select(left, right, score)
-    return _done(materialize(dominant.unionByName(zipped).distinct()), e)
-
-
-def _done(result: DataFrame, *scratch: DataFrame) -> DataFrame:
-    """Release per-round caches once the round's result is materialized."""
-    for df in scratch:
-        df.unpersist()
-    return result
-
-
-def _sequential_tail(edges: DataFrame, score: str, left: str, right: str) -> DataFrame:
-    """Sequential greedy over a remainder whose size has been checked to be small."""
-    ship_package(edges.sparkSession)
-    schema = edges.select(left, right, score).schema
-
-    def walk(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values([score, left, right], ascending=[False, True, True], kind="mergesort")
-        used_l, used_r, keep = set(), set(), []
-        for l, r, s in zip(pdf[left], pdf[right], pdf[score]):
-            if l not in used_l and r not in used_r:
-                used_l.add(l)
-                used_r.add(r)
-                keep.append((l, r, s))
-        return pd.DataFrame(keep, columns=[left, right, score])
-    return edges.select(left, right, score).groupBy(F.lit(0).alias("_one")).applyInPandas(
-        lambda key, pdf: walk(pdf), schema)
-
-
-def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_left",
-                      right: str = "id_right", tail_edges: int = TAIL_EDGES) -> DataFrame:
-    """Exactly the sequential greedy matching, computed in parallel rounds.
-
-    Edges are totally ordered by score descending, then left id, then right
-    id.  Each round accepts the edges that sequential greedy would take
-    next without any other edge able to pre-empt them (see
-    :func:`_round_accepts`) and removes every edge touching an accepted
-    end.  Each round is checkpointed so long chains keep a short lineage.
-    Once at most ``tail_edges`` edges remain (a counted bound), they are
-    finished by one sequential pass in a single task.
+    groups = materialize(records.groupBy(*fields).agg(F.min(record_id).alias("group")))
+    same = F.lit(True)
+    for f in fields:
+        same = same & F.col(f"r.{f}").eqNullSafe(F.col(f"g.{f}"))
+    members = records.alias("r").join(groups.alias("g"), same).select("g.group", F.col(f"r.{record_id}").alias("id"))
+    return groups, members
+
+
+def _ranked(members: DataFrame, group: str, name: str) -> DataFrame:
+    """Number each group's members from 0 by id, in slices, so that no task ranks a large group."""
+    cut = members.withColumn("_slice", F.floor(F.col("pos") / RANK_SLICE))
+    before = W.partitionBy(group).orderBy("_slice").rowsBetween(W.unboundedPreceding, -1)
+    sizes = cut.groupBy(group, "_slice").agg(F.count(F.lit(1)).alias("_n")) \
+        .select(group, "_slice", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(W.partitionBy(group, "_slice").orderBy("pos")) - 1
+    return cut.withColumn("_at", inside).join(sizes, [group, "_slice"]) \
+        .withColumn(name, F.col("_at") + F.col("_before")).drop("_slice", "_at", "_before")
+
+
+def _view(edges: DataFrame, own: str, other: str) -> DataFrame:
+    """What each ``own`` group sees: its best score, how many groups offer it, and the first of them.
+
+    ``until_<other>`` is the lowest id of the second group that offers the best score:
+    below it, all that the first group has comes first.
     """
-    edges = links.select(left, right, score).persist(StorageLevel.MEMORY_AND_DISK)
-    accepted = []
-    for step in count():  # every round accepts an edge at least
-        remaining = edges.count()
-        log.info("greedy matching round %d: %d edges remain", step, remaining)
-        if remaining == 0:
-            break
-        if remaining <= tail_edges:
-            accepted.append(materialize(_sequential_tail(edges, score, left, right)))
+    every = W.partitionBy(own)
+    order = every.orderBy(F.desc("score"), f"next_{other}")
+    out = edges.withColumns({
+        f"top_{own}": F.max("score").over(every), f"place_{own}": F.row_number().over(order),
+        "_score": F.lead("score").over(order), "_next": F.lead(f"next_{other}").over(order)})
+    at_top = F.col("score") == F.col(f"top_{own}")
+    return out.withColumns({
+        f"until_{other}": F.when(F.col("_score") == F.col("score"), F.col("_next")),
+        f"ties_{own}": F.count(F.when(at_top, 1)).over(every),
+        f"set_{own}": F.bit_xor(F.when(at_top, F.xxhash64(other))).over(every)}).drop("_score", "_next")
+
+
+def _next_pairs(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pairs that sequential greedy takes whatever happens to all other records.
+
+    Only edges between groups that are each other's best score count.  Two exact rules:
+
+    * *runs*: where each group is also the first choice of the other, their lowest members
+      pair up in order, until a member of another group with the same score comes first;
+    * *ties*: where several groups on both sides see exactly each other at one score,
+      the i-th lowest record of all on the left gets the i-th lowest on the right.
+    """
+    best = edges.filter((F.col("score") == F.col("top_l")) & (F.col("score") == F.col("top_r")))
+    runs = best.filter((F.col("place_l") == 1) & (F.col("place_r") == 1)) \
+        .select("l", "r", "score", "until_l", "until_r", "from_l", "from_r")
+
+    def run(members, side):
+        until = F.col(f"until_{side}")
+        return members.join(runs, side).filter(until.isNull() | (F.col("id") < until)) \
+            .select(F.col("l").alias("run"), (F.col("k") - F.col(f"from_{side}")).alias("i"), "score",
+                    F.col("id").alias(f"id_{side}"))
+    in_runs = run(left, "l").join(run(right, "r").drop("score"), ["run", "i"])
+
+    cols = ["id_l", "id_r", "score"]
+    in_runs = in_runs.select(*cols)
+
+    # A first choice is marked once per group, so the marked rows tell which groups a tie has.
+    def marked(side, other):
+        return F.coalesce(F.bit_xor(F.when(F.col(f"place_{side}") == 1, F.xxhash64(side))), F.lit(0)) \
+            == F.min(f"set_{other}")
+    named = best.withColumn("tie", F.xxhash64("score", "ties_l", "set_l", "ties_r", "set_r"))
+    ties = materialize(named.groupBy("tie").agg(
+        (F.count(F.lit(1)) == F.min("ties_l") * F.min("ties_r")).alias("complete"),
+        marked("r", "l").alias("same_r"), marked("l", "r").alias("same_l"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1 and complete and same_l and same_r").select("tie"))
+    if ties.isEmpty():
+        return in_runs
+    tied = named.join(ties, "tie").select("tie", "l", "r", "score")
+
+    def tie(members, side):
+        own = tied.select("tie", side, "score").distinct()
+        return _ranked(members.join(own, side), "tie", "i").select("tie", "i", "score", F.col("id").alias(f"id_{side}"))
+    in_ties = tie(left, "l").join(tie(right, "r").drop("score"), ["tie", "i"])
+    return in_runs.unionByName(in_ties.select(*cols)).distinct()
+
+
+def greedy_between_groups(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Exactly the sequential greedy matching of records, from scores between their groups.
+
+    ``pairs`` has ``group_left, group_right, score`` once per pair of groups; ``left`` and
+    ``right`` have the members (``group``, ``id``).  Every two members of a scored pair are
+    a possible link; links are taken by score descending, then left id, then right id,
+    while both ends are free.  Record pairs are never built: equal records are taken in
+    the order of their ids, so a group's free members are always its last ones.  Every round takes all
+    pairs of :func:`_next_pairs`, and there is one at least while any edge is left.
+    """
+    edges = materialize(pairs.select(F.col("group_left").alias("l"), F.col("group_right").alias("r"), "score"))
+
+    def numbered(members, side):
+        placed = assign_record_ids(members.select(F.col("group").alias(side), "id"), ["id"], "pos")
+        return materialize(_ranked(placed, side, "k"))
+    free = {"l": numbered(left, "l"), "r": numbered(right, "r")}
+    taken = []
+    for step in count():
+        for side, members in free.items():
+            edges = edges.join(members.groupBy(side).agg(F.min("id").alias(f"next_{side}"),
+                                                         F.min("k").alias(f"from_{side}")), side)
+        seen = materialize(_view(_view(edges, "l", "r"), "r", "l"))
+        if seen.isEmpty():
             break
-        taken = _round_accepts(edges, score, left, right)
-        accepted.append(taken)
-        rest = edges.join(taken.select(left), left, "left_anti") \
-            .join(taken.select(right), right, "left_anti")
-        # Rounds keep edges in memory; every few rounds the lineage is cut.
-        rest = materialize(rest) if step % CHECKPOINT_EVERY == CHECKPOINT_EVERY - 1 \
-            else rest.persist(StorageLevel.MEMORY_AND_DISK)
-        rest.count()
-        edges.unpersist()
-        edges = rest
-    edges.unpersist()
-    if not accepted:
-        return links.select(left, right, score).limit(0)
-    out = accepted[0]
-    for part in accepted[1:]:
+        new = materialize(_next_pairs(seen, free["l"], free["r"]))
+        log.info("greedy matching round %d", step)
+        taken.append(new)
+        free = {side: materialize(members.join(new.select(F.col(f"id_{side}").alias("id")), "id", "left_anti"))
+                for side, members in free.items()}
+        edges = seen.select("l", "r", "score")
+    out = pairs.sparkSession.createDataFrame([], "id_l long, id_r long, score double")
+    for part in taken:
         out = out.unionByName(part)
-    return out
+    return out.select(F.col("id_l").alias("id_left"), F.col("id_r").alias("id_right"), "score")
+
+
+def greedy_one_to_one(links: DataFrame, score: str = "score", left: str = "id_left",
+                      right: str = "id_right") -> DataFrame:
+    """The sequential greedy matching of single links, each record being its own group."""
+    pairs = links.select(F.col(left).alias("group_left"), F.col(right).alias("group_right"),
+                         F.col(score).alias("score"))
+    sides = [pairs.select(F.col(c).alias("group"), F.col(c).alias("id")).distinct() for c in ("group_left", "group_right")]
+    return greedy_between_groups(pairs, *sides).toDF(left, right, score)

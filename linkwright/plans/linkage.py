@@ -469,10 +469,19 @@ def one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def greedy_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sequential-greedy one-to-one matching of B1 candidates by model similarity."""
-    sims = compare_fuzzy(spark, data_dir).filter(F.col("sim").isNotNull()) \
-        .select("id_left", "id_right", F.col("sim").alias("score"))
-    return R.greedy_one_to_one(sims, "score")
+    """Sequential-greedy one-to-one matching of B1 candidates by model similarity.
+
+    Each distinct make, year and model is compared once for all records that share it.
+    """
+    keys = list(B.PRESETS["B1"])
+    sides, members = [], []
+    for side, name in zip(aligned_once(spark, data_dir, (*keys, "model")), ("left", "right")):
+        groups, of_group = R.value_groups(side.dropna(subset=[*keys, "model"]), [*keys, "model"])
+        sides.append(groups.select(F.col("group").alias(f"id_{name}"), *keys, F.col("model").alias(f"model_{name}")))
+        members.append(of_group)
+    sims = CMP.with_similarity(B.block_on_keys(*sides, keys), "model_left", "model_right")
+    return R.greedy_between_groups(sims.select(F.col("id_left").alias("group_left"), F.col("id_right").alias("group_right"),
+                                               F.col("sim").alias("score")), *members)
 
 
 def rule_links_b1(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Similarity, one-to-one resolution and evaluation on small built inputs."""
 
+import os
 import random
 
 import duckdb
@@ -8,6 +9,7 @@ import pytest
 from linkwright.functions.similarity import jaro_winkler_py
 from linkwright.operators import evaluate as E
 from linkwright.operators import resolve as R
+from linkwright.plans import linkage
 
 
 @pytest.mark.parametrize("a,b,want", [("f150", "f150xl", 0.9333), ("wrangler", "wranglerunlimited", 0.8941),
@@ -56,10 +58,27 @@ def test_greedy_equals_sequential(spark, seed):
     edges = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(120)}
     edges = [(l, r, rng.randint(0, 6) / 6) for l, r in edges]
     df = spark.createDataFrame(edges, "id_left long, id_right long, score double")
-    rounds_only = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=0).collect())
-    with_tail = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=40).collect())
-    assert rounds_only == sequential_greedy(edges)
-    assert with_tail == rounds_only
+    assert sorted(tuple(r) for r in R.greedy_one_to_one(df).collect()) == sequential_greedy(edges)
+
+
+@pytest.mark.parametrize("seed", [6, 7])
+def test_greedy_between_groups_equals_sequential(spark, seed, monkeypatch):
+    monkeypatch.setattr(R, "RANK_SLICE", 7)
+    rng = random.Random(seed)
+    # Groups are named by their first member; ids of different groups interleave.
+    sides = []
+    for _ in range(2):
+        owner = {i: rng.randrange(12) for i in range(80)}
+        first = {g: min(i for i in owner if owner[i] == g) for g in set(owner.values())}
+        sides.append({i: first[g] for i, g in owner.items()})
+    names = [sorted(set(side.values())) for side in sides]
+    scores = {(a, b): rng.randint(1, 4) / 4 for a in names[0] for b in names[1] if rng.random() < 0.4}
+    edges = [(i, j, scores[a, b]) for i, a in sides[0].items() for j, b in sides[1].items() if (a, b) in scores]
+    pairs = spark.createDataFrame([(a, b, s) for (a, b), s in scores.items()],
+                                  "group_left long, group_right long, score double")
+    members = [spark.createDataFrame([(g, i) for i, g in side.items()], "group long, id long") for side in sides]
+    got = sorted(tuple(r) for r in R.greedy_between_groups(pairs, *members).collect())
+    assert got == sequential_greedy(edges)
 
 
 def test_evaluate_example(spark):
@@ -102,5 +121,11 @@ def test_greedy_equals_sequential_with_tie_clusters(spark, seed):
         edges[(rng.randint(0, 119), rng.randint(0, 119))] = rng.choice([1.0, 0.95, 0.9, 0.5])
     rows = [(l, r, s) for (l, r), s in edges.items()]
     df = spark.createDataFrame(rows, "id_left long, id_right long, score double")
-    got = sorted(tuple(r) for r in R.greedy_one_to_one(df, tail_edges=0).collect())
+    got = sorted(tuple(r) for r in R.greedy_one_to_one(df).collect())
     assert got == sequential_greedy(rows)
+
+
+def test_greedy_of_listings_equals_sequential(spark, data_root):
+    d = os.path.join(data_root, "sf0.001")
+    edges = [(r.id_left, r.id_right, r.sim) for r in linkage.compare_fuzzy(spark, d).collect() if r.sim is not None]
+    assert sorted(tuple(r) for r in linkage.greedy_one_to_one(spark, d).collect()) == sequential_greedy(edges)

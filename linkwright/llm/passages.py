@@ -1,10 +1,11 @@
 """Removal of passages that other documents already hold.
 
 Texts fall into units: lines, cut further after sentence ends, so that a passage is
-found wherever a line takes it up.  Units are normalised (case, white space) and hashed;
-each digest belongs to its earliest occurrence by document id and position.  Runs of
-later occurrences with ``MIN_WORDS`` words or more in all are cut out, and their
-offsets in the original text are kept.
+found wherever a line takes it up.  Units are normalised (case, white space) and hashed,
+short ones together with their neighbours; each digest belongs to its earliest occurrence
+by document id and position.  Runs of later occurrences with ``MIN_WORDS`` words or more
+in all are cut out, and their offsets in the original text are kept.  A unit that doesn't
+repeat ends a run, however short it is.
 
 Odd rows: null texts stay null; null ids rank after all others; rows equal in both id
 and text count as one document and are treated alike.
@@ -23,57 +24,88 @@ from pyspark.sql import functions as F
 from linkwright.llm.textops import map_arrow, materialize, shielded, slices
 
 MIN_WORDS = 25
-#: Shorter units aren't compared; they go with the run around them.
+#: Shorter units are compared together with their neighbours.
 UNIT_WORDS = 4
 _UNIT_END = re.compile(r"\n+|(?<=[.!?])[ \t\r]+")
 REMOVED = "array<struct<start:int,end:int,first_doc_id:long>>"
 
 
 def unit_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of every unit, without the white space between them."""
+    """Start and end of every unit that has words, without the white space between them."""
     spans, at = [], 0
     for gap in _UNIT_END.finditer(text):
-        if gap.start() > at:
+        if gap.start() > at and not text[at:gap.start()].isspace():
             spans.append((at, gap.start()))
         at = gap.end()
-    if at < len(text):
+    if at < len(text) and not text[at:].isspace():
         spans.append((at, len(text)))
     return spans
 
 
+def windows(sizes: list[int]) -> list[tuple[int, int]]:
+    """First and last unit of every window to compare, given the words of each unit.
+
+    A unit of ``UNIT_WORDS`` words is a window of its own.  A shorter one is taken with the
+    units after it, and with those before it, until the words suffice: so it is found at
+    either end of a passage too.  A text with fewer words is one window.
+    """
+    found, last = {}, len(sizes) - 1
+    for i, size in enumerate(sizes):
+        a = b = i
+        words = size
+        while words < UNIT_WORDS and b < last:
+            b += 1
+            words += sizes[b]
+        if words >= UNIT_WORDS:
+            found[i, b] = None
+        words = size
+        while words < UNIT_WORDS and a > 0:
+            a -= 1
+            words += sizes[a]
+        if words >= UNIT_WORDS:
+            found[a, i] = None
+    return list(found) or [(0, last)] * bool(sizes)
+
+
 def unit_digests(text: str | None) -> tuple[list[int], list[int]]:
-    """Positions and signed 64-bit digests of the units that are long enough to compare."""
+    """Places and signed 64-bit digests of all windows of a text.
+
+    A place is the first unit times ``UNIT_WORDS`` plus the number of units that follow it.
+    """
+    units = [text[a:b].lower().split() for a, b in unit_spans(text or "")]
     places, digests = [], []
-    for i, (a, b) in enumerate(unit_spans(text or "")):
-        words = text[a:b].lower().split()
-        if len(words) >= UNIT_WORDS:
-            places.append(i)
-            digests.append(xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63))
+    for a, b in windows([len(u) for u in units]):
+        words = units[a] if a == b else [w for u in units[a:b + 1] for w in u]
+        places.append(a * UNIT_WORDS + b - a)
+        digests.append(xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63))
     return places, digests
 
 
 def cut_repeats(text: str, repeats: dict[int, int], min_words: int) -> tuple[str, list[dict]]:
-    """Cut runs of repeated units out of ``text``; ``repeats``: unit -> first document."""
-    spans, runs, run = unit_spans(text), [], []
-    for i, (a, b) in enumerate(spans):
-        if i in repeats:
-            run.append(i)
-        elif run and len(text[a:b].split()) >= UNIT_WORDS:
-            runs.append(run)
-            run = []
-    runs.append(run)
+    """Cut runs of repeated units out of ``text``; ``repeats``: place -> first document."""
+    spans, first = unit_spans(text), {}
+    for place in sorted(repeats):
+        unit, more = divmod(place, UNIT_WORDS)
+        for i in range(unit, unit + more + 1):
+            first.setdefault(i, repeats[place])
+    runs: list[list[int]] = []
+    for i in sorted(first):
+        if runs and runs[-1][-1] == i - 1:
+            runs[-1].append(i)
+        else:
+            runs.append([i])
     kept, removed, at = [], [], 0
-    for run in filter(None, runs):
+    for run in runs:
         a, b = spans[run[0]][0], spans[run[-1]][1]
         if len(text[a:b].split()) >= min_words:
             kept.append(text[at:a])
-            removed.append({"start": a, "end": b, "first_doc_id": repeats[run[0]]})
+            removed.append({"start": a, "end": b, "first_doc_id": first[run[0]]})
             at = b
     return "".join(kept) + text[at:], removed
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """(doc_id, mark, place, digest) of every unit of (doc_id, mark, text)."""
+    """(doc_id, mark, place, digest) of every window of (doc_id, mark, text)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
             found = [unit_digests(t) for t in part.column("text").to_pylist()]

@@ -239,6 +239,24 @@ def test_passages_are_cut_where_they_repeat(spark):
     assert {r.doc_id for r in passages.remove_repeats(docs, changed_only=True).collect()} == {2, None}
 
 
+def cut_in_order(texts: list[str]) -> list[str]:
+    """What is left of each text when the windows of all earlier text are known."""
+    seen, left = {}, []
+    for i, text in enumerate(texts):
+        places, digests = passages.unit_digests(text)
+        repeats = {p: seen[d] for p, d in sorted(zip(places, digests)) if seen.setdefault(d, i) != i}
+        left.append(passages.cut_repeats(text, repeats, passages.MIN_WORDS)[0])
+    return left
+
+
+def test_short_units_of_their_own_are_kept():
+    head, foot = prose(80, 20), prose(81, 20)
+    long_head, long_foot = prose(82, 30), prose(83, 30)
+    first = f"{head}\nred\n{foot}\n{long_head}\nblue\n{long_foot}"
+    assert cut_in_order([first, f"{head}\nfour\nfive six\n{foot}"])[1] == f"{head}\nfour\nfive six\n{foot}"
+    assert cut_in_order([first, f"{long_head}\nfour\nfive six\n{long_foot}"])[1] == "\nfour\nfive six\n"
+
+
 def test_masks_cover_every_small_difference():
     masks, r = simhash.covering_masks(), random.Random(6)
     for _ in range(3000):

@@ -26,10 +26,22 @@ from linkwright.llm.textops import map_arrow, materialize, shielded, slices
 MIN_WORDS = 25
 #: Shorter units are compared together with their neighbours.
 UNIT_WORDS = 4
-_UNIT_END = re.compile(r"\n+|(?<=[.!?])[ \t\r]+")
+_UNIT_END = re.compile(r"\n+|(?<=[.!?])[ \t\r]+|(?<=[。！？])[ \t\r]*")
+#: Letters of scripts without spaces between words; so many at most count as one word.
+_UNSPACED = {r"\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff": 2,
+             r"\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff": 4}
+_HAS_UNSPACED = re.compile(f"[{''.join(_UNSPACED)}]")
+_WORD = re.compile("|".join([f"[{s}]{{1,{n}}}" for s, n in _UNSPACED.items()] + [rf"[^\s{''.join(_UNSPACED)}]+"]))
 REMOVED = "array<struct<start:int,end:int,first_doc_id:long>>"
 
 
+def count_words(text: str) -> int:
+    """Words by white space, and by length where a script has no spaces between them."""
+    if text.isascii() or not _HAS_UNSPACED.search(text):
+        return len(text.split())
+    return sum(1 for _ in _WORD.finditer(text))
+
+
 def unit_spans(text: str) -> list[tuple[int, int]]:
     """Start and end of every unit that has words, without the white space between them."""
     spans, at = [], 0
@@ -72,12 +84,11 @@ def unit_digests(text: str | None) -> tuple[list[int], list[int]]:
 
     A place is the first unit times ``UNIT_WORDS`` plus the number of units that follow it.
     """
-    units = [text[a:b].lower().split() for a, b in unit_spans(text or "")]
+    units = [" ".join(text[a:b].lower().split()) for a, b in unit_spans(text or "")]
     places, digests = [], []
-    for a, b in windows([len(u) for u in units]):
-        words = units[a] if a == b else [w for u in units[a:b + 1] for w in u]
+    for a, b in windows([count_words(u) for u in units]):
         places.append(a * UNIT_WORDS + b - a)
-        digests.append(xxhash.xxh3_64_intdigest(" ".join(words)) - (1 << 63))
+        digests.append(xxhash.xxh3_64_intdigest(" ".join(units[a:b + 1])) - (1 << 63))
     return places, digests
 
 
@@ -97,7 +108,7 @@ def cut_repeats(text: str, repeats: dict[int, int], min_words: int) -> tuple[str
     kept, removed, at = [], [], 0
     for run in runs:
         a, b = spans[run[0]][0], spans[run[-1]][1]
-        if len(text[a:b].split()) >= min_words:
+        if count_words(text[a:b]) >= min_words:
             kept.append(text[at:a])
             removed.append({"start": a, "end": b, "first_doc_id": first[run[0]]})
             at = b

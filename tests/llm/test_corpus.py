@@ -257,6 +257,23 @@ def test_short_units_of_their_own_are_kept():
     assert cut_in_order([first, f"{long_head}\nfour\nfive six\n{long_foot}"])[1] == "\nfour\nfive six\n"
 
 
+def test_passages_of_short_lines_are_found():
+    lines = "\n".join(prose(90 + i, 1 + i % 3) for i in range(20))
+    left = cut_in_order([f"{prose(84, 9)}\n{lines}\n{prose(85, 9)}", f"Ends here.\n{lines}\nlast one"])
+    assert left[1] == "Ends here.\n\nlast one"
+
+
+def test_passages_without_spaces_are_found():
+    r = random.Random(9)
+    for letters, stop in (("山川雨雪花鳥風月空海星雲", "。"), ("กขคงจฉชซญฐณด", "\n")):
+        def lines(n: int) -> str:
+            return "".join("".join(r.choice(letters) for _ in range(30)) + stop for _ in range(n))
+
+        passage, start, end = lines(5), lines(2), lines(2)
+        left = cut_in_order([lines(2) + passage + lines(1), start + passage + end])
+        assert left[1].replace("\n", "") == (start + end).replace("\n", "")
+
+
 def test_masks_cover_every_small_difference():
     masks, r = simhash.covering_masks(), random.Random(6)
     for _ in range(3000):

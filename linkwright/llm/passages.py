@@ -132,12 +132,10 @@ def _units(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
-                   min_words: int = MIN_WORDS, removed: str = "removed",
-                   changed_only: bool = False) -> DataFrame:
+                   min_words: int = MIN_WORDS, removed: str = "removed") -> DataFrame:
     """``docs`` with repeated passages cut out of ``text``, and ``removed``: their offsets.
 
-    ``changed_only`` returns just the documents that lose a passage.  A column that is
-    already called ``removed`` is replaced.
+    A column that is already called ``removed`` is replaced.
     """
     docs = docs.drop(removed)
     plain = shielded(docs, text=text, doc_id=doc_id)
@@ -150,7 +148,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
              .groupBy(F.col("doc_id").alias("id"), "mark")
              .agg(F.collect_set(F.struct("place", F.col("first.doc_id").alias("first_doc_id"))).alias("repeats")))
     joined = (plain.join(later, key.eqNullSafe(F.col("id")) & (F.hash("text") == F.col("mark")),
-                         "inner" if changed_only else "left").select(*plain.columns, "repeats"))
+                         "left").select(*plain.columns, "repeats"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text"):
@@ -164,5 +162,4 @@ def remove_repeats(docs: DataFrame, text: str = "text", doc_id: str = "doc_id",
             yield pa.RecordBatch.from_pydict(columns)
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in plain.schema.fields)
-    out = map_arrow(joined, run, f"{schema}, removed {REMOVED}")
-    return (out.where(F.size("removed") > 0) if changed_only else out).toDF(*docs.columns, removed)
+    return map_arrow(joined, run, f"{schema}, removed {REMOVED}").toDF(*docs.columns, removed)

@@ -87,9 +87,8 @@ def score_language(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents that repeat passages of earlier ones: the offsets cut out, and what is left."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return passages.remove_repeats(docs, changed_only=True)
+    """Every document without the passages of earlier ones, and the offsets cut out."""
+    return passages.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

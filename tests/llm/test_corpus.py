@@ -10,7 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from linkwright.llm import (language_model, mixing, passages, quality_rules, quality_votes,
+from linkwright.llm import (language_model, mixing, passages, quality_rules, quality_votes, queries,
                             sentence_pieces, simhash, token_counts, topk_search, toxicity)
 from linkwright.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 
@@ -236,7 +236,14 @@ def test_passages_are_cut_where_they_repeat(spark):
     assert found[4].text is None and found[None].text == "" and passage not in found[2].text
     (cut,) = found[2].removed
     assert rows[1][1][cut.start:cut.end] == passage and cut.first_doc_id == 1
-    assert {r.doc_id for r in passages.remove_repeats(docs, changed_only=True).collect()} == {2, None}
+    assert {i for i, r in found.items() if r.removed} == {2, None}
+
+
+def test_deduplicated_corpus_has_every_document(spark, odd_docs, tmp_path):
+    odd_docs.write.parquet(str(tmp_path / "documents.parquet"))
+    rows = queries.repeated_passages(spark, str(tmp_path)).collect()
+    assert Counter(r.doc_id for r in rows) == Counter(r.doc_id for r in odd_docs.collect())
+    assert {r.doc_id for r in rows if r.removed} == {6} and all(r.removed is not None for r in rows)
 
 
 def cut_in_order(texts: list[str]) -> list[str]:

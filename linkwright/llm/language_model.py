@@ -3,7 +3,9 @@
 Training counts words and pairs in two shuffles of packed arrays.  Words are dealt by
 ranges of their hash into shards; each shard keeps its part of the model as one file of
 sorted hash arrays in the session's checkpoint folder, which every worker maps into
-memory.  The driver holds one line of figures per shard.
+memory.  The pairs of a frequent first word are split over several shards by the hash of
+the next word, so that a shard's size doesn't grow with the corpus.  The driver holds one
+line of figures per shard and per split word.
 
 Within a context, the next word is known by the first 40 bits of its hash.
 
@@ -32,6 +34,8 @@ from linkwright.session import scratch_path
 
 SHARD_BYTES = 16_000_000
 SLICE_BYTES = 10_000_000
+#: Text to look for frequent words in: so much, and more for every shard.
+SAMPLE_BYTES, SAMPLE_SHARD_BYTES = 2_000_000, 4_000
 START, END = np.uint64(0x243F6A8885A308D3), np.uint64(0x13198A2E03707344)
 _CODE = np.uint64(24)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -40,6 +44,13 @@ PARTS = (("contexts", np.uint64, 1), ("followers", np.uint32, 4), ("pairs", np.u
          ("pair_counts", np.uint32, 1), ("words", np.uint64, 1), ("word_counts", np.uint32, 1))
 
 
+class Split(NamedTuple):
+    """Sorted hashes of the contexts whose pairs lie in several parts, and how many parts."""
+
+    contexts: np.ndarray
+    parts: np.ndarray
+
+
 class Model(NamedTuple):
     """Figures of a trained model and the files of its shards."""
 
@@ -51,6 +62,9 @@ class Model(NamedTuple):
     #: How many words follow that many different words: 1, 2, and 3 or more.
     word_classes: tuple[int, int, int]
     shards: tuple[tuple[str, str, int, int, int], ...]
+    split: Split
+    #: For each split context what ``followers`` holds for the others.
+    split_followers: np.ndarray
 
 
 def _mix(context: np.ndarray, word: np.ndarray) -> np.ndarray:
@@ -62,6 +76,22 @@ def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
+def _places(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which hashes are among the sorted keys, and where."""
+    if not len(keys):
+        return np.zeros(len(hashes), bool), np.zeros(len(hashes), np.int64)
+    at = np.minimum(np.searchsorted(keys, hashes), len(keys) - 1)
+    return keys[at] == hashes, at
+
+
+def _pair_shard(context: np.ndarray, word: np.ndarray, split: Split, shards: int) -> np.ndarray:
+    """The shards of pairs: that of the context, or of the part that the next word falls into."""
+    hit, at = _places(split.contexts, context)
+    part = np.zeros(len(context), np.uint64)
+    part[hit] = (word[hit] >> np.uint64(32)) * split.parts[at[hit]] >> np.uint64(32)
+    return _shard(context + part * _B, shards)
+
+
 def _pack(codes: np.ndarray) -> bytes:
     return np.ascontiguousarray(codes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :5]).tobytes()
 
@@ -89,23 +119,50 @@ def token_pairs(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     return hashes, tokens, before, row
 
 
-def _count_slices(shards: int):
+def _sample_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for part in slices(batches, "text", SLICE_BYTES):
+        hashes, _, before, _ = token_pairs(part.column("text"))
+        times = np.bincount(before, minlength=len(hashes))
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[times > 0].view(np.int64)), pa.array(times[times > 0])],
+                                         ["context", "n"])
+
+
+def find_frequent(texts: DataFrame, size: int, shards: int) -> Split:
+    """Contexts with more than half a shard's share of all pairs, by a sample of the texts.
+
+    The sample only decides where pairs are kept, never what is counted.
+    """
+    if shards == 1:
+        return Split(np.zeros(0, np.uint64), np.zeros(0, np.uint64))
+    sample = texts.sample(min(1.0, (SAMPLE_BYTES + SAMPLE_SHARD_BYTES * shards) / size), 7)
+    counts = materialize(map_arrow(sample, _sample_contexts, "context long, n long")
+                         .groupBy("context").agg(F.sum("n").alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 1
+    rows = counts.where(F.col("n") * 2 * shards > total).collect()  # fewer than two a shard
+    contexts = np.array([r.context for r in rows], np.int64).view(np.uint64)
+    parts = np.array([-(-r.n * 2 * shards // total) for r in rows], np.uint64)
+    order = np.argsort(contexts)
+    return Split(contexts[order], parts[order])
+
+
+def _count_slices(shards: int, split: Split):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, "text", SLICE_BYTES):
             hashes, tokens, before, _ = token_pairs(part.column("text"))
             home = _shard(hashes, shards)
             pairs, counts = np.unique(before * len(hashes) + tokens, return_counts=True)
             context, word = pairs // len(hashes), pairs % len(hashes)
-            order = np.argsort(home[context], kind="stable")
-            context, word, counts = context[order], word[order], counts[order].astype(np.uint32)
-            first = np.flatnonzero(np.diff(context, prepend=-1))
+            at = _pair_shard(hashes[context], hashes[word], split, shards)
+            order = np.argsort(at, kind="stable")
+            at, context, word, counts = at[order], context[order], word[order], counts[order].astype(np.uint32)
+            first = np.flatnonzero((np.diff(context, prepend=-1) != 0) | (np.diff(at, prepend=-1) != 0))
             runs = np.diff(first, append=len(context)).astype(np.uint32)
             seen = np.bincount(tokens, minlength=len(hashes))
             words = np.argsort(home, kind="stable")
             words = words[seen[words] > 0]
-            here = np.unique(np.concatenate((home[context[first]], home[words])))
+            here = np.unique(np.concatenate((at[first], home[words])))
             cuts = [(np.searchsorted(x, here), np.searchsorted(x, here, side="right"))
-                    for x in (home[context], home[context[first]], home[words])]
+                    for x in (at, at[first], home[words])]
             columns: list[list[bytes]] = [[] for _ in range(6)]
             for i in range(len(here)):
                 p, c, w = (slice(a[i], b[i]) for a, b in cuts)
@@ -138,7 +195,7 @@ def _classes(counts: np.ndarray) -> list[int]:
     return np.bincount(np.minimum(counts, 5), minlength=6)[1:5].tolist()
 
 
-def _build_shard(folder: str, shards: int):
+def _build_shard(folder: str, shards: int, split: Split):
     """Write the sorted arrays of one shard; pass on how many contexts each word follows."""
     def run(table: pa.Table) -> pa.Table:
         runs = _joined(table["runs"], np.uint32)
@@ -149,6 +206,8 @@ def _build_shard(folder: str, shards: int):
         followers = np.stack([np.bincount(which, counts, len(contexts))] + [
             np.bincount(which[np.minimum(counts, 3) == k], minlength=len(contexts))
             for k in (1, 2, 3)], axis=1)
+        partial = _places(split.contexts, contexts)[0]
+        told = np.column_stack((contexts[partial].view(np.int64), followers[partial].astype(np.int64))).tolist()
         words, seen, _ = _grouped(_joined(table["words"], np.uint64), _joined(table["word_counts"], np.uint32))
         path = f"{folder}/{uuid.uuid4().hex}"
         _write(path, (contexts, followers.astype(np.uint32), pairs, counts.astype(np.uint32), words,
@@ -164,7 +223,9 @@ def _build_shard(folder: str, shards: int):
             pa.array([figures] + [None] * len(cuts), pa.list_(pa.int64())),
             pa.array([None] + [_pack(c) for c in np.split(after, cuts[1:])][:len(cuts)], pa.binary()),
             pa.array([None] + [c.astype(np.uint32).tobytes() for c in np.split(times, cuts[1:])][:len(cuts)],
-                     pa.binary())], ["shard", "path", "figures", "codes", "times"])
+                     pa.binary()),
+            pa.array([told] + [None] * len(cuts), pa.list_(pa.list_(pa.int64())))],
+            ["shard", "path", "figures", "codes", "times", "split"])
 
     return run
 
@@ -247,12 +308,19 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, -(-size // shard_bytes))
     folder = scratch_path(docs.sparkSession, "bigrams")
-    counted = map_arrow(texts, _count_slices(shards), "shard int, contexts binary, runs binary, codes binary, "
+    split = find_frequent(texts, size, shards)
+    counted = map_arrow(texts, _count_slices(shards, split), "shard int, contexts binary, runs binary, codes binary, "
                                                       "counts binary, words binary, word_counts binary")
     built = materialize(counted.groupBy("shard").applyInArrow(
-        _build_shard(folder, shards),
-        "shard int, path string, figures array<long>, codes binary, times binary"))
-    rows = built.groupBy("shard").applyInArrow(
+        _build_shard(folder, shards, split),
+        "shard int, path string, figures array<long>, codes binary, times binary, split array<array<long>>"))
+    followers = np.zeros((len(split.contexts), 4), np.int64)
+    if len(followers):
+        sums = (built.select(F.explode("split").alias("s")).groupBy(F.col("s")[0].alias("context"))
+                .agg(*[F.sum(F.col("s")[i]) for i in range(1, 5)]).collect())  # one row a split context
+        told = np.array([tuple(r) for r in sums], np.int64).reshape(-1, 5)
+        followers[np.searchsorted(split.contexts, told[:, 0].copy().view(np.uint64))] = told[:, 1:]
+    rows = built.drop("split").groupBy("shard").applyInArrow(
         _count_contexts(folder), "shard int, path string, after_path string, figures array<long>, "
                                  "classes array<long>").orderBy("shard").collect()  # one row a shard
     figures = np.array([r.figures for r in rows], np.int64).reshape(-1, 8).sum(axis=0).tolist()
@@ -261,7 +329,7 @@ def train(docs: DataFrame, text: str = "text", shard_bytes: int = SHARD_BYTES) -
     for r in rows:
         parts[r.shard] = (r.path, r.after_path, *r.figures[:3])
     return Model(figures[3], figures[2], figures[1], discounts(*figures[4:]), discounts(*classes[:4]),
-                 (classes[0], classes[1], classes[4]), tuple(parts))
+                 (classes[0], classes[1], classes[4]), tuple(parts), split, followers)
 
 
 class Scorer:
@@ -308,14 +376,18 @@ class Scorer:
         pairs, which = np.unique(before * len(hashes) + tokens, return_inverse=True)
         context, last = pairs // len(hashes), pairs % len(hashes)
         chance = word[last]
-        if (found := self._find(home, hashes, "contexts", ("followers",))) is not None:
-            total, *kinds = found[0].T
-            spare = np.dot(m.pair_discounts, kinds) / np.maximum(total, 1)
-            together = self._find(home[context], _mix(hashes[context], hashes[last]), "pairs", ("pair_counts",))
-            seen = together[0] if together else np.zeros(len(pairs))
-            chance = np.where(total[context] > 0,
-                              np.maximum(seen - _discount(seen, m.pair_discounts), 0)
-                              / np.maximum(total[context], 1) + spare[context] * chance, chance)
+        found = self._find(home, hashes, "contexts", ("followers",))
+        followers = found[0] if found else np.zeros((len(hashes), 4))
+        hit, at = _places(m.split.contexts, hashes)
+        followers[hit] = m.split_followers[at[hit]]
+        total, *kinds = followers.T
+        spare = np.dot(m.pair_discounts, kinds) / np.maximum(total, 1)
+        at = _pair_shard(hashes[context], hashes[last], m.split, len(m.shards))
+        together = self._find(at, _mix(hashes[context], hashes[last]), "pairs", ("pair_counts",))
+        seen = together[0] if together else np.zeros(len(pairs))
+        chance = np.where(total[context] > 0,
+                          np.maximum(seen - _discount(seen, m.pair_discounts), 0)
+                          / np.maximum(total[context], 1) + spare[context] * chance, chance)
         return [np.bincount(row, minlength=n), np.bincount(row, counts[tokens] > 0, n).astype(np.int64),
                 np.bincount(row, base[tokens], n), np.bincount(row, np.log10(chance)[which], n)]
 

@@ -226,6 +226,17 @@ def test_language_model_equals_plain_counts(spark):
     assert rows[201].n_known == 3 and rows[201].n_tokens == 5
 
 
+def test_pairs_of_a_frequent_word_are_spread(spark):
+    r = random.Random(10)
+    texts = [" ".join(f"the w{r.randrange(4000)}" for _ in range(60)) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = language_model.train(docs.where("doc_id < 120"), shard_bytes=3000)
+    pairs = [s[3] for s in model.shards]
+    assert len(pairs) > 15 and max(pairs) < 4 * sum(pairs) / len(pairs)
+    rows = sorted(language_model.add_scores(docs, model).collect())
+    assert np.allclose([x.score for x in rows], plain_scores(texts[:120], texts))
+
+
 def test_passages_are_cut_where_they_repeat(spark):
     passage = ". ".join(prose(70 + k, 12).capitalize() for k in range(6)) + "."
     rows = [(1, prose(1, 80) + ".\n" + passage), (2, f"Start {prose(2, 30)}. {passage} {prose(3, 30)}."),

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwright.llm import (language_model, mixing, passages, quality_rules, quality_votes,
-                            sentence_pieces, simhash, token_counts, topk_search, toxicity)
+from linkwright.llm import (centroids, language_model, mixing, passages, quality_rules, quality_votes,
+                            sentence_pieces, simhash, token_counts, topk_search, toxicity, vector_copies)
 from linkwright.llm.textops import held_out, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -94,3 +94,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SimHash of every text and the group of near copies that it belongs to."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def cluster_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every vector of 64 components, of 40, and how tight the clusters are."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return centroids.describe(centroids.cluster(vectors, 40, 5, 64, seed="2:"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many other vectors are near copies of each, and which of a group is kept."""
+    return vector_copies.near_copies(read_table(spark, data_dir, "embeddings"), 0.9).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,6 +114,11 @@ def trained_matcher(spark: SparkSession, data_dir: str):
                                labelled_lines(spark, data_dir, "test"))
 
 
+def matcher(spark: SparkSession, data_dir: str, model_path: str | None = None) -> PipelineModel:
+    """The text matcher saved at ``model_path``, or one trained on the labelled lines."""
+    return PipelineModel.load(model_path) if model_path else trained_matcher(spark, data_dir)[0]
+
+
 def fit_text_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation F1, test F1 and tuned threshold of the selected text matcher."""
     model, threshold, rows = trained_matcher(spark, data_dir)
@@ -139,16 +145,16 @@ def score_requests(parsed: DataFrame, model, threshold: float = 0.5) -> DataFram
                          F.col("right_text").alias("right"), "match", "match_confidence")
 
 
-def predict_requests(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Every parseable candidate request scored by the trained text matcher."""
-    model, _, _ = trained_matcher(spark, data_dir)
+def predict_requests(spark: SparkSession, data_dir: str, threshold: float = 0.5,
+                     model_path: str | None = None) -> DataFrame:
+    """Every parseable candidate request scored by a saved or newly trained text matcher."""
     parsed = formats.parse_pair_requests(read_table(spark, data_dir, "pair_requests"))
-    return score_requests(parsed, model, threshold)
+    return score_requests(parsed, matcher(spark, data_dir, model_path), threshold)
 
 
-def predict_requests_job(spark: SparkSession, data_dir: str, out_dir: str) -> int:
+def predict_requests_job(spark: SparkSession, data_dir: str, out_dir: str, model_path: str | None = None) -> int:
     """Write predictions as ``{left, right, match, match_confidence}`` JSON lines."""
-    preds = predict_requests(spark, data_dir)
+    preds = predict_requests(spark, data_dir, model_path=model_path)
     path = f"{out_dir.rstrip('/')}/predictions"
     formats.write_predictions(preds, path)
     return spark.read.json(path).count()

@@ -66,7 +66,10 @@ def test_del_and_swap_change_every_row_that_has_a_span(spark):
     rows = spark.createDataFrame(texts, "line_id long, left_text string, right_text string, label int")
     for op in ("del", "swap"):
         for r in AG.augment_pairs(rows, op, copies=3, seed=5).collect():
-            before = (texts[r.line_id][1] + " [SEP] " + texts[r.line_id][2]).split(" ")
+            left, right = texts[r.line_id][1:3]
+            if "COL b" in r.right_text:  # the sides have changed places
+                left, right = right, left
+            before = f"{left} [SEP] {right}".split(" ")
             after = (r.left_text + " [SEP] " + r.right_text).split(" ")
             assert after != before and [t for t in after if t in SPECIAL] == [t for t in before if t in SPECIAL]
             if op == "swap":

@@ -67,7 +67,7 @@ def test_del_and_swap_change_every_row_that_has_a_span(spark):
     for op in ("del", "swap"):
         for r in AG.augment_pairs(rows, op, copies=3, seed=5).collect():
             left, right = texts[r.line_id][1:3]
-            if "COL b" in r.right_text:  # the sides have changed places
+            if r.right_text.count("COL") == 2:  # the sides have changed places
                 left, right = right, left
             before = f"{left} [SEP] {right}".split(" ")
             after = (r.left_text + " [SEP] " + r.right_text).split(" ")

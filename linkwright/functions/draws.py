@@ -40,6 +40,27 @@ def normal(seed: int, purpose: str, mean: float, sd: float, *keys: Column) -> Co
     return F.lit(mean) + F.lit(sd) * z
 
 
+def beta(seed: int, purpose: str, a: float, b: float, *keys: Column) -> Column:
+    """A Beta(a, b) draw by Joehnk's method, for small ``a`` and ``b``.
+
+    Of pairs u^(1/a), v^(1/b) with uniform u and v, the first with a sum of at most 1 counts,
+    and its first part over the sum is the draw.  So many pairs are drawn that all fail
+    less than once in 10^12 rows; such a row gets the mean.
+    """
+    accepted = math.gamma(1 + a) * math.gamma(1 + b) / math.gamma(1 + a + b)
+    tries = math.ceil(math.log(1e-12) / math.log1p(-accepted))
+    if tries > 500:
+        raise ValueError(f"Beta({a}, {b}) would need {tries} tries a row")
+
+    def pair(i: Column) -> Column:
+        return F.struct(F.pow(uniform_open(seed, purpose + ":u", i, *keys), F.lit(1 / a)).alias("x"),
+                        F.pow(uniform_open(seed, purpose + ":v", i, *keys), F.lit(1 / b)).alias("y"))
+
+    pairs = F.filter(F.transform(F.sequence(F.lit(1), F.lit(tries)), pair), lambda p: p["x"] + p["y"] <= 1)
+    first = F.try_element_at(pairs, F.lit(1))
+    return F.coalesce(first["x"] / (first["x"] + first["y"]), F.lit(a / (a + b)))
+
+
 def index_below(n: Column | int, seed: int, purpose: str, *keys: Column) -> Column:
     """A uniform integer in [0, n)."""
     n_col = n if isinstance(n, Column) else F.lit(int(n))

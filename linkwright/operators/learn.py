@@ -66,6 +66,13 @@ def text_matcher_pipeline(reg: float, width: int = TEXT_FEATURES,
     return Pipeline(stages=[tf, va, lr])
 
 
+def pair_vectors(df: DataFrame, width: int = 256, out: str = "vector") -> DataFrame:
+    """Add the matcher's features of each text pair as an array of ``width`` + 2 numbers."""
+    bag = HashingTF(inputCol="_terms", outputCol="_bag", numFeatures=width).transform(text_pair_features(df))
+    return bag.withColumn(out, F.concat(vector_to_array("_bag"), F.array("_jaccard", "_ndiff"))) \
+        .drop("_terms", "_jaccard", "_ndiff", "_bag")
+
+
 def _probability(model: PipelineModel, feats: DataFrame, out: str = "p") -> DataFrame:
     scored = model.transform(feats)
     return scored.withColumn(out, vector_to_array(F.col("probability"))[1]) \

@@ -8,6 +8,8 @@ line, so no operator gathers an unbounded set into one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -258,25 +260,53 @@ GENERAL_TAGS = {"PERSON": "PERSON", "ORG": "ORG", "LOC": "LOC", "PRODUCT": "PROD
                 "DATE": "DATE", "QUANTITY": "QUANTITY", "TIME": "TIME"}
 
 
+def _tag_of(entity_type: Column, mode: str) -> Column:
+    """The tag of an entity type in a tagging mode, or null."""
+    mapping = PRODUCT_TAGS if mode == "product" else GENERAL_TAGS
+    return F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])[entity_type]
+
+
 def phrase_tags(gazetteer: DataFrame, mode: str = "product") -> DataFrame:
     """One tag per phrase: the first entity type, by name, that yields a tag in ``mode``."""
-    mapping = PRODUCT_TAGS if mode == "product" else GENERAL_TAGS
-    m = F.create_map(*[x for k, v in mapping.items() for x in (F.lit(k), F.lit(v))])
     tagged = gazetteer.select(F.lower("phrase").alias("phrase"), "entity_type",
-                              m[F.col("entity_type")].alias("tag")).filter(F.col("tag").isNotNull())
+                              _tag_of(F.col("entity_type"), mode).alias("tag")).filter(F.col("tag").isNotNull())
     best = tagged.groupBy("phrase").agg(F.min(F.struct("entity_type", "tag")).alias("_b"))
     return best.select("phrase", F.col("_b.tag").alias("tag"),
                        F.size(F.split("phrase", " ", -1)).alias("n_tokens"))
 
 
+def _insert_tags(rows: DataFrame, side: str, hits: DataFrame, key: str) -> DataFrame:
+    """Put tags before the found token spans of a side: leftmost, then longest, no overlap.
+
+    ``hits`` has the row key, the first token ``_p`` (from 0), the tokens ``_n`` and the ``tag``.
+    The choice is a fold over the row's own spans.
+    """
+    per_line = hits.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
+        F.col("_p").alias("p"), (-F.col("_n")).alias("neg_n"), F.col("tag").alias("tag")))).alias("_m"))
+    init = F.struct(F.lit(0).alias("free"),
+                    F.array().cast("array<struct<p:int,tag:string>>").alias("acc"))
+
+    def step(state, m):
+        take = m["p"] >= state["free"]
+        return F.struct(
+            F.when(take, m["p"] - m["neg_n"]).otherwise(state["free"]).alias("free"),
+            F.when(take, F.concat(state["acc"], F.array(F.struct(m["p"].alias("p"), m["tag"].alias("tag")))))
+            .otherwise(state["acc"]).alias("acc"))
+    chosen = per_line.select(key, F.aggregate("_m", init, step, lambda s: s["acc"]).alias("_c"))
+    joined = rows.join(chosen.select(key, F.map_from_entries("_c").alias("_starts")), key, "left")
+    rebuilt = F.array_join(F.transform(F.split(F.col(side), " ", -1), lambda t, i: F.when(
+        F.try_element_at("_starts", i).isNotNull(),
+        F.concat(F.try_element_at("_starts", i), F.lit(" "), t)).otherwise(t)), " ")
+    return joined.withColumn(side, F.when(F.col("_starts").isNull(), F.col(side)).otherwise(rebuilt)).drop("_starts")
+
+
 def tag_entities(rows: DataFrame, gazetteer: DataFrame, mode: str = "product",
                  sides: tuple[str, ...] = ("left_text", "right_text"), key: str = "line_id",
                  broadcast_limit: int = 2_000_000) -> DataFrame:
     """Insert an entity tag before each gazetteer phrase (leftmost, then longest, no overlap).
 
     Every token n-gram up to the longest phrase is looked up in the phrase
-    table by an equi-join; the non-overlapping leftmost-longest choice is a
-    fold over the line's own matches.
+    table by an equi-join.
     """
     tags = phrase_tags(gazetteer, mode)
     max_n = tags.agg(F.max("n_tokens")).first()[0] or 1
@@ -289,39 +319,49 @@ def tag_entities(rows: DataFrame, gazetteer: DataFrame, mode: str = "product",
             .select(key, "_tok", "_p", F.explode(F.sequence(F.lit(1), F.lit(int(max_n)))).alias("_n")) \
             .filter(F.col("_p") + F.col("_n") <= F.size("_tok")) \
             .select(key, "_p", "_n", F.lower(F.array_join(F.slice("_tok", F.col("_p") + 1, F.col("_n")), " ")).alias("phrase"))
-        hits = grams.join(lookup, "phrase")
-        per_line = hits.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(
-            F.col("_p").alias("p"), (-F.col("_n")).alias("neg_n"), F.col("tag").alias("tag")))).alias("_m"))
-        init = F.struct(F.lit(0).alias("free"),
-                        F.array().cast("array<struct<p:int,tag:string>>").alias("acc"))
-
-        def step(state, m):
-            take = m["p"] >= state["free"]
-            return F.struct(
-                F.when(take, m["p"] - m["neg_n"]).otherwise(state["free"]).alias("free"),
-                F.when(take, F.concat(state["acc"], F.array(F.struct(m["p"].alias("p"), m["tag"].alias("tag")))))
-                .otherwise(state["acc"]).alias("acc"))
-        chosen = per_line.select(key, F.aggregate("_m", init, step, lambda s: s["acc"]).alias("_c"))
-        starts = chosen.select(key, F.map_from_entries("_c").alias("_starts"))
-        joined = out.join(starts, key, "left")
-        toks_col = F.split(F.col(side), " ", -1)
-        rebuilt = F.array_join(F.transform(toks_col, lambda t, i: F.when(
-            F.try_element_at("_starts", i).isNotNull(),
-            F.concat(F.try_element_at("_starts", i), F.lit(" "), t)).otherwise(t)), " ")
-        out = joined.withColumn(side, F.when(F.col("_starts").isNull(), F.col(side)).otherwise(rebuilt)) \
-            .drop("_starts")
+        out = _insert_tags(out, side, grams.join(lookup, "phrase"), key)
+    return out
+
+
+def tag_spans(rows: DataFrame, spans: DataFrame, mode: str = "product",
+              sides: tuple[str, ...] = ("left_text", "right_text"), key: str = "line_id") -> DataFrame:
+    """Insert entity tags before spans that a recognizer has found (leftmost, then longest, no overlap).
+
+    ``spans`` has the row key, the name of the ``side`` column, the characters ``start`` (from
+    0) to ``end`` (exclusive) and the ``entity_type``.  A span counts from the token
+    that holds its first character to the one that holds its last; of several types of a
+    span, the first by name that yields a tag is used.  Spans outside the text are ignored.
+    """
+    tagged = spans.select(key, "side", "start", "end", "entity_type", _tag_of(F.col("entity_type"), mode).alias("tag")) \
+        .filter("tag is not null and start >= 0 and end > start")
+
+    def token_at(position: Column) -> Column:
+        before = F.substring("_text", F.lit(1), position.cast("int"))
+        return F.length(before) - F.length(F.replace(before, F.lit(" "), F.lit("")))
+
+    out = rows
+    for side in sides:
+        placed = rows.select(key, F.col(side).alias("_text")).join(tagged.filter(F.col("side") == side), key) \
+            .filter(F.col("end") <= F.length("_text")) \
+            .withColumn("_p", token_at(F.col("start"))).withColumn("_n", token_at(F.col("end") - 1) - F.col("_p") + 1)
+        hits = placed.groupBy(key, "_p", "_n").agg(F.min(F.struct("entity_type", "tag"))["tag"].alias("tag"))
+        out = _insert_tags(out, side, hits, key)
     return out
 
 
 def summarize_pairs(rows: DataFrame, index: DataFrame, stopwords: list[str], max_len: int = 256,
-                    key: str = "line_id") -> DataFrame:
-    """Shorten each side to ``max_len`` tokens, keeping the highest idf-weighted tokens in order.
+                    key: str = "line_id", cost: Callable[[Column], Column] | None = None,
+                    costs: DataFrame | None = None) -> DataFrame:
+    """Shorten each side to a budget of ``max_len``, keeping the highest idf-weighted tokens in order.
 
     Score of a token: idf of its lower-cased form times its count over both
     sides (stop words, markers and unknown tokens score 0).  Markers are
-    always kept and charged once; other distinct tokens are taken by score,
-    ties by first position, while the budget lasts.  Output keeps the
-    original order, first occurrences only.
+    always kept and charged 1 each; other distinct tokens are taken by score,
+    ties by first position, until the first one that would exceed the budget.
+    Output keeps the original order, first occurrences only.
+
+    A token costs 1, or what ``cost`` makes of it; a table ``costs`` (token, cost), for
+    example of sub-word counts, goes before both.
     """
     sides = rows.select(key, F.posexplode(F.array("left_text", "right_text")).alias("_side", "_text"))
     toks = sides.select(key, "_side", F.posexplode(F.split("_text", " ", -1)).alias("_pos", "_tok")) \
@@ -336,9 +376,14 @@ def summarize_pairs(rows: DataFrame, index: DataFrame, stopwords: list[str], max
     scored = scored.withColumn("_score", F.when(zero, F.lit(0.0)).otherwise(F.col("idf") * F.col("_cnt")))
     markers = toks.groupBy(key, "_side").agg(F.count_if(F.col("_tok").isin(*MARKERS)).alias("_nm"))
     others = scored.filter(~is_marker)
-    w = W.partitionBy(key, "_side").orderBy(F.col("_score").desc(), F.col("_first"))
-    ranked = others.withColumn("_rank", F.row_number().over(w)).join(markers, [key, "_side"]) \
-        .filter(F.col("_rank") + F.col("_nm") <= max_len).select(key, "_side", "_tok", "_first")
+    others = others.withColumn("_cost", cost(F.col("_tok")) if cost else F.lit(1))
+    if costs is not None:
+        others = others.join(costs.select(F.col("token").alias("_tok"), F.col("cost").alias("_given")), "_tok", "left") \
+            .withColumn("_cost", F.coalesce("_given", "_cost"))
+    w = W.partitionBy(key, "_side").orderBy(F.col("_score").desc(), F.col("_first")) \
+        .rowsBetween(W.unboundedPreceding, W.currentRow)
+    ranked = others.withColumn("_spent", F.sum("_cost").over(w)).join(markers, [key, "_side"]) \
+        .filter(F.col("_spent") + F.col("_nm") <= max_len).select(key, "_side", "_tok", "_first")
     kept_pos = ranked.select(key, "_side", F.col("_first").alias("_pos"))
     marker_pos = toks.filter(F.col("_tok").isin(*MARKERS)).select(key, "_side", "_pos")
     kept = kept_pos.unionByName(marker_pos).join(toks.select(key, "_side", "_pos", "_tok"), [key, "_side", "_pos"])

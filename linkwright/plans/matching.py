@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from linkwright.functions.cleaning import strip
 from linkwright.operators import evaluate as E
 from linkwright.operators import learn as LR
+from linkwright.operators import models as M
+from linkwright.operators import textpairs as TP
 from linkwright.operators.textpairs import parse_pair_lines, well_formed
 from linkwright.plans import linkage
+from linkwright.session import materialize
 from linkwright.sources import formats
 from linkwright.sources.tables import read_table
 
@@ -160,6 +163,51 @@ def predict_requests_job(spark: SparkSession, data_dir: str, out_dir: str, model
     return spark.read.json(path).count()
 
 
+def prepare_texts(rows: DataFrame, index: DataFrame, gazetteer: DataFrame, key: str, max_len: int = 64,
+                  costs: DataFrame | None = None, spans: DataFrame | None = None) -> DataFrame:
+    """Both sides summarized, tagged and normalized, in this order and once each.
+
+    An ordinary token costs its characters, or what the table ``costs`` says.  ``spans`` of a
+    recognizer, placed on the summarized sides, take the gazetteer's place.
+    """
+    short = TP.summarize_pairs(rows, index, [], max_len, key, cost=F.length, costs=costs)
+    tagged = TP.tag_entities(short, gazetteer, key=key) if spans is None else TP.tag_spans(short, spans, key=key)
+
+    def tidy(side: str) -> Column:
+        return F.array_join(F.filter(F.split(TP.normalize_side(F.col(side)), " ", -1), lambda t: t != ""), " ")
+    return tagged.withColumns({side: tidy(side) for side in ("left_text", "right_text")})
+
+
+def prepared_predictions(spark: SparkSession, data_dir: str, max_len: int = 64, costs: DataFrame | None = None,
+                         spans: DataFrame | None = None, line_spans: DataFrame | None = None) -> DataFrame:
+    """Requests with their sides as requested and as prepared, and the decision of a matcher for prepared texts.
+
+    ``spans`` belong to requests (``request_id``) and ``line_spans`` to training lines (``line_id``).
+    """
+    lines = TP.well_formed(TP.parse_pair_lines(read_table(spark, data_dir, "pair_lines").select("line_id", "split", "line")))
+    index = materialize(TP.idf_index(lines, ["left_text", "right_text"]))
+    gazetteer = read_table(spark, data_dir, "gazetteer").select("phrase", "entity_type")
+    labelled = materialize(prepare_texts(lines, index, gazetteer, "line_id", max_len, costs, line_spans))
+    model, _, _ = LR.fit_text_matcher(*[labelled.filter(F.col("split") == s) for s in ("train", "valid")])
+    asked = formats.parse_pair_requests(read_table(spark, data_dir, "pair_requests")).filter("error is null").select(
+        "request_id", "left", "right", F.coalesce("left", F.lit("")).alias("left_text"),
+        F.coalesce("right", F.lit("")).alias("right_text"))
+    ready = materialize(prepare_texts(asked, index, gazetteer, "request_id", max_len, costs, spans))
+    return LR.decide(M.score_distinct(ready, lambda t: LR.match_probability(model, t), "left_text", "right_text"))
+
+
+def predict_prepared_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate requests summarized, tagged and normalized, scored by a matcher trained on such texts."""
+    return prepared_predictions(spark, data_dir).select("request_id", "left_text", "right_text", "match", "match_confidence")
+
+
+def predict_prepared_requests_job(spark: SparkSession, data_dir: str, out_dir: str, **options) -> int:
+    """Write predictions as JSON lines with the sides as requested; ``options`` as in ``prepared_predictions``."""
+    path = f"{out_dir.rstrip('/')}/predictions"
+    formats.write_predictions(prepared_predictions(spark, data_dir, **options), path)
+    return spark.read.json(path).count()
+
+
 def accepted_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request ids put back on predictions that were judged a match."""
     preds = formats.parse_prediction_lines(read_table(spark, data_dir, "prediction_lines"))

@@ -181,6 +181,14 @@ def filter_synthetic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return filter_pairs(cand, originals, index, lex, limits, sig).select("line_id", "kept", "reasons")
 
 
+def write_judged(judged: DataFrame, out_dir: str) -> None:
+    """Write kept lines, and rejected lines with their reasons."""
+    judged.filter("kept").select(F.col("line").alias("value")).write.text(f"{out_dir}/kept")
+    judged.filter(~F.col("kept")).select(F.concat(F.col("line"), F.lit("\t# REJECTED: "),
+                                                  F.array_join("reasons", ",")).alias("value")) \
+        .write.text(f"{out_dir}/rejected")
+
+
 def filter_synthetic_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     """Write kept lines and rejected lines (with ``# REJECTED: reasons``); log kept label counts."""
     cand = lines(spark, data_dir)
@@ -190,11 +198,7 @@ def filter_synthetic_job(spark: SparkSession, data_dir: str, out_dir: str) -> di
     sig = materialize(signals(parsed, index, lex))
     limits = thresholds_from(sig)
     res = materialize(filter_pairs(cand, cand.filter(F.col("split") == "train"), index, lex, limits, sig))
-    out = out_dir.rstrip("/")
-    res.filter("kept").select(F.col("line").alias("value")).write.text(f"{out}/kept")
-    res.filter(~F.col("kept")).select(F.concat(F.col("line"), F.lit("\t# REJECTED: "),
-                                               F.array_join("reasons", ",")).alias("value")) \
-        .write.text(f"{out}/rejected")
+    write_judged(res, out_dir.rstrip("/"))
     kept_labels = res.filter("kept").join(parsed.select("line_id", "label"), "line_id") \
         .groupBy("label").count().collect()
     counts = {str(r["label"]): r["count"] for r in kept_labels}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,6 +30,7 @@ log = logging.getLogger(__name__)
 # Width of the hashed bag of words, and the most steps of the fit.
 TEXT_FEATURES = 1 << 14
 TEXT_FIT_STEPS = 60
+FIT_ROWS = 20_000
 
 
 def _tokens(side: Column) -> Column:
@@ -85,6 +87,15 @@ def match_probability(model: PipelineModel, df: DataFrame, out: str = "p") -> Da
     return _probability(model, text_pair_features(df), out)
 
 
+def in_few_tasks(train: DataFrame) -> DataFrame:
+    """Training rows in tasks of up to ``FIT_ROWS`` rows; ``train`` should be cached.
+
+    A fit runs a job per step and sends all coefficients to every task, so small tasks cost
+    more than they save.
+    """
+    return train.coalesce(max(1, math.ceil(train.count() / FIT_ROWS)))
+
+
 def fit_text_matcher(train: DataFrame, valid: DataFrame, test: DataFrame | None = None,
                      candidates: tuple[float, ...] = (0.001, 0.01)):
     """Fit one candidate per regularization strength and keep the best on validation F1.
@@ -97,10 +108,11 @@ def fit_text_matcher(train: DataFrame, valid: DataFrame, test: DataFrame | None
     vfeats = text_pair_features(valid.select("left_text", "right_text", "label")).cache()
     tfeats = text_pair_features(test.select("left_text", "right_text", "label")).cache() \
         if test is not None else None
+    few = in_few_tasks(feats)
     best = None
     rows = []
     for step, reg in enumerate(candidates, start=1):
-        model = text_matcher_pipeline(reg).fit(feats)
+        model = text_matcher_pipeline(reg).fit(few)
         v = _probability(model, vfeats).select(F.lit("valid").alias("run"), "label", F.col("p").alias("prob"))
         tuned = tune_threshold(v, ("run",)).first()
         t_f1 = None
@@ -218,35 +230,31 @@ def learn_blocking(matches: DataFrame, left: DataFrame, right: DataFrame, predic
 
     ``matches`` carries both records' fields suffixed ``_l``/``_r``;
     ``left``/``right`` are all records (for pair costs).  Each round is one
-    aggregation over the still-uncovered (match, predicate) coverage rows;
+    aggregation over the sets of predicates that cover the matches left over;
     the predicate with the most newly covered matches per generated pair
     wins (Bilenko et al., adaptive blocking).  Only predicate names and
     counts reach the driver.  Returns the chosen predicates in order.
     """
     kl, kr = keys_on(predicates, "_l"), keys_on(predicates, "_r")
     cover = [F.when(F.arrays_overlap(kl[n], kr[n]), F.lit(n)) for n in predicates]
-    with_id = matches.withColumn("_mid", F.monotonically_increasing_id())
-    covered = with_id.select("_mid", F.explode(F.filter(F.array(*cover), lambda x: x.isNotNull()))
-                             .alias("predicate"))
-    covered = materialize(covered)
-    total = matches.count()
+    # Matches that the same predicates cover count together, so later rounds read few rows.
+    every = F.array_sort(F.filter(F.array(*cover), lambda x: x.isNotNull()))
+    covered = materialize(matches.groupBy(every.alias("names")).agg(F.count("*").alias("n")))
+    total = covered.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     costs = {r["predicate"]: int(r["cost"]) for r in predicate_costs(left, right, predicates).collect()}
-    coverage = {r["predicate"]: r["n"] / max(total, 1)
-                for r in covered.groupBy("predicate").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+    def gains(names: list[str]) -> dict[str, int]:
+        left_over = covered.filter(~F.arrays_overlap("names", F.lit(names))) if names else covered
+        return {r["predicate"]: r["n"] for r in left_over.select(F.explode("names").alias("predicate"), "n")
+                .groupBy("predicate").agg(F.sum("n").alias("n")).collect()}
+    alone = now = gains([])
     chosen: list[dict] = []
     n_done = 0
-    while n_done < recall * total:
-        names = [c["predicate"] for c in chosen]
-        done = covered.filter(F.col("predicate").isin(names)).select("_mid").distinct()
-        gains = covered.join(done, "_mid", "left_anti").filter(~F.col("predicate").isin(names)) \
-            .groupBy("predicate").agg(F.count(F.lit(1)).alias("gain")).collect()
-        if not gains:
-            break
-        best = max(gains, key=lambda g: (g["gain"] / (1.0 + costs.get(g["predicate"], 0)),
-                                         g["gain"], g["predicate"]))
-        chosen.append({"predicate": best["predicate"], "coverage": coverage.get(best["predicate"], 0.0),
-                       "cost": costs.get(best["predicate"], 0)})
-        n_done += best["gain"]
+    while n_done < recall * total and now:
+        best = max(now, key=lambda p: (now[p] / (1.0 + costs.get(p, 0)), now[p], p))
+        chosen.append({"predicate": best, "coverage": alone[best] / total, "cost": costs.get(best, 0)})
+        n_done += now[best]
+        now = gains([c["predicate"] for c in chosen])
     return chosen
 
 

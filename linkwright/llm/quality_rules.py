@@ -1,10 +1,15 @@
 """Quality rules whose limits follow the data.
 
 A fixed cutoff that suits English news rejects good German tables.  Here every
-measure of a text gets a limit per language and source, read from mergeable KLL
-quantile sketches: a text fails when it lies far outside the bulk of its own
-group.  Groups with few texts lean on the merged sketch of their language, and
-languages with few texts on that of the corpus.
+measure of a text is compared with what is usual in its language and source: the
+group's middle rate, and how far its texts spread around it.  Chance moves a short text
+further from that rate than a long one, so the spread is that of counts, in units of the
+square root of a text's length.  A text fails when it has more of something than the usual rate
+and four such deviations explain; a deviation is never less than one count, as a single symbol
+says little where symbols are rare.
+
+Rates and spreads come from mergeable quantile sketches.  Groups with few texts lean on
+the merged sketch of their language, and languages with few texts on that of the corpus.
 
 ``measure`` -> ``find_limits`` -> ``apply_limits``.
 
@@ -14,11 +19,12 @@ their own; repeated rows are judged alike.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkwright.llm.textops import (join_small, map_arrow, materialize, shielded, slices,
@@ -33,12 +39,15 @@ LETTERS = UPPER + bytes(range(97, 123))
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_upper",
           "n_letters"]
-#: Measure -> least distance between the middle of a group and its limit, so that groups
-#: without any spread do not reject ordinary texts.
-RATES = {"symbol_rate": 0.2, "dup_line_rate": 0.025, "repeat_rate": 0.3, "upper_rate": 0.25,
-         "word_length": 3.0}
+#: Measure -> what it counts, and in how many units.
+MEASURES = {"symbols": ("n_symbols", "n_words"), "dup_lines": ("n_dup_lines", "n_words"),
+            "upper": ("n_upper", "n_letters"), "word_length": ("word_chars", "n_words")}
+#: Standard deviations above the usual count at which a text fails.
 SPREADS = 4.0
 MIN_GROUP = 50
+#: Buckets of the sketches: the least value told from 0, and the ratio between neighbours.
+LEAST = 1e-6
+STEP = 1.02
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,59 +106,77 @@ def measure(docs: DataFrame, text: str = "text", keep_text: bool = True) -> Data
     return map_arrow(docs, _measure_batches(text, None if keep_text else text), schema)
 
 
-def rates() -> dict[str, Column]:
-    """The judged measures as expressions over the counts; null where a text has no words."""
-    words = F.nullif(F.col("_n_words"), F.lit(0)).cast("double")
-    return {"symbol_rate": F.col("_n_symbols") / words,
-            "dup_line_rate": F.col("_n_dup_lines") / words,
-            "repeat_rate": F.col("_n_repeat_words") / words,
-            "upper_rate": F.col("_n_upper") / F.greatest(F.col("_n_letters"), F.lit(1)),
-            "word_length": F.col("_word_chars") / words}
+def _bucket(value: Column) -> Column:
+    """The number of the logarithmic bucket of a value, negative for negative ones, 0 for about 0."""
+    size = F.ceil(F.log(F.greatest(F.abs(value), F.lit(LEAST)) / LEAST) / math.log(STEP)) + 1
+    return F.when(F.abs(value) < LEAST, F.lit(0)).otherwise(F.signum(value) * size).cast("int")
+
+
+def _middle(bucket: Column) -> Column:
+    return F.signum(bucket) * F.when(bucket == 0, F.lit(0.0)).otherwise(LEAST * F.pow(F.lit(STEP), F.abs(bucket) - 1.5))
 
 
-def sketch_measures(measured: DataFrame, groups: list[str]) -> DataFrame:
-    """One KLL sketch per measure and group; sketches of parts merge into those of the whole."""
-    return measured.groupBy(*groups).agg(
-        *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates().items()],
-        F.count(F.nullif(F.col("_n_words"), F.lit(0))).alias("_n"))
+def _number(measure: str) -> tuple[Column, Column]:
+    """What a measure counts in a text, and how many units it could have come up in."""
+    found, units = MEASURES[measure]
+    return F.col(f"_{found}"), F.greatest(F.col(f"_{units}"), F.lit(1)).cast("double")
 
 
-def _merged(sketches: DataFrame, groups: list[str]) -> DataFrame:
-    return sketches.groupBy(*groups).agg(
-        *[F.kll_merge_agg_double(name).alias(name) for name in RATES], F.sum("_n").alias("_n"))
+def sketch(measured: DataFrame, values: dict[str, Column]) -> DataFrame:
+    """Rows per language, source, measure and logarithmic bucket of its value.
+
+    Such a sketch bounds the relative error of every quantile, is the same in every run, and
+    sketches merge by adding their rows.
+    """
+    items = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), _bucket(v).alias("bucket"))
+                                for m, v in values.items()]))
+    return (measured.where("_n_words > 0").select("lang", "source", items.alias("i"))
+            .groupBy("lang", "source", F.col("i.measure").alias("measure"), F.col("i.bucket").alias("bucket"))
+            .agg(F.count("*").alias("n")))
 
 
-def _limits(sketches: DataFrame, prefix: str) -> DataFrame:
-    """Upper limit per measure: the median plus ``SPREADS`` times the upper half-spread."""
-    out = sketches.where("_n > 0")
-    columns = []
-    for name, least in RATES.items():
-        q = F.kll_sketch_get_quantile_double(name, F.array(F.lit(0.5), F.lit(0.75)))
-        columns.append((q[0] + F.greatest(SPREADS * (q[1] - q[0]), F.lit(least)))
-                       .alias(f"{prefix}{name}"))
-    keys = [c for c in out.columns if c not in RATES and c != "_n"]
-    return out.select(*keys, F.col("_n").alias(f"{prefix}n"), *columns)
+def _quantiles(sketches: DataFrame, keys: list[str], shares: dict[str, float]) -> DataFrame:
+    """Named quantiles and the rows ``n`` per key and measure, from merged sketches."""
+    every = Window.partitionBy(*keys, "measure")
+    merged = sketches.groupBy(*keys, "measure", "bucket").agg(F.sum("n").alias("n"))
+    summed = merged.withColumns({"upto": F.sum("n").over(every.orderBy("bucket")), "all": F.sum("n").over(every)})
+    return summed.groupBy(*keys, "measure").agg(F.max("all").alias("n"), *[
+        _middle(F.min(F.when(F.col("upto") >= share * F.col("all"), F.col("bucket")))).alias(name)
+        for name, share in shares.items()])
 
 
-def derive_limits(sketches: DataFrame, lang: str, source: str) -> DataFrame:
-    """Limits per (lang, source).
+def leaned_quantiles(sketches: DataFrame, shares: dict[str, float]) -> DataFrame:
+    """Quantiles per (lang, source, measure).
 
-    A group's limit is the mean of its own and its language's, weighted by ``_n`` and
-    ``MIN_GROUP``; the language's leans on the corpus's in the same way.
+    A group's are the mean of its own and its language's, which count alike at ``MIN_GROUP``
+    rows; more rows gain weight by their square.  The language's lean on the corpus's in the same way.
     """
-    by_lang = _merged(sketches, [lang])
-    every = _limits(_merged(by_lang, []), "all_")
-    langs = _limits(by_lang, "lang_").withColumnRenamed(lang, "_lang")
-    own = _limits(sketches, "own_")
-    table = (own.join(langs, F.col(lang).eqNullSafe(F.col("_lang")), "left")
-             .crossJoin(F.broadcast(every)))  # ``every`` is one row
+    def named(df: DataFrame, prefix: str) -> DataFrame:
+        return df.withColumnsRenamed({c: f"{prefix}{c}" for c in ["n", *shares]})
+
+    own = named(_quantiles(sketches, ["lang", "source"], shares), "own_")
+    wide = named(_quantiles(sketches, ["lang"], shares), "lang_").withColumnsRenamed({"lang": "_lang", "measure": "_m"})
+    table = own.join(wide, F.col("lang").eqNullSafe(F.col("_lang")) & (F.col("measure") == F.col("_m")))
+    table = table.join(F.broadcast(named(_quantiles(sketches, [], shares), "all_")), "measure")  # a row per measure
+
+    def lean(value: Column, n: str, wider: Column) -> Column:
+        weight = F.col(n) / MIN_GROUP * F.col(n) / MIN_GROUP
+        return (value * weight + wider) / (weight + 1)
+
+    return table.select("lang", "source", "measure", *[
+        lean(F.col(f"own_{c}"), "own_n", lean(F.col(f"lang_{c}"), "lang_n", F.col(f"all_{c}"))).alias(c) for c in shares])
+
+
+def _per_group(quantiles: DataFrame, prefix: str, value: Column) -> DataFrame:
+    """One row per (lang, source), with a column for each measure."""
+    return quantiles.groupBy("lang", "source").agg(*[
+        F.max(F.when(F.col("measure") == m, value)).alias(f"{prefix}{m}") for m in MEASURES])
 
-    def lean(own_name: str, n: str, wider: Column) -> Column:
-        return ((F.col(own_name) * F.col(n) + wider * MIN_GROUP) / (F.col(n) + MIN_GROUP))
 
-    return table.select(lang, source, *[
-        lean(f"own_{m}", "own_n", lean(f"lang_{m}", "lang_n", F.col(f"all_{m}"))).alias(f"max_{m}")
-        for m in RATES])
+def _join_group(rows: DataFrame, table: DataFrame) -> DataFrame:
+    group = F.xxhash64("lang", "source", F.isnull("lang"), F.isnull("source"))
+    return join_small(rows.withColumn("_group", group), table.withColumn("_group", group).drop("lang", "source"),
+                      ["_group"]).drop("_group")
 
 
 def base_failed() -> Column:
@@ -158,34 +185,37 @@ def base_failed() -> Column:
             | (100 * F.col("_n_repeat_words") > MAX_REPEAT_PERCENT * F.col("_n_words")))
 
 
-def find_limits(measured: DataFrame, lang: str = "lang", source: str = "source") -> DataFrame:
-    """The limits of every (lang, source) in a materialized table of measures."""
-    sketches = materialize(sketch_measures(measured, [lang, source]))
-    return materialize(derive_limits(sketches, lang, source))
+def find_limits(measured: DataFrame) -> DataFrame:
+    """The usual rate and the spread of every measure per (lang, source), from a materialized table of measures."""
+    rates = leaned_quantiles(materialize(sketch(measured, {m: _number(m)[0] / _number(m)[1] for m in MEASURES})),
+                             {"middle": 0.5})
+    usual = materialize(_per_group(rates, "rate_", F.col("middle")))
+    apart = {m: (_number(m)[0] - F.col(f"rate_{m}") * _number(m)[1]) / F.sqrt(_number(m)[1]) for m in MEASURES}
+    spreads = leaned_quantiles(materialize(sketch(_join_group(measured, usual), apart)), {"middle": 0.5, "upper": 0.75})
+    # Of normal values, a quarter lies more than 0.674 standard deviations above the middle.
+    # A group whose middle is above the usual rate, which leans on its language, spreads that much wider.
+    above = F.greatest(F.col("upper"), F.col("upper") - F.col("middle")) / 0.674
+    return materialize(_join_group(_per_group(spreads, "spread_", above), usual))
 
 
-def apply_limits(measured: DataFrame, limits: DataFrame, lang: str = "lang",
-                 source: str = "source") -> DataFrame:
+def apply_limits(measured: DataFrame, limits: DataFrame) -> DataFrame:
     """Add ``_base_failed`` and ``_kept`` to measured rows."""
-    def group(a: str, b: str) -> Column:
-        return F.xxhash64(a, b, F.isnull(a), F.isnull(b))
-
-    judged = join_small(measured.withColumn("_group", group(lang, source)),
-                        limits.withColumn("_group", group(lang, source)).drop(lang, source),
-                        ["_group"])
-    within = F.lit(True)
-    for name, rate in rates().items():
-        within = within & F.coalesce(rate <= F.col(f"max_{name}"), F.lit(True))
+    judged, within = _join_group(measured, limits), F.lit(True)
+    for m in MEASURES:
+        found, units = _number(m)
+        deviation = F.greatest(F.col(f"spread_{m}") * F.sqrt(units), F.lit(1.0))
+        within = within & F.coalesce(found - F.col(f"rate_{m}") * units <= SPREADS * deviation, F.lit(True))
     return (judged.withColumn("_base_failed", base_failed())
             .withColumn("_kept", ~F.col("_base_failed") & within)
-            .drop("_group", *[f"max_{m}" for m in RATES]))
+            .drop(*[f"{x}_{m}" for m in MEASURES for x in ("rate", "spread")]))
 
 
-def judge(docs: DataFrame, text: str = "text", lang: str = "lang",
-          source: str = "source") -> DataFrame:
-    """Counts, ``_base_failed`` and ``_kept`` of every row, without its text."""
-    measured = materialize(measure(docs, text, keep_text=False))
-    return apply_limits(measured, find_limits(measured, lang, source), lang, source)
+def judge(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source",
+          doc_id: str = "doc_id") -> DataFrame:
+    """doc_id, lang and source of every row with its counts, ``_base_failed`` and ``_kept``."""
+    plain = docs.select(*[F.col(c).alias(n) for c, n in ((doc_id, "doc_id"), (lang, "lang"), (source, "source"), (text, "text"))])
+    measured = materialize(measure(plain, keep_text=False))
+    return apply_limits(measured, find_limits(measured))
 
 
 def keep_good(docs: DataFrame, text: str = "text", lang: str = "lang",

@@ -40,6 +40,34 @@ def test_quality_limits_follow_the_group(spark):
     assert {i for i in range(300)} | {1000 + i for i in range(300)} == kept
 
 
+def test_limits_follow_the_spread_of_the_group(spark):
+    def prices(i: int, most: float) -> str:
+        r = random.Random(i)
+        share = most * r.random()
+        return " ".join(w + "$" * (r.random() < share) for w in prose(i, 200).split())
+
+    rows = [(i, prices(i, 0.6), "en", "shop") for i in range(400)] + [(1000 + i, prices(i, 0.04), "en", "news") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    measured = quality_rules.measure(docs, keep_text=False).checkpoint()
+    limits = {r.source: r for r in quality_rules.find_limits(measured).collect()}
+    assert limits["shop"].spread_symbols > 2 * limits["news"].spread_symbols > 0
+    assert sorted(limits.values()) == sorted(quality_rules.find_limits(measured.repartition(5)).collect())
+    odd = " ".join(w + "$" * (k % 3 == 0) for k, w in enumerate(prose(3, 200).split()))
+    more = docs.unionByName(spark.createDataFrame([(3000, odd, "en", "shop"), (3001, odd, "en", "news")], docs.schema))
+    kept = {r.doc_id for r in quality_rules.keep_good(more).collect()}
+    assert 3001 not in kept and len(kept) == 801
+
+
+def test_large_components_and_repeated_queries(spark):
+    big = [(1, [3e6, 0.0]), (2, [2e6, 1.0]), (3, [1.0, 1.0]), (3, [1.0, 1.0])]
+    table = spark.createDataFrame(big, "vec_id long, embedding array<double>")
+    found = topk_search.top_k(table, F.col("vec_id") == 3, 2).collect()
+    assert sorted((r.rank, r.vec_id, r.score) for r in found) == [
+        (1, 1, 256 * 256 * 3_000_000)] * 2 + [(2, 2, 256 * 256 * 2_000_001)] * 2
+    with pytest.raises(Exception, match="too large"):
+        topk_search.top_k(spark.createDataFrame([(1, [1e9]), (2, [1e9])], table.schema), F.lit(True), 1).collect()
+
+
 def test_top_k_equals_full_scan(spark):
     r = np.random.default_rng(5)
     middle = r.normal(size=(8, 12))

@@ -1,8 +1,9 @@
 """Resolving scored candidate links into one-to-one links.
 
-Both resolvers use grouped ``min(struct(...))`` aggregates rather than
-windows: the aggregate combines on the map side, so a record with a huge
-number of candidates never sends them all to one task.
+The two-pass resolver uses grouped ``min(struct(...))`` aggregates, which combine on the
+map side, so a record with a huge number of candidates never sends them all to one task.
+Greedy matching splits the link graph into independent parts, each of which is matched in
+a task, or over all tasks where it is too large for one.
 """
 
 from __future__ import annotations
@@ -10,17 +11,21 @@ from __future__ import annotations
 import logging
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from linkwright.operators.greedy import greedy_pairs
 from linkwright.operators.sampling import assign_record_ids
-from linkwright.session import materialize
+from linkwright.session import materialize, ship_package
 
 log = logging.getLogger(__name__)
 
 # Records that are ranked in one piece.
 RANK_SLICE = 100_000
+# Edges and members of a part of the link graph that one task matches.
+TASK_ROWS = 2_000_000
 
 
 def best_per(links: DataFrame, key: str, other: str, score: str) -> DataFrame:
@@ -124,20 +129,17 @@ def _next_pairs(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFram
     return in_runs.unionByName(in_ties.select(*cols)).distinct()
 
 
-def greedy_between_groups(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """Exactly the sequential greedy matching of records, from scores between their groups.
+def _greedy_rounds(edges: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    """Greedy matching of a part that is too large for one task: ``id_l, id_r, score``.
 
-    ``pairs`` has ``group_left, group_right, score`` once per pair of groups; ``left`` and
-    ``right`` have the members (``group``, ``id``).  Every two members of a scored pair are
-    a possible link; links are taken by score descending, then left id, then right id,
-    while both ends are free.  Record pairs are never built: equal records are taken in
-    the order of their ids, so a group's free members are always its last ones.  Every round takes all
-    pairs of :func:`_next_pairs`, and there is one at least while any edge is left.
+    Record pairs are never built: equal records are taken in the order of their ids, so a
+    group's free members are always its last ones.  Every round takes all pairs of
+    :func:`_next_pairs`, and there is one at least while any edge is left.
     """
-    edges = materialize(pairs.select(F.col("group_left").alias("l"), F.col("group_right").alias("r"), "score"))
+    spark = edges.sparkSession
 
     def numbered(members, side):
-        placed = assign_record_ids(members.select(F.col("group").alias(side), "id"), ["id"], "pos")
+        placed = assign_record_ids(members.select(side, "id"), ["id"], "pos")
         return materialize(_ranked(placed, side, "k"))
     free = {"l": numbered(left, "l"), "r": numbered(right, "r")}
     taken = []
@@ -154,9 +156,70 @@ def greedy_between_groups(pairs: DataFrame, left: DataFrame, right: DataFrame) -
         free = {side: materialize(members.join(new.select(F.col(f"id_{side}").alias("id")), "id", "left_anti"))
                 for side, members in free.items()}
         edges = seen.select("l", "r", "score")
-    out = pairs.sparkSession.createDataFrame([], "id_l long, id_r long, score double")
+    out = spark.createDataFrame([], "id_l long, id_r long, score double")
     for part in taken:
         out = out.unionByName(part)
+    return out
+
+
+def independent_parts(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The connected part (named by its lowest left group) of every left and of every right group.
+
+    Each round hands the lowest name on over all edges, and then takes the name that this
+    group itself goes by, so chains shorten quickly.
+    """
+    parts = materialize(edges.select("l", F.col("l").alias("part")).distinct())
+    while True:
+        rights = materialize(edges.join(parts, "l").groupBy("r").agg(F.min("part").alias("part")))
+        lower = edges.join(rights, "r").groupBy("l").agg(F.min("part").alias("part"))
+        named = lower.select(F.col("l").alias("part"), F.col("part").alias("_name"))
+        after = materialize(lower.join(named, "part").select("l", F.col("_name").alias("part")))
+        if after.join(parts, ["l", "part"], "left_anti").isEmpty():
+            return after, rights
+        parts = after
+
+
+def _match_part(edges, members):
+    sides = []
+    for side in (0, 1):
+        own = members[members["side"] == side].sort_values("id")
+        sides.append({g: ids.tolist() for g, ids in own.groupby("group")["id"]})
+    found = greedy_pairs(edges[["l", "r"]].to_numpy(), edges["score"].to_numpy(), *sides) if len(edges) else []
+    return pd.DataFrame(found, columns=["id_l", "id_r", "score"]).astype({"id_l": "int64", "id_r": "int64", "score": "float64"})
+
+
+def greedy_between_groups(pairs: DataFrame, left: DataFrame, right: DataFrame,
+                          task_rows: int | None = None) -> DataFrame:
+    """Exactly the sequential greedy matching of records, from scores between their groups.
+
+    ``pairs`` has ``group_left, group_right, score`` once per pair of groups; ``left`` and
+    ``right`` have the members (``group``, ``id``).  Every two members of a scored pair are
+    a possible link; links are taken by score descending, then left id, then right id,
+    while both ends are free.
+
+    Parts of the graph without a link between them don't affect each other.  A part with up
+    to ``task_rows`` edges and members is matched within a task, larger ones in
+    distributed rounds.
+    """
+    task_rows = TASK_ROWS if task_rows is None else task_rows
+    ship_package(pairs.sparkSession)
+    edges = materialize(pairs.select(F.col("group_left").alias("l"), F.col("group_right").alias("r"), "score"))
+    part_l, part_r = independent_parts(edges)
+    sides = [members.join(part.withColumnRenamed(side, "group"), "group")
+             for members, part, side in ((left, part_l, "l"), (right, part_r, "r"))]
+    members = materialize(sides[0].select("part", "group", "id", F.lit(0).alias("side"))
+                          .unionByName(sides[1].select("part", "group", "id", F.lit(1).alias("side"))))
+    placed = edges.join(part_l, "l")
+    sizes = placed.select("part").unionByName(members.select("part")).groupBy("part").agg(F.count("*").alias("n"))
+    large = materialize(sizes.filter(F.col("n") > task_rows).select("part"))
+    none = large.isEmpty()
+    small = [df if none else df.join(large, "part", "left_anti") for df in (placed, members)]
+    out = small[0].groupBy("part").cogroup(small[1].groupBy("part")).applyInPandas(
+        _match_part, "id_l long, id_r long, score double")
+    if not none:
+        rest = members.join(large, "part", "left_semi")
+        out = out.unionByName(_greedy_rounds(placed.join(large, "part", "left_semi").select("l", "r", "score"), *[
+            rest.filter(F.col("side") == n).select(F.col("group").alias(side), "id") for n, side in enumerate("lr")]))
     return out.select(F.col("id_l").alias("id_left"), F.col("id_r").alias("id_right"), "score")
 
 

@@ -45,6 +45,13 @@ def sequential_greedy(edges):
     return sorted(out)
 
 
+@pytest.fixture(params=["in tasks", "in rounds"])
+def both_ways(request, monkeypatch):
+    """Parts of the link graph matched within tasks, and in distributed rounds."""
+    if request.param == "in rounds":
+        monkeypatch.setattr(R, "TASK_ROWS", 20)
+
+
 def test_greedy_example(spark):
     links = spark.createDataFrame([(1, 10, 0.9), (2, 10, 0.8), (2, 11, 0.7)],
                                   "id_left long, id_right long, score double")
@@ -52,7 +59,7 @@ def test_greedy_example(spark):
 
 
 @pytest.mark.parametrize("seed", [1, 2, 3])
-def test_greedy_equals_sequential(spark, seed):
+def test_greedy_equals_sequential(spark, seed, both_ways):
     rng = random.Random(seed)
     # Ties on purpose: scores on a coarse grid.
     edges = {(rng.randint(0, 25), rng.randint(0, 25)) for _ in range(120)}
@@ -62,7 +69,7 @@ def test_greedy_equals_sequential(spark, seed):
 
 
 @pytest.mark.parametrize("seed", [6, 7])
-def test_greedy_between_groups_equals_sequential(spark, seed, monkeypatch):
+def test_greedy_between_groups_equals_sequential(spark, seed, monkeypatch, both_ways):
     monkeypatch.setattr(R, "RANK_SLICE", 7)
     rng = random.Random(seed)
     # Groups are named by their first member; ids of different groups interleave.
@@ -81,6 +88,13 @@ def test_greedy_between_groups_equals_sequential(spark, seed, monkeypatch):
     assert got == sequential_greedy(edges)
 
 
+def test_parts_follow_long_chains(spark):
+    chain = [(i, i + j) for i in range(40) for j in (0, 1)] + [(100, 100), (101, 100), (102, 102)]
+    left, right = R.independent_parts(spark.createDataFrame(chain, "l long, r long"))
+    assert {r.l: r.part for r in left.collect()} == dict.fromkeys(range(40), 0) | {100: 100, 101: 100, 102: 102}
+    assert {r.r: r.part for r in right.collect()} == dict.fromkeys(range(41), 0) | {100: 100, 102: 102}
+
+
 def test_evaluate_example(spark):
     truth = spark.createDataFrame([(1, 1, 1), (2, 2, 1), (3, 4, 0)], "id_left long, id_right long, label int")
     links = spark.createDataFrame([(1, 1), (2, 4), (2, 9)], "id_left long, id_right long")
@@ -105,7 +119,7 @@ def test_tune_threshold_without_positives(spark):
 
 
 @pytest.mark.parametrize("seed", [4, 5])
-def test_greedy_equals_sequential_with_tie_clusters(spark, seed):
+def test_greedy_equals_sequential_with_tie_clusters(spark, seed, both_ways):
     rng = random.Random(seed)
     edges = {}
     # Complete blocks of equal scores, as identical values produce.

@@ -98,6 +98,27 @@ def pair_attributes(parsed: DataFrame) -> DataFrame:
         F.coalesce("v2", F.lit("")).alias("v2"), "label")
 
 
+def split_leaks(rows: DataFrame) -> DataFrame:
+    """Per validation or test line: whether its texts, or the pair of them, occur in training.
+
+    Texts are compared without white space at their ends, pairs in either order.
+    ``contradicted`` marks a pair that training holds with the other label.
+    """
+    plain = rows.withColumns({"_l": strip(F.col("left_text")), "_r": strip(F.col("right_text"))}) \
+        .withColumns({"_a": F.least("_l", "_r"), "_b": F.greatest("_l", "_r")})
+    train, held = plain.filter("split = 'train'"), plain.filter("split in ('valid', 'test')")
+    texts = train.select(F.explode(F.array("_l", "_r")).alias("text")).distinct()
+    pairs = train.groupBy("_a", "_b").agg(F.collect_set("label").alias("_labels"))
+    out = held.join(pairs, ["_a", "_b"], "left")
+    for side in ("left", "right"):
+        out = out.join(texts.select(F.col("text").alias(f"_{side[0]}"), F.lit(True).alias(f"{side}_seen")), f"_{side[0]}", "left")
+    return out.withColumns({
+        "left_seen": F.coalesce("left_seen", F.lit(False)), "right_seen": F.coalesce("right_seen", F.lit(False)),
+        "pair_seen": F.isnotnull("_labels"),
+        "contradicted": F.coalesce(F.array_contains("_labels", 1 - F.col("label")), F.lit(False))}) \
+        .drop("_l", "_r", "_a", "_b", "_labels")
+
+
 def canonical_line(line: Column) -> Column:
     """Tab fields stripped and re-joined with single tabs."""
     return F.array_join(F.transform(F.split(line, "\t", -1), lambda f: strip(f)), "\t")

@@ -40,6 +40,21 @@ def good_lines(spark: SparkSession, data_dir: str, split: str | None = None) ->
     return rows.filter(F.col("split") == split) if split else rows
 
 
+def split_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which validation and test pairs hold texts that training has seen."""
+    return TP.split_leaks(good_lines(spark, data_dir)).select(
+        "line_id", "split", "label", "left_seen", "right_seen", "pair_seen", "contradicted")
+
+
+def split_leaks_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+    """Write validation and test files without the pairs seen in training; report the lines left out."""
+    found = materialize(TP.split_leaks(good_lines(spark, data_dir)))
+    formats.write_pair_text(found.filter(~F.col("pair_seen")), f"{out_dir.rstrip('/')}/clean")
+    counts = {r["split"]: r["n"] for r in found.groupBy("split").agg(F.count_if("pair_seen").alias("n")).collect()}
+    log.info("pairs seen in training: %s", counts)
+    return counts
+
+
 def canonicalize_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tab fields stripped, so padded copies compare equal."""
     return TP.canonicalize_pairs(lines(spark, data_dir))

@@ -47,10 +47,10 @@ def strip(c: Column) -> Column:
     return F.regexp_replace(c, _EDGE_SPACE, "")
 
 
-def standardize(c: Column, null_tokens: Iterable[str] = NULL_TOKENS) -> Column:
-    """Lower-case and strip a text value; null tokens become null."""
-    v = strip(F.lower(c.cast("string")))
-    return F.when(~v.isin(*null_tokens), v)
+def standardize(c: Column, null_tokens: Iterable[str] = NULL_TOKENS, lower: bool = True) -> Column:
+    """Strip and, unless told otherwise, lower-case a text value; null tokens in any case become null."""
+    v = strip(c.cast("string"))
+    return F.when(~F.lower(v).isin(*null_tokens), F.lower(v) if lower else v)
 
 
 def replace_whole(c: Column, mapping: Mapping[str, str]) -> Column:

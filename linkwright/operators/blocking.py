@@ -96,6 +96,13 @@ def block_on_keys(left: DataFrame, right: DataFrame, keys,
     return ls.join(rs, on).drop("_salt_l", "_salt_r")
 
 
+def value_pairs(left: DataFrame, right: DataFrame, keys, a: str, b: str) -> DataFrame:
+    """Distinct non-null values of ``a`` and ``b`` that meet in some block, without building record pairs."""
+    keys = list(keys)
+    return _nonnull(left, [*keys, a]).select(*keys, a).distinct() \
+        .join(_nonnull(right, [*keys, b]).select(*keys, b).distinct(), keys).select(a, b).distinct()
+
+
 def block_on_predicates(left: DataFrame, right: DataFrame, predicates) -> DataFrame:
     """Distinct pairs sharing a key under at least one predicate.
 

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from linkwright.functions.similarity import jaro_winkler, jaro_winkler_may_reach
 from linkwright.session import materialize, ship_package
 
-# Above this many distinct value pairs, similarities are joined back with a
-# shuffle instead of a broadcast.
-BROADCAST_VALUE_PAIRS = 1_000_000
+# Similarities of distinct value pairs are joined back with a broadcast up to this many
+# bytes of values, and with a shuffle beyond.
+BROADCAST_BYTES = 100_000_000
 
 
 def exact_feature(a: Column, b: Column) -> Column:
@@ -37,41 +37,45 @@ def _distinct_similarities(pairs: DataFrame, a: str, b: str) -> DataFrame:
 def _join_similarities(pairs: DataFrame, scored: DataFrame, a: str, b: str) -> DataFrame:
     """Attach ``_sim`` by value pair; broadcast only when the distinct table is small enough."""
     scored = materialize(scored)
-    n = scored.count()
-    side = F.broadcast(scored) if n <= BROADCAST_VALUE_PAIRS else scored
+    size = scored.agg(F.coalesce(F.sum(F.length("_va") + F.length("_vb") + 40), F.lit(0))).first()[0]
+    side = F.broadcast(scored) if size <= BROADCAST_BYTES else scored
     return pairs.join(side, (F.col(a) == F.col("_va")) & (F.col(b) == F.col("_vb")), "left")
 
 
-def with_similarity(pairs: DataFrame, a: str, b: str, out: str = "sim") -> DataFrame:
+def with_similarity(pairs: DataFrame, a: str, b: str, out: str = "sim",
+                    values: DataFrame | None = None) -> DataFrame:
     """Add the Jaro-Winkler similarity of columns ``a`` and ``b``.
 
     The Python similarity runs once per *distinct* unequal value pair (a
     partial aggregation, far smaller than the candidates) and is joined back;
     the join is a broadcast only when the distinct table is small enough.
     Equal values score 1 and nulls stay null without leaving the JVM.
+
+    ``values`` may hold all pairs of values that occur in ``pairs``, so that these
+    need not be built to find them.
     """
-    joined = _join_similarities(pairs, _distinct_similarities(pairs, a, b), a, b)
+    joined = _join_similarities(pairs, _distinct_similarities(pairs if values is None else values, a, b), a, b)
     sim = F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(None).cast("double")) \
         .when(F.col(a) == F.col(b), F.lit(1.0)).otherwise(F.col("_sim"))
     return joined.withColumn(out, sim).drop("_va", "_vb", "_sim")
 
 
 def compare_fuzzy(pairs: DataFrame, a: str, b: str, threshold: float,
-                  sim: str = "sim", flag: str = "model_sim") -> DataFrame:
+                  sim: str = "sim", flag: str = "model_sim", values: DataFrame | None = None) -> DataFrame:
     """Add ``sim`` (Jaro-Winkler, null if a side is null) and a 0/1 ``flag`` at the threshold."""
-    out = with_similarity(pairs, a, b, sim)
+    out = with_similarity(pairs, a, b, sim, values)
     return out.withColumn(flag, F.coalesce(F.col(sim) >= threshold, F.lit(False)).cast("int"))
 
 
 def fuzzy_flag_pruned(pairs: DataFrame, a: str, b: str, threshold: float,
-                      flag: str = "model_sim") -> DataFrame:
+                      flag: str = "model_sim", values: DataFrame | None = None) -> DataFrame:
     """Add only the 0/1 flag; value pairs that cannot reach the threshold skip Python.
 
     Pairs failing the JVM-side length bound are never scored; the rest are
-    scored once per distinct value pair and joined back.
+    scored once per distinct value pair and joined back.  ``values`` as in :func:`with_similarity`.
     """
     maybe = F.coalesce(jaro_winkler_may_reach(F.col(a), F.col(b), threshold), F.lit(False))
-    scored = _distinct_similarities(pairs.filter(maybe), a, b)
+    scored = _distinct_similarities((pairs if values is None else values).filter(maybe), a, b)
     joined = _join_similarities(pairs, scored, a, b)
     hit = F.when(F.col(a).isNull() | F.col(b).isNull(), F.lit(False)) \
         .when(F.col(a) == F.col(b), F.lit(True)) \

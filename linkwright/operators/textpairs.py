@@ -15,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkwright.functions.cleaning import strip
+from linkwright.operators.sampling import assign_record_ids
 
 MARKERS = ("COL", "VAL")
 SPECIAL_TOKENS = ("COL", "VAL", "[CLS]", "[SEP]")
@@ -53,6 +54,12 @@ def parse_pair_lines(lines: DataFrame, id_col: str = "line_id", text_col: str =
     )
 
 
+def written_label(line: str) -> Column:
+    """The last field of a line as an integer, whatever its value."""
+    label = strip(F.element_at(F.split(F.col(line), "\t", -1), -1))
+    return F.when(label.rlike(_INT), label.try_cast("int"))
+
+
 def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("error").isNull())
 
@@ -91,9 +98,8 @@ def pair_attributes(parsed: DataFrame) -> DataFrame:
         F.max_by(F.when(F.col("side") == 0, F.col("value")), F.when(F.col("side") == 0, F.col("idx"))).alias("v1"),
         F.max_by(F.when(F.col("side") == 1, F.col("value")), F.when(F.col("side") == 1, F.col("idx"))).alias("v2"))
     first_seen = items.groupBy("attr").agg(F.min(F.struct("line_id", "side", "idx")).alias("_first"))
-    # One row per attribute name: the union of attributes is as small as the schema.
-    order = first_seen.withColumn("pos", (F.row_number().over(W.orderBy("_first")) - 1).cast("int"))
-    return last.join(F.broadcast(order.select("attr", "pos")), "attr").select(
+    order = assign_record_ids(first_seen.select("attr", "_first.*"), ["line_id", "side", "idx"], "pos")
+    return last.join(order.select("attr", F.col("pos").cast("int").alias("pos")), "attr").select(
         "line_id", "attr", "pos", F.coalesce("v1", F.lit("")).alias("v1"),
         F.coalesce("v2", F.lit("")).alias("v2"), "label")
 

@@ -349,14 +349,14 @@ def sides_for_linkage(left: DataFrame, right: DataFrame, keys) -> tuple[DataFram
     return side(left, "left"), side(right, "right")
 
 
-def candidates(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    """Blocked candidate pairs with the compared fields of both sides.
+def candidates(left: DataFrame, right: DataFrame, keys) -> tuple[DataFrame, DataFrame]:
+    """Blocked candidate pairs with the compared fields of both sides, and the distinct models that meet.
 
     The two narrow projections are checkpointed once, because blocking
     sizes the blocks, scores distinct values and joins in separate jobs.
     """
-    ls, rs = sides_for_linkage(left, right, keys)
-    return B.block_on_keys(materialize(ls), materialize(rs), keys)
+    sides = [materialize(side) for side in sides_for_linkage(left, right, keys)]
+    return B.block_on_keys(*sides, keys), B.value_pairs(*sides, keys, "model_l", "model_r")
 
 
 def block_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -364,7 +364,7 @@ def block_on_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     left, right = aligned(spark, data_dir, RULE_FIELDS)
     out = None
     for preset, keys in B.PRESETS.items():
-        part = candidates(left, right, keys).select(F.lit(preset).alias("preset"), "id_left", "id_right")
+        part = candidates(left, right, keys)[0].select(F.lit(preset).alias("preset"), "id_left", "id_right")
         out = part if out is None else out.unionByName(part)
     return out
 
@@ -398,24 +398,23 @@ def block_sizes_skew(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("top") / F.col("total")).alias("top_share"))
 
 
-def _features(left: DataFrame, right: DataFrame, keys) -> DataFrame:
-    cands = candidates(left, right, keys)
-    return CMP.compare_exact(cands, {"fuel_eq": ("fuel_type_l", "fuel_type_r"),
+def _features(pairs: DataFrame) -> DataFrame:
+    return CMP.compare_exact(pairs, {"fuel_eq": ("fuel_type_l", "fuel_type_r"),
                                      "trans_eq": ("transmission_l", "transmission_r")})
 
 
 def compare_fuzzy(spark: SparkSession, data_dir: str, threshold: float = 0.92) -> DataFrame:
     """Jaro-Winkler model similarity of B1 candidates and its 0/1 flag."""
     left, right = aligned(spark, data_dir, RULE_FIELDS)
-    cands = candidates(left, right, B.PRESETS["B1"])
-    return CMP.compare_fuzzy(cands, "model_l", "model_r", threshold).select(
+    cands, models = candidates(left, right, B.PRESETS["B1"])
+    return CMP.compare_fuzzy(cands, "model_l", "model_r", threshold, values=models).select(
         "id_left", "id_right", "sim", "model_sim")
 
 
 def compare_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fuel and transmission equality flags of B1 candidates."""
     left, right = aligned(spark, data_dir, RULE_FIELDS)
-    return _features(left, right, B.PRESETS["B1"]).select("id_left", "id_right", "fuel_eq", "trans_eq")
+    return _features(candidates(left, right, B.PRESETS["B1"])[0]).select("id_left", "id_right", "fuel_eq", "trans_eq")
 
 
 def scored_candidates(left: DataFrame, right: DataFrame, keys, threshold: float,
@@ -426,11 +425,12 @@ def scored_candidates(left: DataFrame, right: DataFrame, keys, threshold: float,
     similar model are dropped before any similarity is computed, and pairs
     whose lengths rule out the threshold skip the Python similarity.
     """
-    feats = _features(left, right, keys)
+    cands, models = candidates(left, right, keys)
+    feats = _features(cands)
     others = {k: w for k, w in weights.items() if k != "model_sim"}
     best_case = CMP.weighted_score(others) + F.lit(float(weights.get("model_sim", 0.0)))
     feats = feats.filter(best_case >= cutoff)
-    flagged = CMP.fuzzy_flag_pruned(feats, "model_l", "model_r", threshold)
+    flagged = CMP.fuzzy_flag_pruned(feats, "model_l", "model_r", threshold, values=models)
     return CMP.weighted_match(flagged, weights, cutoff)
 
 
@@ -479,7 +479,8 @@ def greedy_one_to_one(spark: SparkSession, data_dir: str) -> DataFrame:
         groups, of_group = R.value_groups(side.dropna(subset=[*keys, "model"]), [*keys, "model"])
         sides.append(groups.select(F.col("group").alias(f"id_{name}"), *keys, F.col("model").alias(f"model_{name}")))
         members.append(of_group)
-    sims = CMP.with_similarity(B.block_on_keys(*sides, keys), "model_left", "model_right")
+    sims = CMP.with_similarity(B.block_on_keys(*sides, keys), "model_left", "model_right",
+                               values=B.value_pairs(*sides, keys, "model_left", "model_right"))
     return R.greedy_between_groups(sims.select(F.col("id_left").alias("group_left"), F.col("id_right").alias("group_right"),
                                                F.col("sim").alias("score")), *members)
 

@@ -114,9 +114,14 @@ def signals(parsed: DataFrame, index: DataFrame, lex: DataFrame) -> DataFrame:
         .withColumn("value_len", F.greatest("value_len_left", "value_len_right"))
 
 
-def thresholds_from(sig: DataFrame, delta: float = 2.0) -> DataFrame:
-    """Limits as mean +/- delta sample deviations of label-1 signals (one row)."""
-    pos = sig.filter(F.col("label") == 1)
+def thresholds_from(sig: DataFrame, delta: float = 2.0, labels: tuple[int, ...] | None = (1,),
+                    fixed: dict[str, float] | None = None) -> DataFrame:
+    """Limits as mean +/- delta sample deviations of the signals (one row).
+
+    They follow the rows with one of ``labels``, or all rows if that is None.  ``fixed`` sets
+    limits by hand, by the name of their column.
+    """
+    pos = sig if labels is None else sig.filter(F.col("label").isin(*labels))
 
     def ms(c):
         return [F.coalesce(F.avg(c), F.lit(0.0)).alias(f"{c}_m"),
@@ -124,12 +129,15 @@ def thresholds_from(sig: DataFrame, delta: float = 2.0) -> DataFrame:
     agg = pos.agg(*ms("value_len"), *ms("max_repeat"), *ms("score"), *ms("dict_hit"), *ms("mean_zipf"))
     up = lambda c: F.col(f"{c}_m") + delta * F.col(f"{c}_s")
     lo = lambda c: F.col(f"{c}_m") - delta * F.col(f"{c}_s")
-    return agg.select(
+    limits = agg.select(
         F.greatest(F.lit(1), F.floor(up("value_len")).cast("int")).alias("max_len"),
         F.floor(up("max_repeat")).cast("int").alias("max_repeat"),
         lo("score").alias("min_tfidf"),
         F.greatest(F.lit(0.0), lo("dict_hit")).alias("min_dict_hit"),
         F.greatest(F.lit(0.0), lo("mean_zipf")).alias("min_zipf"))
+    if unknown := (fixed or {}).keys() - set(limits.columns):
+        raise ValueError(f"no such limit: {', '.join(sorted(unknown))}")
+    return limits.withColumns({n: F.lit(v).cast(limits.schema[n].dataType) for n, v in (fixed or {}).items()})
 
 
 def auto_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,8 +191,9 @@ def filter_pairs(candidates: DataFrame, originals: DataFrame, index: DataFrame,
     return out.select("line_id", (F.size("reasons") == 0).alias("kept"), "reasons", "line")
 
 
-def filter_synthetic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kept flag and rejection reasons of every candidate line."""
+def filter_synthetic_pairs(spark: SparkSession, data_dir: str, labels: tuple[int, ...] | None = (1,),
+                           fixed: dict[str, float] | None = None) -> DataFrame:
+    """Kept flag and rejection reasons of every candidate line; limits as in ``thresholds_from``."""
     cand = lines(spark, data_dir)
     originals = cand.filter(F.col("split") == "train")
     parsed = TP.parse_pair_lines(cand)
@@ -192,7 +201,7 @@ def filter_synthetic_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     lex = lexicon(spark, data_dir)
     # Signals feed both the derived limits and the checks: computed once.
     sig = materialize(signals(parsed, index, lex))
-    limits = thresholds_from(sig)
+    limits = thresholds_from(sig, labels=labels, fixed=fixed)
     return filter_pairs(cand, originals, index, lex, limits, sig).select("line_id", "kept", "reasons")
 
 

@@ -1,7 +1,8 @@
 """Quality scores by the votes of the nearest labelled texts.
 
-Texts become latent-semantic vectors: weighted counts of the shapes of their words, of
-immediate repeats and of length, projected on the main axes of a labelled sample.  The
+Texts become latent-semantic vectors: weighted counts of their words, of the shapes of
+words, of immediate repeats and of length, projected on the main axes of a labelled sample.
+The shapes tell junk of any wording, the words tell texts of equal form apart.  The
 sample's vectors are broadcast, the exact cosine of every text with every one of them is
 taken in blocks, and the nearest vote with their similarity as weight.
 
@@ -23,7 +24,10 @@ from pyspark.sql import functions as F
 
 from linkwright.llm.textops import map_arrow, materialize, slices, word_indices
 
+#: Hashed terms for shapes and for words, and the weight of the words.
 TERMS = 1024
+WORD_TERMS = 2048
+WORD_SHARE = 0.2
 AXES = 48
 NEIGHBOURS = 15
 #: The most labelled texts that vote; sharpness of the weights.
@@ -63,7 +67,10 @@ def term_counts(column: pa.Array) -> np.ndarray:
     long = np.array([_term(b" length %d" % n) for n in range(8)])
     counts = np.sqrt(counts)
     counts[np.arange(len(sizes)), long[np.minimum(np.log2(sizes + 1).astype(int), 7)]] += 0.1
-    return counts
+    names = np.array([xxhash.xxh3_64_intdigest(w.lower()) % WORD_TERMS for w in words.to_pylist()], np.int64)
+    own = np.bincount(row * WORD_TERMS + names[at] if len(at) else row,
+                      minlength=len(sizes) * WORD_TERMS).reshape(-1, WORD_TERMS).astype(np.float32)
+    return np.hstack([counts, WORD_SHARE * np.sqrt(own / np.maximum(sizes, 1)[:, None])])
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -97,9 +104,9 @@ def learn_quality(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id
     chosen = materialize(labels.where("doc_id is not null and label is not null")
                          .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     texts = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
-    # Only the counts of the terms come back: TERMS numbers a text.
+    # Only the counts of the terms come back, as many numbers for every text.
     table = add_terms(texts.join(F.broadcast(chosen), "doc_id"), "text").orderBy("doc_id").toArrow()
-    counts = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float16).reshape(-1, TERMS)
+    counts = np.frombuffer(b"".join(table["terms"].to_pylist()), np.float16).reshape(-1, TERMS + WORD_TERMS)
     return fit_voters(counts.astype(np.float32), table["label"].to_numpy())
 
 

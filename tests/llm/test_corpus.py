@@ -212,6 +212,28 @@ def test_votes_tell_junk_from_prose(spark):
     assert all((score[i] >= 0.7) == (i % 3 != 0) for i in range(400, 600)) and 0 <= score[None] <= 1
 
 
+def test_votes_tell_texts_of_equal_form_apart():
+    spam = "pills cheap order online money casino winner bonus click offer loans credit prize".split()
+
+    def text(i: int) -> str:  # made-up prose and spam, both in plain lower case
+        return " ".join(random.Random(i).choice(WORDS if i % 2 else spam) for _ in range(60)) + "."
+
+    counts = quality_votes.term_counts(pa.array([text(i) for i in range(300)]))
+    voters = quality_votes.fit_voters(counts[:200], np.arange(200) % 2)
+    assert ((quality_votes.vote(voters, counts[200:]) >= 0.7) == np.arange(100) % 2).all()
+
+
+def test_vote_by_plain_python():
+    r = np.random.default_rng(3)
+    rows, labels = r.random((60, 40)).astype(np.float32), r.integers(0, 2, 60)
+    voters = quality_votes.fit_voters(rows[:50], labels[:50], axes=40)  # all axes: angles stay
+    weighted = rows * voters.weights
+    weighted /= np.linalg.norm(weighted, axis=1, keepdims=True)
+    for i, score in enumerate(quality_votes.vote(voters, rows[50:], 5), 50):
+        near = sorted((float(weighted[i] @ weighted[j]), labels[j]) for j in range(50))[-5:]
+        assert score == pytest.approx(sum(c ** 8 * y for c, y in near) / sum(c ** 8 for c, _ in near), abs=1e-3)
+
+
 def plain_scores(train: list[str], texts: list[str]) -> list[float]:
     """Interpolated modified Kneser-Ney over pairs, word by word."""
     words = [[None, *t.lower().split(), "</s>"] for t in train]

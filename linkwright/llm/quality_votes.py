@@ -26,7 +26,7 @@ from linkwright.llm.textops import map_arrow, materialize, slices, word_indices
 
 #: Hashed terms for shapes and for words, and the weight of the words.
 TERMS = 1024
-WORD_TERMS = 2048
+WORD_TERMS = 512
 WORD_SHARE = 0.2
 AXES = 48
 NEIGHBOURS = 15

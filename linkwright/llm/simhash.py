@@ -3,13 +3,14 @@
 A fingerprint has one bit per majority of its shingles' hashes.  Two documents are
 linked when their fingerprints differ in at most ``MAX_BITS`` bits.
 
-Finding these pairs without comparing all: a covering code (the simplex code over
-``MAX_BITS + 1`` dimensions) gives 31 masks of about 32 bits with the property that
-any set of up to four bit positions misses at least one mask.  The anchors of a
-fingerprint are its 31 masked values, so two fingerprints within four bits always
-meet at an anchor, and strangers meet at one with a chance of 31 / 2^32.  Only
-fingerprints at the same anchor are compared, and each anchor passes on a spanning
-forest instead of all pairs, so large groups of near copies stay small.
+Finding these pairs without comparing all: the anchors are the codewords of a covering
+code, three Golay codes side by side, and every value of 23 bits lies within
+``RADIUS`` bits of a Golay codeword.  A fingerprint is copied to all anchors within
+that radius plus ``max_bits / 2``, about 120 of 2^36.  No pair is missed: half way
+between two fingerprints lies a value within ``max_bits / 2`` of both, and the anchor
+nearest to it has copies of both.  Only fingerprints at the same anchor are compared,
+and each anchor passes on a spanning forest instead of all pairs, so large groups of
+near copies stay small.
 
 Odd rows: null and wordless texts have fingerprint zero and are linked like any
 other; a null id never names a component while another id is there; repeated rows
@@ -19,6 +20,7 @@ share a component.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +38,11 @@ SEED = 42
 #: Fingerprints of one anchor that a task compares at a time.
 BLOCK = 4096
 PIECE = 1 << 20
+#: The binary Golay code: bits of a codeword, check bits among them, generator polynomial
+#: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, and covering radius.
+LENGTH, CHECKS, GENERATOR, RADIUS = 23, 11, 0b110001110101, 3
+#: First bit and number of bits of each block of a fingerprint.
+BLOCKS = ((0, 22), (22, 21), (43, 21))
 
 
 def _bit_counts(hashes: np.ndarray) -> np.ndarray:
@@ -81,17 +88,63 @@ def add_fingerprint(docs: DataFrame, text: str = "text", shingle: int = SHINGLE,
                                           + [f"`{name}` long"]))
 
 
-def covering_masks(max_bits: int = MAX_BITS) -> list[int]:
-    """Signed 64-bit masks such that any ``max_bits`` positions miss at least one of them.
+class Anchors:
+    """The codewords near a fingerprint.
 
-    Position i stands for a nonzero vector p(i) over GF(2) with ``max_bits + 1``
-    coordinates, and mask v has the positions with <p(i), v> = 1.  Fewer vectors than
-    dimensions are orthogonal to some nonzero v, whose mask therefore misses them all.
+    Each of the three ``BLOCKS`` of a fingerprint, filled up with zeros to 23 bits, differs
+    from a codeword by an error with the same remainder by the code's generator, so errors
+    are kept by remainder, the lightest first.  What an error weighs beyond ``RADIUS`` is
+    taken from a reach that the three blocks share.
     """
-    points = 2 ** (max_bits + 1) - 1
-    masks = [sum(1 << i for i in range(64) if ((i % points + 1) & v).bit_count() % 2)
-             for v in range(1, points + 1)]
-    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+    def __init__(self, max_bits: int):
+        self.reach = (max_bits + 1) // 2
+        errors = np.array([sum(1 << i for i in bits) for weight in range(RADIUS + self.reach + 1)
+                           for bits in combinations(range(LENGTH), weight)], np.int64)
+        beyond = np.maximum(np.bitwise_count(errors).astype(np.int64) - RADIUS, 0)
+        rest = self.remainder(errors)
+        order = np.lexsort((beyond, rest))
+        self.errors, self.beyond = errors[order], beyond[order]
+        steps = self.reach + 1
+        counts = np.bincount(rest * steps + beyond, minlength=(1 << CHECKS) * steps).reshape(-1, steps)
+        self.within = np.cumsum(counts, axis=1)
+        self.first = np.cumsum(self.within[:, -1]) - self.within[:, -1]
+
+    @staticmethod
+    def remainder(values: np.ndarray) -> np.ndarray:
+        rest = values.copy()
+        for i in range(LENGTH - 1, CHECKS - 1, -1):
+            rest ^= (rest >> i & 1) * (GENERATOR << i - CHECKS)
+        return rest
+
+    def near(self, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(position in ``marks``, anchor) of every copy."""
+        at, anchor = np.arange(len(marks)), np.zeros(len(marks), np.int64)
+        left = np.full(len(marks), self.reach)
+        for low, width in BLOCKS:
+            value = (marks >> np.uint64(low)).astype(np.int64) & (1 << width) - 1
+            rest = self.remainder(value)[at]
+            copies = self.within[rest, left]
+            source = np.repeat(np.arange(len(at)), copies)
+            error = np.arange(len(source)) + (self.first[rest] - np.cumsum(copies) + copies)[source]
+            at = at[source]
+            # The first bits of a codeword determine the others.
+            anchor = anchor[source] << LENGTH - CHECKS | (value[at] ^ self.errors[error]) >> CHECKS
+            left = left[source] - self.beyond[error]
+        return at, anchor
+
+
+def _copy_to_anchors(max_bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        anchors = Anchors(max_bits)
+        for batch in batches:
+            marks = batch.column(0).to_numpy()
+            for start in range(0, len(marks), BLOCK):
+                part = marks[start:start + BLOCK]
+                at, anchor = anchors.near(part.view(np.uint64))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor), pa.array(part[at])], ["anchor", "mark"])
+
+    return run
 
 
 def spanning_forest(marks: np.ndarray, max_bits: int) -> list[tuple[int, np.ndarray]]:
@@ -201,10 +254,7 @@ def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS, limit: int = B
 
     ``marks`` has one column of distinct fingerprints.
     """
-    mark = F.col(marks.columns[0])
-    anchors = F.array(*[F.xxhash64(mark.bitwiseAND(F.lit(m)), F.lit(i))
-                        for i, m in enumerate(covering_masks(max_bits))])
-    at_anchor = (marks.select(F.explode(anchors).alias("anchor"), mark.alias("mark"))
+    at_anchor = (map_arrow(marks, _copy_to_anchors(max_bits), "anchor long, mark long")
                  .repartition("anchor").sortWithinPartitions("anchor"))
     found = materialize(map_arrow(at_anchor, _compare_runs(max_bits, limit),
                                   "u long, v long, run long, block long"))

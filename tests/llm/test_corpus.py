@@ -342,12 +342,18 @@ def test_passages_without_spaces_are_found():
         assert left[1].replace("\n", "") == (start + end).replace("\n", "")
 
 
-def test_masks_cover_every_small_difference():
-    masks, r = simhash.covering_masks(), random.Random(6)
-    for _ in range(3000):
-        bits = sum(1 << b for b in r.sample(range(64), r.randrange(1, 5)))
-        assert any(m & bits == 0 for m in masks)
-    assert len(masks) == 31 and all(28 <= (m & (2 ** 64 - 1)).bit_count() <= 36 for m in masks)
+@pytest.mark.parametrize("max_bits", [1, 3, 4])
+def test_near_fingerprints_share_an_anchor(max_bits):
+    r, anchors = random.Random(6), simhash.Anchors(max_bits)
+    left = [0, 2 ** 64 - 1] + [r.getrandbits(64) for _ in range(1500)]
+    right = [m ^ sum(1 << b for b in r.sample(range(64), max_bits)) for m in left]
+    copies = [set(zip(*(x.tolist() for x in anchors.near(np.array(m, np.uint64))))) for m in (left, right)]
+    assert {at for at, _ in copies[0] & copies[1]} == set(range(len(left)))
+
+
+def test_every_value_is_near_one_codeword():
+    errors = simhash.Anchors(0)
+    assert len(errors.errors) == 2 ** 11 == len(set(errors.remainder(errors.errors).tolist()))
 
 
 def plain_groups(marks: dict[int, int]) -> dict[int, int]:

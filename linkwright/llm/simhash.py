@@ -19,6 +19,7 @@ share a component.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations
 
@@ -37,6 +38,8 @@ MAX_BITS = 4
 SEED = 42
 #: Fingerprints of one anchor that a task compares at a time.
 BLOCK = 4096
+#: Fingerprints that a task copies to their anchors.
+COPIED = 1 << 16
 PIECE = 1 << 20
 #: The binary Golay code: bits of a codeword, check bits among them, generator polynomial
 #: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1, and covering radius.
@@ -252,9 +255,12 @@ def _compare_blocks(max_bits: int):
 def link_fingerprints(marks: DataFrame, max_bits: int = MAX_BITS, limit: int = BLOCK) -> DataFrame:
     """(u, v): links that connect all fingerprints within ``max_bits`` of each other.
 
-    ``marks`` has one column of distinct fingerprints.
+    ``marks`` has one column of distinct fingerprints and must be materialized.
     """
-    at_anchor = (map_arrow(marks, _copy_to_anchors(max_bits), "anchor long, mark long")
+    # Copies take over a hundred times the room of their fingerprints, so few of these go to a task.
+    tasks = max(marks.sparkSession.sparkContext.defaultParallelism, math.ceil(marks.count() / COPIED))
+    at_anchor = (map_arrow(marks.repartition(tasks, marks.columns[0]), _copy_to_anchors(max_bits),
+                           "anchor long, mark long")
                  .repartition("anchor").sortWithinPartitions("anchor"))
     found = materialize(map_arrow(at_anchor, _compare_runs(max_bits, limit),
                                   "u long, v long, run long, block long"))

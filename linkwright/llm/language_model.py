@@ -399,8 +399,10 @@ def _discount(counts: np.ndarray, by_class: tuple[float, ...]) -> np.ndarray:
 def add_scores(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     """Replace the text of every row by n_tokens, n_known, base_score and score.
 
-    The perplexity of a text is 10 ** (-score / n_tokens).
+    The perplexity of a text is 10 ** (-score / n_tokens).  Columns that already have
+    these names are replaced.
     """
+    docs = docs.drop(*{"n_tokens", "n_known", "base_score", "score"} - {text})
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -117,7 +117,8 @@ def add_terms(docs: DataFrame, text: str) -> DataFrame:
 
 
 def add_quality(docs: DataFrame, voters: Voters, text: str = "text", name: str = "score") -> DataFrame:
-    """Replace the text of every row by its quality between 0 and 1."""
+    """Replace the text of every row, and any column ``name``, by its quality between 0 and 1."""
+    docs = docs.drop(*{name} - {text})
     shared = docs.sparkSession.sparkContext.broadcast(tuple(voters))
     return _replace_text(docs, text, name, "double",
                          lambda column: pa.array(vote(Voters(*shared.value), term_counts(column))))

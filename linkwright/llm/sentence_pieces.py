@@ -45,6 +45,10 @@ OPEN: State = ("", 0)
 Matrix = dict[State, dict[State, int]]
 
 
+#: Characters before a chunk that are kept with it; no piece may be longer.
+REACH = 64
+
+
 class Pieces:
     """A byte-pair SentencePiece model without white space rules."""
 
@@ -61,6 +65,8 @@ class Pieces:
         self.vocabulary = {p.replace("▁", " ") for i, p, s in zip(ids, pieces, special)
                            if not s and not self.library.is_byte(i)}
         self.longest = max(map(len, self.vocabulary))
+        if self.longest > REACH:
+            raise ValueError(f"the model has pieces of more than {REACH} characters")
         if any("\n" in p or " " in p.lstrip(" ") for p in self.vocabulary):
             raise ValueError("the model has pieces that hold a line end or an inner space")
         self.fence = self.library.encode("\n")
@@ -218,7 +224,7 @@ def _encode_short(docs: DataFrame, model, text: str, tokens: str, verify: bool)
 
 def _encode_giant(docs: DataFrame, model, text: str, tokens: str, chunk: int) -> DataFrame:
     """Encode texts of more than ``chunk`` characters by the scan over chunks."""
-    row, reach = "row", 64
+    row, reach = "row", REACH
     docs = materialize(docs).withColumn(row, F.monotonically_increasing_id())
     # The library puts a space before every text.
     whole = F.concat(F.lit(" "), F.translate(F.col(text), "▁", " "))

@@ -2,7 +2,8 @@
 
 A tokenizer whose pieces never span white space can count a text in parts.  Each Arrow
 batch is cut into slices of equal bytes and long texts fall apart at white space; words
-that are common in a slice are encoded once, and the rest of every text as one string.
+that are common in a slice are encoded once, and the rest of every text in strings of
+about ``PART_BYTES``.
 
 Odd rows: null and empty texts have no tokens; repeated rows are counted each.
 """
@@ -22,6 +23,8 @@ from linkwright.llm.textops import map_arrow, slices
 #: Words that a worker remembers, and how often a slice must hold a word for that.
 REMEMBERED = 300_000
 OFTEN = 3
+#: Bytes of text that are encoded in one call; a longer word stays whole.
+PART_BYTES = 100_000
 
 
 class WordCounter:
@@ -40,7 +43,7 @@ class WordCounter:
         return list(map(len, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
 
     def texts(self, column: pa.Array) -> np.ndarray:
-        """Tokens of every text: those of its common words, and of the others in one string."""
+        """Tokens of every text: those of its common words, and of the others in strings."""
         lists = pc.ascii_split_whitespace(pc.fill_null(column, ""))
         ends = np.concatenate(([0], np.cumsum(pc.list_value_length(lists).to_numpy())))
         words = lists.flatten().dictionary_encode()
@@ -54,10 +57,13 @@ class WordCounter:
         counts = each[at]
         rare = counts < 0
         rest = np.concatenate(([0], np.cumsum(rare)))[ends]
-        joined = pc.binary_join(pa.ListArray.from_arrays(
-            pa.array(rest.astype(np.int32)), words.dictionary.take(pa.array(at[rare]))), " ")
+        others = words.dictionary.take(pa.array(at[rare]))
+        part = np.cumsum(pc.binary_length(others).to_numpy() + 1, dtype=np.int64) // PART_BYTES
+        cuts = np.union1d(rest, np.flatnonzero(np.diff(part)) + 1)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), others), " ")
+        counted = np.cumsum([0] + self.lengths(joined.to_pylist()), dtype=np.int64)
         common = np.concatenate(([0], np.cumsum(np.where(rare, 0, counts))))[ends]
-        return np.diff(common) + np.array(self.lengths(joined.to_pylist()), np.int64)
+        return np.diff(common) + np.diff(counted[np.searchsorted(cuts, rest)])
 
 
 def add_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text",
@@ -65,8 +71,10 @@ def add_token_counts(docs: DataFrame, tokenizer_path: str, text: str = "text",
     """Replace the text of every row by its number of UTF-8 bytes and of tokens.
 
     ``tokenizer_path`` names a tokenizer file in JSON form on the driver; its pre-tokenizer
-    must split at white space.  No special tokens are added.
+    must split at white space.  No special tokens are added.  Columns that already have the
+    new names are replaced.
     """
+    docs = docs.drop(*{tokens, size} - {text})
     with open(tokenizer_path, encoding="utf-8") as file:
         shared = docs.sparkSession.sparkContext.broadcast(file.read())
 

@@ -74,6 +74,21 @@ def _sums(weights: np.ndarray, features: np.ndarray, ends: np.ndarray) -> np.nda
     return np.diff(np.concatenate(([0.0], np.cumsum(weights[features])))[ends])
 
 
+def risk_slopes(p: np.ndarray, mine: np.ndarray, prior: float) -> np.ndarray:
+    """How the non-negative risk changes with the log odds of every text.
+
+    ``p`` are the chances given to the texts, of which ``mine`` are known positives and the
+    others unlabelled.  The risk of the negatives is that of the unlabelled texts less the
+    positives' share of it; once it falls below zero, the step goes back up instead.
+    """
+    loss = -np.log(np.maximum(1 - p, 1e-12))  # of taking a text for a negative
+    negative = loss[~mine].mean() - prior * loss[mine].mean()
+    # Slopes of the logistic loss: p - 1 as a positive, p as a negative.
+    slope = np.where(mine, prior * (p - 1) / mine.sum(), 0.0)
+    share = np.where(mine, -prior * p / mine.sum(), p / (~mine).sum())
+    return slope + share if negative >= 0 else -share
+
+
 def fit_non_negative(positives: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
                      rounds: int = 60, batches: int = 8, rate: float = 0.05, decay: float = 3e-4,
                      seed: int = 0) -> tuple[np.ndarray, float]:
@@ -97,12 +112,7 @@ def fit_non_negative(positives: list[np.ndarray], unlabelled: list[np.ndarray],
             features = np.concatenate(rows)
             p = 1 / (1 + np.exp(-np.clip(_sums(state[0], features, ends) + state[0, -1], -30, 30)))
             mine = np.arange(len(rows)) < len(chosen)
-            loss = -np.log(np.maximum(1 - p, 1e-12))  # of taking a text for a negative
-            negative = loss[~mine].mean() - prior * loss[mine].mean()
-            # Slopes of the logistic loss: p - 1 as a positive, p as a negative.
-            slope = np.where(mine, prior * (p - 1) / len(chosen), 0.0)
-            share = np.where(mine, -prior * p / len(chosen), p / len(others))
-            slope = slope + share if negative >= 0 else -share
+            slope = risk_slopes(p, mine, prior)
             gradient = np.bincount(features, np.repeat(slope, np.diff(ends)), WIDTH + 1)
             gradient[-1] = slope.sum()
             gradient[:-1] += decay * state[0, :-1]
@@ -144,7 +154,8 @@ def fit_toxicity(docs: DataFrame, marks: DataFrame, text: str = "text", doc_id:
 
 def add_toxicity(docs: DataFrame, model: tuple[np.ndarray, float], text: str = "text",
                  name: str = "score") -> DataFrame:
-    """Replace the text of every row by the chance that it is toxic."""
+    """Replace the text of every row, and any column ``name``, by the chance that it is toxic."""
+    docs = docs.drop(*{name} - {text})
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

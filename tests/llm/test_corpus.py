@@ -150,6 +150,49 @@ def test_toxic_words_are_learned_without_negatives(spark):
     assert 0 <= score[9999] < 0.3 and len(score) == 902
 
 
+def test_risk_slopes_by_differences():
+    r = np.random.default_rng(4)
+
+    def risk(z, mine, prior):
+        as_positive, as_negative = np.log1p(np.exp(-z)), np.log1p(np.exp(z))
+        negative = as_negative[~mine].mean() - prior * as_negative[mine].mean()
+        return prior * as_positive[mine].mean() + negative if negative >= 0 else -negative
+
+    seen = set()
+    for prior in (0.1, 0.5, 0.9):
+        for shift in (-3, 0, 3):
+            mine = np.arange(12) < 5
+            z = r.normal(size=12) + np.where(mine, shift, -shift)
+            slopes = toxicity.risk_slopes(1 / (1 + np.exp(-z)), mine, prior)
+            for i, slope in enumerate(slopes):
+                step = np.eye(12)[i] * 1e-6
+                assert abs((risk(z + step, mine, prior) - risk(z - step, mine, prior)) / 2e-6 - slope) < 1e-6
+            seen.add(bool(slopes[-1] > 0))
+    assert seen == {True, False}  # both sides of zero were met
+
+
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    with open(tokenizer_file(WORD_TOKENIZER), encoding="utf-8") as file:
+        counter = token_counts.WordCounter(file.read())
+    texts = ["", prose(1, 500), None, "x" * 300 + " y", " ", prose(2, 3), prose(3, 900)]
+    whole = [len(counter.tokenizer.encode(t or "", add_special_tokens=False)) for t in texts]
+    calls, lengths = [], counter.lengths
+    monkeypatch.setattr(counter, "lengths", lambda strings: calls.extend(strings) or lengths(strings))
+    monkeypatch.setattr(token_counts, "PART_BYTES", 50)
+    assert counter.texts(pa.array(texts, pa.string())).tolist() == whole
+    assert max(len(s) for s in calls if " " in s and "xxx" not in s) <= 100  # a long word stays whole
+
+
+def test_columns_with_the_new_names_are_replaced(spark):
+    docs = spark.createDataFrame([(1, "one two", 5, 6, 7)], "doc_id long, text string, score int, n_tokens int, n_bytes int")
+    none = docs.limit(0).select("doc_id", F.lit(1).alias("toxic"), F.lit(1).alias("label"))
+    for out in (toxicity.add_toxicity(docs, toxicity.fit_toxicity(docs, none)),
+                quality_votes.add_quality(docs, quality_votes.learn_quality(docs, none)),
+                token_counts.add_token_counts(docs, tokenizer_file(WORD_TOKENIZER)),
+                language_model.add_scores(docs, language_model.train(docs))):
+        assert len(set(out.columns)) == len(out.columns) and out.count() == 1
+
+
 def test_token_counts_equal_the_library(spark, odd_docs):
     from tokenizers import Tokenizer
 

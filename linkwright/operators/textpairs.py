@@ -15,6 +15,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from linkwright.functions.cleaning import strip
+from linkwright.operators.compare import BROADCAST_BYTES
 from linkwright.operators.sampling import assign_record_ids
 
 MARKERS = ("COL", "VAL")
@@ -210,13 +211,19 @@ def tfidf_index(train: DataFrame, min_df: int = 2, max_features: int = 10000) ->
     return kept.select("term", (F.log((1.0 + n_docs) / (1.0 + F.col("df"))) + 1.0).alias("idf"))
 
 
-def mean_tfidf(parsed: DataFrame, index: DataFrame) -> DataFrame:
+def broadcast_if_small(table: DataFrame, text: str, limit: int) -> DataFrame:
+    """``table``, to be broadcast if its column ``text`` and 40 bytes a row fit into ``limit`` bytes."""
+    size = table.agg(F.sum(F.coalesce(F.octet_length(text), F.lit(0)) + 40)).first()[0] or 0
+    return F.broadcast(table) if size <= limit else table
+
+
+def mean_tfidf(parsed: DataFrame, index: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``(sum w / sqrt(sum w^2)) / V`` per line, ``w`` = term count x idf over indexed terms."""
     rows = well_formed(parsed)
     v = index.count()
     terms = rows.select("line_id", F.explode(words(F.concat_ws(" ", "left_text", "right_text"))).alias("term"))
     counts = terms.groupBy("line_id", "term").agg(F.count(F.lit(1)).alias("tf"))
-    w = counts.join(F.broadcast(index), "term").withColumn("w", F.col("tf") * F.col("idf"))
+    w = counts.join(broadcast_if_small(index, "term", broadcast_bytes), "term").withColumn("w", F.col("tf") * F.col("idf"))
     per = w.groupBy("line_id").agg(F.sum("w").alias("_s"), F.sum(F.col("w") * F.col("w")).alias("_s2"))
     score = F.when(F.col("_s2") > 0, F.col("_s") / F.sqrt("_s2") / F.lit(float(max(v, 1)))).otherwise(0.0)
     return rows.select("line_id").join(per, "line_id", "left").select(
@@ -238,13 +245,12 @@ def build_lexicon(parsed_train: DataFrame) -> DataFrame:
     return counts.withColumn("zipf", F.log10(F.col("occurrences") * F.lit(1e9) / F.lit(float(max(total, 1)))))
 
 
-def lexicon_signals(parsed: DataFrame, lexicon: DataFrame, broadcast_limit: int = 2_000_000) -> DataFrame:
+def lexicon_signals(parsed: DataFrame, lexicon: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Share of known words and mean Zipf frequency (unknown as 0) per line."""
     rows = well_formed(parsed)
     t = F.concat_ws(" ", F.col("left_text"), F.col("right_text"))
     ws = rows.select("line_id", F.explode(letter_words(t)).alias("word"))
-    lex = lexicon.select("word", "zipf")
-    lex = F.broadcast(lex) if lex.count() <= broadcast_limit else lex
+    lex = broadcast_if_small(lexicon.select("word", "zipf"), "word", broadcast_bytes)
     hits = ws.join(lex, "word", "left").groupBy("line_id").agg(
         F.count(F.lit(1)).alias("_n"), F.count("zipf").alias("_hit"),
         F.sum(F.coalesce("zipf", F.lit(0.0))).alias("_z"))
@@ -329,7 +335,7 @@ def _insert_tags(rows: DataFrame, side: str, hits: DataFrame, key: str) -> DataF
 
 def tag_entities(rows: DataFrame, gazetteer: DataFrame, mode: str = "product",
                  sides: tuple[str, ...] = ("left_text", "right_text"), key: str = "line_id",
-                 broadcast_limit: int = 2_000_000) -> DataFrame:
+                 broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Insert an entity tag before each gazetteer phrase (leftmost, then longest, no overlap).
 
     Every token n-gram up to the longest phrase is looked up in the phrase
@@ -337,8 +343,7 @@ def tag_entities(rows: DataFrame, gazetteer: DataFrame, mode: str = "product",
     """
     tags = phrase_tags(gazetteer, mode)
     max_n = tags.agg(F.max("n_tokens")).first()[0] or 1
-    lookup = tags.select("phrase", "tag")
-    lookup = F.broadcast(lookup) if tags.count() <= broadcast_limit else lookup
+    lookup = broadcast_if_small(tags.select("phrase", "tag"), "phrase", broadcast_bytes)
     out = rows
     for side in sides:
         toks = rows.select(key, F.split(F.col(side), " ", -1).alias("_tok"))

@@ -134,3 +134,13 @@ def test_top_k_equals_brute_force(spark):
         best = np.argsort(-sims[i], kind="stable")[:5]
         for rank, j in enumerate(best, start=1):
             assert got[(100 + i, rank)] == j
+
+
+def test_large_lookup_tables_give_the_same_result(spark):
+    rows = TP.parse_pair_lines(lines_df(spark, ["COL a VAL red ford focus\tCOL a VAL ford\t1",
+                                                "COL a VAL\tCOL a VAL x ford\t0"]))
+    index = spark.createDataFrame([("ford", 1.5), ("focus", 2.0)], "term string, idf double")
+    words = spark.createDataFrame([("ford", 3.0), ("red", 5.0)], "word string, zipf double")
+    for signal, table in ((TP.mean_tfidf, index), (TP.lexicon_signals, words)):
+        shuffled = signal(rows, table, broadcast_bytes=0)
+        assert sorted(shuffled.collect()) == sorted(signal(rows, table).collect())

@@ -101,7 +101,7 @@ class SmallWorld:
         self.nodes = np.zeros(0, np.int64)            # row of every node
         self.ball = np.full(len(rows), -1, np.int64)  # node of every row
         self.vectors = np.zeros((len(rows), rows.shape[1]), np.float32)
-        self.links = np.full((len(rows), 2 * LINKS), -1, np.int64)
+        self.links = np.full((len(rows), 2 * LINKS), -1, np.int32)
         self.levels: list[np.ndarray] = []
         small, at = rows.astype(np.float32), 0
         while at < len(order):

@@ -29,12 +29,15 @@ from linkwright.llm.textops import materialize
 from linkwright.llm.vectorops import as_matrix, is_finite
 from linkwright.session import ship_package
 
+#: Every part of the queries gets a copy of every shard's index, which is twice as large as the
+#: shard's vectors: small shards keep a task's memory low, large parts keep the copies few.
 LEAST_SHARDS = 4
-SHARD_BYTES = 64_000_000
-QUERY_BYTES = 8_000_000
+SHARD_BYTES = 32_000_000
+QUERY_BYTES = 32_000_000
 #: Angles closer than this to a bound are decided by the cosine itself.
 ANGLE_ERROR = 1e-6
-PAIRS = 500_000
+#: Bytes of member vectors that are compared with queries at once.
+PAIR_BYTES = 32_000_000
 
 
 def angle(cosine: np.ndarray | float) -> np.ndarray:
@@ -57,6 +60,7 @@ class Shard:
         self.names, self.rows, self.ball, self.tilt = names[order], rows[order], ball[order], tilt[order]
         self.start = np.searchsorted(self.ball, np.arange(len(self.graph.nodes) + 1))
         self.radius = self.tilt[self.start[1:] - 1]
+        del self.graph.ball  # in the order of the rows before; ``self.ball`` takes its place
 
     def _before(self, node: np.ndarray, tilt: np.ndarray) -> np.ndarray:
         """How many members of each ball are at most ``tilt`` from its node."""
@@ -81,7 +85,8 @@ class Shard:
         last = np.where(apart > self.reach + self.radius[node] + ANGLE_ERROR, first, np.maximum(first, last))
         count = sure.copy()
         width = last - first
-        for part in np.split(np.arange(len(row)), np.searchsorted(np.cumsum(width), np.arange(PAIRS, width.sum(), PAIRS))):
+        pairs = max(1, PAIR_BYTES // (8 * queries.shape[1]))
+        for part in np.split(np.arange(len(row)), np.searchsorted(np.cumsum(width), np.arange(pairs, width.sum(), pairs))):
             pair = np.repeat(part, width[part])
             member = np.arange(len(pair)) - np.repeat(np.cumsum(width[part]) - width[part], width[part])
             member += self.start[node[pair]] + first[pair]
@@ -110,6 +115,16 @@ def _look_up(width: int):
     return run
 
 
+def cuts(total: int, width: int, cores: int) -> tuple[int, int]:
+    """Into how many shards the vectors are cut, and into how many parts as queries.
+
+    Small tables are cut into more parts, so that all cores have work.
+    """
+    size = total * width * 8
+    shards = max(LEAST_SHARDS, math.ceil(size / SHARD_BYTES))
+    return shards, max(1, math.ceil(size / QUERY_BYTES), math.ceil(2 * cores / shards))
+
+
 def find_links(rows: DataFrame, cosine: float) -> DataFrame:
     """(row, node, n): the n rows near a node that a row links with, itself included.
 
@@ -117,8 +132,7 @@ def find_links(rows: DataFrame, cosine: float) -> DataFrame:
     """
     ship_package(rows.sparkSession)
     total, width = rows.agg(F.count("*"), F.coalesce(F.max(F.size("v")), F.lit(1))).first()
-    shards = max(LEAST_SHARDS, math.ceil(total * width * 8 / SHARD_BYTES))
-    parts = max(1, math.ceil(total * width * 8 / QUERY_BYTES))
+    shards, parts = cuts(total, width, rows.sparkSession.sparkContext.defaultParallelism)
 
     def one(n: int, seed: int) -> Column:
         return F.pmod(F.xxhash64(F.lit(seed), "row"), F.lit(n)).cast("int")

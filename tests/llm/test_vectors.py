@@ -1,6 +1,7 @@
 """Clustering and near-duplicate vectors against plain comparisons of all pairs."""
 
 import hashlib
+import pickle
 from collections import Counter
 
 import numpy as np
@@ -94,6 +95,18 @@ def test_no_vectors_have_no_links(spark):
     assert vector_copies.near_copies(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_copies_of_the_index_stay_few_and_small():
+    rows = np.random.default_rng(9).normal(size=(2000, 64))
+    shard = vector_copies.Shard(np.arange(2000), rows, 0.9)
+    share = len(pickle.dumps(shard)) / rows.nbytes
+    assert share < 2
+    for total in (600_000, 2_400_000):
+        shards, parts = vector_copies.cuts(total, 64, 12)
+        size = total * 64 * 8
+        assert share * size / shards < 70e6 and size / parts < 40e6
+        assert parts * share * size < 2 * size * size / 30e6
+
+
 def test_beams_widen_until_the_audit_passes():
     graph = smallworld.SmallWorld(smallworld.unit(np.random.default_rng(7).normal(size=(3000, 48))), 0.97)
     graph.beam = 1

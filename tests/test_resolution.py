@@ -112,6 +112,43 @@ def test_leaderboard_keeps_empty_methods(spark):
     assert rows[1]["found"] == 0 and rows[1]["f1"] == 0.0
 
 
+def test_links_between_groups_count_like_single_links(spark):
+    left, right = ({i: i // size * size for i in range(40)} for size in (5, 4))
+    rng = random.Random(8)
+    pairs = {(a, b) for a in left.values() for b in right.values() if rng.random() < 0.3}
+    single = [(i, j) for i, a in left.items() for j, b in right.items() if (a, b) in pairs]
+    truth = spark.createDataFrame([(i, rng.randrange(40), i % 2) for i in range(0, 40, 3)], "id_left long, id_right long, label int")
+    members = [spark.createDataFrame([(g, i) for i, g in side.items()], "group long, id long") for side in (left, right)]
+    groups = E.GroupLinks(spark.createDataFrame(list(pairs), "group_left long, group_right long"), *members)
+    one, other = (r.asDict() for r in E.leaderboard(
+        {"groups": groups, "single": spark.createDataFrame(single, "id_left long, id_right long")}, truth).collect())
+    assert one.pop("method") != other.pop("method") and one == other and one["tp"] > 0
+
+
+def test_equal_listings_are_scored_once(spark, tmp_path, monkeypatch):
+    """A thousand equal ads on each side make a million pairs, which no stage before the counts may build."""
+    dealer = [(i, None, "ford", "f-150", "2015", "gas", "manual", "SUV") for i in range(1000)]
+    market = [(i, None, "Ford", "F150", 2015, "Gasoline", "M", "SUV") for i in range(1000)]
+    raw = "listing_id long, {} string, {} string, {} string, year {}, {} string, transmission string, {} string, price string, {} string"
+    for name, rows, columns in (("dealer_listings", dealer, ("VIN", "manufacturer", "model", "string", "fuel", "type", "odometer")),
+                                ("market_listings", market, ("vin", "make_name", "model_name", "int", "fuel_type", "body_type", "mileage"))):
+        spark.createDataFrame([(*r, "1", "1") for r in rows], raw.format(*columns)).write.parquet(f"{tmp_path}/{name}.parquet")
+    scored = []
+    plain = linkage.scored_candidates
+
+    def counted(*args):
+        out = plain(*args)
+        scored.append(out.count())
+        return out
+
+    monkeypatch.setattr(linkage, "scored_candidates", counted)
+    assert [tuple(r) for r in linkage.one_to_one(spark, str(tmp_path)).select("id_left", "id_right").collect()] == [(0, 0)]
+    funnel = {r.stage: r.value for r in linkage.linkage_funnel(spark, str(tmp_path)).collect()}
+    assert funnel["scored_b1"] == funnel["candidates_b1"] == 1_000_000 and funnel["links_b1"] == 1
+    assert len(linkage.evaluation_report(spark, str(tmp_path)).collect()) == 3
+    assert scored == [1] * len(scored) and len(scored) == 5
+
+
 def test_tune_threshold_without_positives(spark):
     scored = spark.createDataFrame([("r", 0, 0.7), ("r", 0, 0.2)], "run string, label int, prob double")
     r = E.tune_threshold(scored).first()

@@ -170,7 +170,7 @@ def prepare_texts(rows: DataFrame, index: DataFrame, gazetteer: DataFrame, key:
     An ordinary token costs its characters, or what the table ``costs`` says.  ``spans`` of a
     recognizer, placed on the summarized sides, take the gazetteer's place.
     """
-    short = TP.summarize_pairs(rows, index, [], max_len, key, cost=F.length, costs=costs)
+    short = materialize(TP.summarize_pairs(rows, index, [], max_len, key, cost=F.length, costs=costs))
     tagged = TP.tag_entities(short, gazetteer, key=key) if spans is None else TP.tag_spans(short, spans, key=key)
 
     def tidy(side: str) -> Column:

@@ -144,3 +144,12 @@ def test_large_lookup_tables_give_the_same_result(spark):
     for signal, table in ((TP.mean_tfidf, index), (TP.lexicon_signals, words)):
         shuffled = signal(rows, table, broadcast_bytes=0)
         assert sorted(shuffled.collect()) == sorted(signal(rows, table).collect())
+
+
+def test_summaries_read_their_lines_only_twice(spark):
+    rows = spark.createDataFrame([(1, "COL a VAL x y", "COL a VAL y", 1)], "line_id long, left_text string, right_text string, label int")
+    index = spark.createDataFrame([("x", 2.0), ("y", 1.0)], "term string, idf double")
+    short = TP.summarize_pairs(rows, index, [], 3)
+    assert [(r.left_text, r.right_text) for r in short.collect()] == [("COL VAL x", "COL VAL y")]
+    # Each line goes in once for its tokens and once for its other columns, and the index once.
+    assert short._jdf.queryExecution().analyzed().toString().count("LogicalRDD") == 3

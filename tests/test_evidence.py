@@ -1,6 +1,7 @@
 """Evidence, histories, audits and losses against plain Python over the supplied listings."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -78,6 +79,34 @@ def test_links_by_evidence(spark, folder, measured, tmp_path):
     assert all(r.evidence == pytest.approx(-won[r.id_right][0]) for r in found)
 
 
+@pytest.fixture(scope="module")
+def block(spark):
+    """Two sides with one block, as compared, and the outcomes of all their pairs.  The listings are made up."""
+    rng = random.Random(5)
+
+    def listing(i: int) -> tuple:
+        price = rng.choice([None, 9000.0, 10000.0, 90.09, 100.1, round(rng.uniform(50, 20000), 2)])
+        return (i, "ford", 2010, rng.choice([None, f"V{i % 90}"]), rng.choice([None, "focus", "focuss", "ka"]),
+                rng.choice([None, "gas", "diesel"]), rng.choice(["manual", "automatic"]), rng.choice([None, "van"]), price,
+                rng.choice([None, float(rng.randint(1, 300))]))
+    rows = [[listing(i) for i in range(150)] for _ in "lr"]
+    types = "make string, year int, vin_{0} string, " + ", ".join(
+        f"{f}_{{0}} {'double' if f in evidence.CLOSE_NUMBERS else 'string'}" for f in evidence.FIELDS)
+    sides = [spark.createDataFrame(side, f"id_{name} long, " + types.format(name[0])) for side, name in zip(rows, ("left", "right"))]
+    models = spark.createDataFrame([(a, b) for a in ("focus", "focuss", "ka") for b in ("focus", "focuss", "ka")
+                                    if outcome("model", a, b) == "agree"], "model_l string, model_r string")
+    pairs = {(a[0], b[0]): {f: outcome(f, x, y) for f, x, y in zip(evidence.FIELDS, a[4:], b[4:])} for a in rows[0] for b in rows[1]}
+    return *sides, models, pairs
+
+
+def test_outcomes_are_counted_without_pairs(block):
+    left, right, models, pairs = block
+    expected = Counter(x for found in pairs.values() for x in found.items())
+    rows = evidence.count_outcomes(left, right, models, ["make", "year"]).collect()
+    assert len(rows) == 18 and {(r.field, r.outcome): r.n for r in rows} == {(f, o): expected[f, o] for f in evidence.FIELDS
+                                                                           for o in evidence.OUTCOMES}
+
+
 def test_histories_follow_vehicles(spark, folder, records):
     rows = {(r.source, r.listing_id): r for r in evidence.vehicle_history(spark, folder).collect()}
     assert len(rows) == len(records[0]) + len(records[1])

@@ -107,6 +107,17 @@ def test_outcomes_are_counted_without_pairs(block):
                                                                            for o in evidence.OUTCOMES}
 
 
+@pytest.mark.parametrize("ruled_out", [{"differ"}, {"differ", "missing"}])
+def test_only_possible_candidates_are_built(block, ruled_out):
+    left, right, models, pairs = block
+    fields = ("model", *evidence.CLOSE_NUMBERS)
+    found = [(r.id_left, r.id_right) for r in evidence.candidates_without(
+        dict.fromkeys(fields, ruled_out), left, right, models).select("id_left", "id_right").collect()]
+    possible = {ids for ids, x in pairs.items() if not ruled_out & {x[f] for f in fields}}
+    assert len(found) == len(set(found)) and possible <= set(found)
+    assert len(found) < len(pairs) / 2
+
+
 def test_histories_follow_vehicles(spark, folder, records):
     rows = {(r.source, r.listing_id): r for r in evidence.vehicle_history(spark, folder).collect()}
     assert len(rows) == len(records[0]) + len(records[1])

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from linkwright.functions import cleaning as C
+from linkwright.operators import align as A
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -53,3 +54,10 @@ def test_composite(spark):
     df = spark.createDataFrame([("ford", "f150"), (None, "f150"), (None, None)], "a string, b string")
     got = [r[0] for r in df.select(C.composite_field(F.col("a"), F.col("b"))).collect()]
     assert got == ["ford f150", "f150", None]
+
+
+def test_aligning_cleans_each_text_once(spark):
+    raw = spark.createDataFrame([(1, " VW ", "Diesel"), (2, "None", "coal")], "listing_id long, manufacturer string, fuel string")
+    aligned = A.align_source(raw, A.DEALER_SPEC, ("make", "fuel_type"))
+    assert sorted(aligned.select("listing_id", "make", "fuel_type").collect()) == [(1, "volkswagen", "diesel"), (2, None, None)]
+    assert aligned._jdf.queryExecution().optimizedPlan().toString().count("regexp_replace(") == 2

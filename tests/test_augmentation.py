@@ -3,6 +3,7 @@
 import pytest
 
 from linkwright.operators.augment import INSERT_SYMBOLS, MODES, SEP, augment_pairs
+from linkwright.operators import learn as LR
 
 MARKERS = {"COL", "VAL", SEP}
 ROWS = 200
@@ -135,3 +136,13 @@ def test_drop_col_removes_one_short_attribute(copies):
 def test_all_combines_edits(copies):
     assert sum(before != after for _, before, after in copies("all")) > 0.95 * 2 * ROWS
     assert all(after.count("COL") == after.count("VAL") for _, _, after in copies("all"))
+
+
+def test_features_parse_each_side_once(spark):
+    pairs = spark.createDataFrame([("COL name VAL Red Car COL year VAL 1999", "COL Name VAL red car COL year VAL 2001")],
+                                  "left_text string, right_text string")
+    found = LR.text_pair_features(pairs)
+    row = found.first()
+    assert sorted(row._terms) == sorted(["s:name", "s:red", "s:car", "s:year", "d:1999", "d:2001", "eq:name", "ne:year"])
+    assert (row._jaccard, row._ndiff) == (4 / 6, 2.0)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 2

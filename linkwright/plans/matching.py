@@ -297,31 +297,33 @@ def ablation_grid(spark: SparkSession, data_dir: str, sizes: tuple[float, ...] =
     Each cell samples the training lines by a seeded hash (``size`` is the
     share kept), optionally adds one augmented copy per line and tags
     entities, fits a matcher and scores the test split at threshold 0.5.
+    Cells that differ in size only share their texts' features.
     """
     from linkwright.functions.draws import uniform
     from linkwright.operators.augment import augment_pairs
     from linkwright.operators.textpairs import tag_entities
 
-    train_all = labelled_lines(spark, data_dir, "train").cache()
-    test = labelled_lines(spark, data_dir, "test").cache()
+    lines = materialize(labelled_lines(spark, data_dir, "train"))
+    test = materialize(labelled_lines(spark, data_dir, "test"))
     gaz = read_table(spark, data_dir, "gazetteer").select("phrase", "entity_type")
-    results = []
+
+    def features(rows: DataFrame, tag: bool) -> DataFrame:
+        return materialize(LR.text_pair_features(tag_entities(rows, gaz) if tag else rows).drop("left_text", "right_text"))
+    tests = {tag: features(test, tag) for tag in tags}
+    f1 = {}
     for seed in seeds:
-        for size in sizes:
-            part = train_all.filter(uniform(seed, "ablation", F.col("line_id")) < size)
-            for aug in augments:
-                train = part if aug is None else part.unionByName(
-                    augment_pairs(part, aug, 1, seed).drop("copy"))
-                for tag in tags:
-                    tr = tag_entities(train, gaz) if tag else train
-                    te = tag_entities(test, gaz) if tag else test
-                    model = LR.text_matcher_pipeline(0.01).fit(LR.text_pair_features(
-                        tr.select("left_text", "right_text", F.col("label").cast("double"))))
-                    scored = LR.match_probability(model, te).select("label", F.col("p").alias("prob"))
-                    results.append((float(size), aug or "none", bool(tag), int(seed),
-                                    float(LR.f1_at(scored, 0.5))))
-    train_all.unpersist()
-    test.unpersist()
+        for aug in augments:
+            train = lines if aug is None else materialize(lines.unionByName(augment_pairs(lines, aug, 1, seed).drop("copy")))
+            for tag in tags:
+                texts = features(train.withColumn("label", F.col("label").cast("double")), tag)
+                for size in sizes:
+                    part = texts.filter(uniform(seed, "ablation", F.col("line_id")) < size).cache()
+                    model = LR.text_matcher_pipeline(0.01).fit(LR.in_few_tasks(part))
+                    part.unpersist()
+                    scored = LR.feature_probability(model, tests[tag]).select("label", F.col("p").alias("prob"))
+                    f1[seed, size, aug, tag] = float(LR.f1_at(scored, 0.5))
+    results = [(float(size), aug or "none", bool(tag), int(seed), f1[seed, size, aug, tag])
+               for seed in seeds for size in sizes for aug in augments for tag in tags]
     return spark.createDataFrame(results, "train_size double, augment string, tagged boolean, "
                                           "seed int, test_f1 double")
 

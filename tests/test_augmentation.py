@@ -4,6 +4,7 @@ import pytest
 
 from linkwright.operators.augment import INSERT_SYMBOLS, MODES, SEP, augment_pairs
 from linkwright.operators import learn as LR
+from linkwright.plans import matching
 
 MARKERS = {"COL", "VAL", SEP}
 ROWS = 200
@@ -138,6 +139,14 @@ def test_all_combines_edits(copies):
     assert all(after.count("COL") == after.count("VAL") for _, _, after in copies("all"))
 
 
+def test_grid_computes_features_once_for_all_sizes(spark, data_root, monkeypatch):
+    calls, features = [], LR.text_pair_features
+    monkeypatch.setattr(LR, "text_pair_features", lambda *args: calls.append(args) or features(*args))
+    rows = matching.ablation_grid(spark, f"{data_root}/sf0.001", augments=(None,), tags=(False,)).collect()
+    assert [r.train_size for r in rows] == [0.5, 1.0] and all(0 <= r.test_f1 <= 1 for r in rows)
+    assert len(calls) == 2
+
+
 def test_features_parse_each_side_once(spark):
     pairs = spark.createDataFrame([("COL name VAL Red Car COL year VAL 1999", "COL Name VAL red car COL year VAL 2001")],
                                   "left_text string, right_text string")

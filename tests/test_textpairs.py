@@ -37,6 +37,12 @@ def test_structure_and_repetition(spark):
     assert g[1] == 2 and g[2] == 0
 
 
+def test_repetition_takes_the_words_once_per_text(spark):
+    found = TP.ngram_repetition(TP.parse_pair_lines(lines_df(spark, ["a b c a b c\ta b c\t1"])))
+    assert found.first()["max_repeat"] == 3
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all(") == 1
+
+
 def test_normalize_tokens(spark):
     rows = lines_df(spark, ["5.0 5.678 ab12345 1234567 4d COL\tx\t1"])
     r = TP.normalize_tokens(TP.parse_pair_lines(rows)).first()
@@ -52,6 +58,17 @@ def test_pair_attributes_order_and_last_value(spark):
     assert got[(0, "a")] == (1, "2", "")
     assert got[(0, "c")] == (2, "", "z")
     assert got[(1, "a")] == (1, "x", "y")
+    order = TP.attribute_order(TP.parse_pair_lines(rows))
+    assert sorted(order.collect()) == [("a", 1), ("b", 0), ("c", 2)]
+
+
+def test_both_children_come_from_one_pass_over_the_parents(spark):
+    attrs = spark.createDataFrame([(7, "a", 0, "x", "y"), (7, "b", 1, "", "z")],
+                                  "parent long, attr string, pos int, v1 string, v2 string")
+    kids = AG.breed(attrs, 3, 1)
+    assert [(r.parent, r.child, r.left_text) for r in kids.orderBy("child").collect()] == [
+        (7, 1, "COL a VAL x COL b VAL "), (7, 2, "COL a VAL y COL b VAL z")]
+    assert kids._jdf.queryExecution().analyzed().toString().count("LogicalRDD") == 1
 
 
 def test_tag_entities_leftmost_longest(spark):

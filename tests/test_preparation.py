@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkwright.functions.draws import beta
+from linkwright.operators import learn as LR
 from linkwright.operators import textpairs as TP
 from linkwright.plans import augmentation, matching
 
@@ -81,9 +82,12 @@ def test_blended_vectors_lie_between_both(spark, data_root):
     assert again == {r.line_id: r.w for r in rows}
 
 
-def test_training_sets_keep_their_row_laws(spark, data_root, tmp_path):
+def test_training_sets_keep_their_row_laws(spark, data_root, tmp_path, monkeypatch):
     folder = f"{data_root}/sf0.001"
+    calls, features = [], LR.text_pair_features
+    monkeypatch.setattr(LR, "text_pair_features", lambda *args: calls.append(args) or features(*args))
     sets = {r.training_set: r for r in augmentation.augmentation_gain_job(spark, folder, str(tmp_path)).collect()}
+    assert len(calls) == 3  # grown, validation and test pairs, once for all sets
     n = sets["budget"].positives
     assert n > 0 and sets["grown"].positives == 15 * n and n <= sets["filtered"].positives <= 15 * n
     train = augmentation.train_rows(spark, folder)

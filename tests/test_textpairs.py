@@ -1,5 +1,7 @@
 """Text-pair parsing, signals and rewriting on small built lines, odd ones included."""
 
+import re
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -163,6 +165,16 @@ def test_large_lookup_tables_give_the_same_result(spark):
         assert sorted(shuffled.collect()) == sorted(signal(rows, table).collect())
 
 
+def test_more_text_is_summarized_in_more_tasks(spark, monkeypatch):
+    rows = spark.range(40).selectExpr("id line_id", "concat('COL a VAL x y', id) left_text", "'COL a VAL y' right_text", "1 label")
+    index = spark.createDataFrame([("x", 2.0), ("y", 1.0)], "term string, idf double")
+    monkeypatch.setattr(TP, "TASK_TEXT", 100)
+    short = TP.summarize_pairs(rows, index, [], 3)
+    assert {(r.left_text, r.right_text) for r in short.collect()} == {("COL VAL x", "COL VAL y")}
+    # 1,070 bytes
+    assert re.search(r"RepartitionByExpression \[line_id#\d+L\], 11\b", short._jdf.queryExecution().analyzed().toString())
+
+
 def test_summaries_read_their_lines_only_twice(spark):
     rows = spark.createDataFrame([(1, "COL a VAL x y", "COL a VAL y", 1)], "line_id long, left_text string, right_text string, label int")
     index = spark.createDataFrame([("x", 2.0), ("y", 1.0)], "term string, idf double")

@@ -7,6 +7,7 @@ import duckdb
 import pandas as pd
 import pytest
 
+from linkwright.operators import truth as T
 from linkwright.plans import linkage, linkage_sql
 
 
@@ -91,3 +92,22 @@ def test_profile_counts_match_duckdb(spark, data_root, folder):
             ).fetchall()[0]
             want[(table, c)] = (n_null, n_distinct, n)
     assert got == want
+
+
+def test_truth_shuffles_each_source_once(spark):
+    columns = "source string, listing_id long, vin string, make string, year int"
+    vins = [f"{c}BCDE234567890{i:03}" for i, c in enumerate("FGHJK")]  # made up
+    left = [(1, vins[0], "ford", 2010), (2, vins[0], "audi", 2010), (3, vins[1], None, 2010), (4, vins[2], None, 2010),
+            (5, vins[3], "ford", None), (6, None, "ford", 2010), (7, vins[4], "ford", 2010)]
+    right = [(1, vins[0], "ford", 2011), (3, vins[1], None, 2010), (4, vins[2], "ford", 2010), (5, vins[3], "ford", 2010),
+             (6, None, "ford", 2010), (7, vins[4], "ford", 2012)]
+    sides = [spark.createDataFrame([(name, *r) for r in rows], columns) for name, rows in (("left", left), ("right", right))]
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        truth = T.ground_truth(*sides)
+        plan = truth._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, truth.collect())) == [(1, 1, 1), (3, 3, 1)]
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -62,6 +62,23 @@ def test_weights_of_fields(spark, folder, measured):
         assert r.weight == pytest.approx(weights[key])
 
 
+def test_models_that_cannot_match_are_dropped_before_comparison(spark, monkeypatch):
+    columns = "listing_id long, make string, year int, vin string, model string, fuel_type string, transmission string, " \
+              "body_type string, price double, mileage double"
+
+    def side(*models):
+        return spark.createDataFrame([(i, "ford", 2010, None, m, None, None, None, None, None) for i, m in enumerate(models)], columns)
+    compared = []
+    plain = evidence.CMP.fuzzy_flag_pruned
+
+    def seen(pairs, *args):
+        compared.extend((r.model_l, r.model_r) for r in pairs.collect())
+        return plain(pairs, *args)
+    monkeypatch.setattr(evidence.CMP, "fuzzy_flag_pruned", seen)
+    agree = evidence.compared_sides(side("ka", "focus", None, "ka"), side("focuss", "ka", "transitcustom", None))[2]
+    assert sorted(compared) == [("focus", "focuss"), ("ka", "ka")] == sorted(map(tuple, agree.collect()))
+
+
 def test_links_by_evidence(spark, folder, measured, tmp_path):
     pairs, counts, weights = measured
     s, o = counts[True]["all"], counts[False]["all"]

@@ -125,6 +125,35 @@ def test_links_between_groups_count_like_single_links(spark):
     assert one.pop("method") != other.pop("method") and one == other and one["tp"] > 0
 
 
+def test_only_test_records_of_groups_are_made_distinct(spark):
+    """Repeated members, null ids and records outside the test pairs count for nothing."""
+    members = [spark.createDataFrame([(1, 1), (1, 1), (1, 2), (5, 5), (7, None), (None, 6)], "group long, id long") for _ in "lr"]
+    links = E.GroupLinks(spark.createDataFrame([(1, 1), (1, 1), (5, 1), (7, 7)], "group_left long, group_right long"), *members)
+    test = spark.createDataFrame([(1, 2, 1), (1, 1, 0), (5, 6, 1), (None, None, 1)], "id_left long, id_right long, label int")
+    counted = E._count_group_links("groups", links, test)
+    assert tuple(counted.first()) == ("groups", 4, 1)
+    plan = counted._jdf.queryExecution().optimizedPlan().toString()
+    # The only distinct rows of group and id come from a join with the test records.
+    below = [plan.splitlines()[i + 1:i + 3] for i, line in enumerate(plan.splitlines()) if "Aggregate [id_" in line and ", group_" in line]
+    assert below and all(any("LeftSemi" in line for line in lines) for lines in below)
+
+
+def test_records_without_a_key_are_not_grouped(spark, monkeypatch):
+    columns = "listing_id long, make string, model string, year int, fuel_type string, transmission string, body_type string"
+    rows = [(i, make, "focus", year, "gas", "manual", body) for i, (make, year, body) in enumerate(
+        [("ford", 2010, None), (None, 2010, "van"), ("ford", None, "van"), ("ford", 2010, "van")])]
+    records, grouped = spark.createDataFrame(rows, columns), []
+    plain = linkage.lowest_of_equals
+
+    def seen(side, keys):
+        grouped.append(sorted(r.listing_id for r in side.collect()))
+        return plain(side, keys)
+    monkeypatch.setattr(linkage, "lowest_of_equals", seen)
+    for preset, link, ids in (("B1", (0, 0), [0, 3]), ("B2", (3, 3), [3])):
+        assert [tuple(r)[:2] for r in linkage.link_by_rules(records, records, preset).collect()] == [link]
+        assert grouped[-2:] == [ids, ids]
+
+
 def test_equal_listings_are_scored_once(spark, tmp_path, monkeypatch):
     """A thousand equal ads on each side make a million pairs, which no stage before the counts may build."""
     dealer = [(i, None, "ford", "f-150", "2015", "gas", "manual", "SUV") for i in range(1000)]

@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from linkwright.operators import augment as AG
@@ -119,6 +120,19 @@ def test_random_pairs_avoid_excluded(spark):
     assert len(pairs) == 50 and all(a != b for a, b in pairs)
 
 
+def test_random_pairs_join_excluded_ones_only_if_few_are_left(spark, monkeypatch):
+    left = spark.range(0, 4).withColumnRenamed("id", "id_left")
+    right = spark.range(0, 4).withColumnRenamed("id", "id_right")
+    # Repeated pairs, unknown ids and nulls take no possible pair away.
+    excluded = spark.createDataFrame([(0, 0), (0, 0), (1, 2), (9, 1), (1, 9), (None, 1), (None, None)], "id_left long, id_right long")
+    got = [tuple(r) for r in S.random_pairs(left, right, excluded, 14, seed=1).collect()]
+    assert sorted(got) == [(i, j) for i in range(4) for j in range(4) if (i, j) not in ((0, 0), (1, 2))]
+    with pytest.raises(ValueError, match="only 14 distinct pairs"):
+        S.random_pairs(left, right, excluded, 15, seed=1)
+    monkeypatch.setattr(S, "count_known_pairs", None)
+    assert S.random_pairs(left, right, excluded, 9, seed=1).count() == 9
+
+
 def test_budget_and_growth_counts(spark):
     texts = [(i, "COL a VAL x%d COL b VAL y" % i, "COL a VAL x%d" % i, 1 if i < 8 else 0) for i in range(18)]
     rows = spark.createDataFrame(texts, "line_id long, left_text string, right_text string, label int")

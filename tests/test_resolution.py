@@ -154,6 +154,30 @@ def test_records_without_a_key_are_not_grouped(spark, monkeypatch):
         assert grouped[-2:] == [ids, ids]
 
 
+def test_report_groups_equal_fields_once(spark, monkeypatch):
+    """Also with missing models, records without a key and repeated ids, each preset counts as if grouped alone."""
+    columns = "source string, listing_id long, vin string, make string, model string, year int, fuel_type string, " \
+              "transmission string, body_type string"
+    rows = [(i, "ford", model, 2010 + i % 2, "gas", "manual", body) for i, (model, body) in enumerate(
+        [("focus", "van"), ("focus", None), (None, "van"), ("fiesta", "van"), ("focus", "van"), (None, None)] * 2)]
+    rows += [rows[0], (3, "ford", "focus", 2010, "gas", "manual", "van"), (20, None, "focus", 2010, "gas", "manual", "van")]
+    sides = [spark.createDataFrame([(name, i, None, *r) for i, *r in rows], columns) for name in ("left", "right")]
+    splits = spark.createDataFrame([(i, (i * 5) % 12, i % 2, "test") for i in range(10)],
+                                   "id_left long, id_right long, label int, split string")
+    want = E.leaderboard({"rule_links_b1": linkage.link_by_rules(*sides, "B1"), "rule_links_b2": linkage.link_by_rules(*sides, "B2"),
+                          "rule_links_relaxed": linkage.linked_groups(*sides, "relaxed")}, splits).collect()
+    monkeypatch.setattr(linkage, "aligned_once", lambda *_: sides)
+    monkeypatch.setattr(linkage, "splits_from", lambda *_: splits)
+    grouped = []
+    for module, name in ((linkage, "lowest_of_equals"), (linkage.R, "value_groups")):
+        def seen(side, fields, plain=getattr(module, name)):
+            grouped.append(frozenset(linkage.rule_fields(fields)))
+            return plain(side, fields)
+        monkeypatch.setattr(module, name, seen)
+    assert linkage.evaluation_report(spark, "").collect() == want
+    assert len(grouped) == 4 and len(set(grouped)) == 2
+
+
 def test_equal_listings_are_scored_once(spark, tmp_path, monkeypatch):
     """A thousand equal ads on each side make a million pairs, which no stage before the counts may build."""
     dealer = [(i, None, "ford", "f-150", "2015", "gas", "manual", "SUV") for i in range(1000)]
